@@ -138,7 +138,7 @@ def long_running_sql(session_samples: DataFrame, sql_texts: DataFrame, period: P
         cond = cond & (F.col("module") == module)
     s = distinct_samples(session_samples, [
         "sql_id", "sql_plan_hash_value", "module", "sql_exec_start", "sql_exec_id",
-        "delta_read_io_bytes", "sample_time"], cond)
+        "delta_read_io_bytes", "delta_read_io_requests", "sample_time"], cond)
     groups = _execution_groups(s, ["sql_id", "sql_plan_hash_value", "module", "sql_exec_start"])
     groups = groups.withColumn("secs", elapsed_seconds("sql_exec_start", "last_sample"))
     per_sql = groups.groupBy("sql_id").agg(

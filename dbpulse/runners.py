@@ -16,3 +16,88 @@ from dbpulse.sources.tables import Telemetry
 def top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.top_sql(t.sqlstat_deltas, t.snap_calendar, t.sql_texts)
+
+
+def plan_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.plan_history(t.sqlstat_deltas, t.snap_calendar)
+
+
+def long_running_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.long_running_sql(t.session_samples, t.sql_texts)
+
+
+def executions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.executions(t.session_samples)
+
+
+def table_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.table_workload(t.session_samples, t.sql_texts)
+
+
+def index_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.index_workload(t.session_samples, t.plan_lines, t.sql_texts)
+
+
+def top_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.top_objects(t.session_samples, t.db_objects)
+
+
+def object_read_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.object_read_share(t.session_samples, t.plan_lines, t.sql_texts)
+
+
+def current_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.current_activity(t.session_samples, t.sql_texts)
+
+
+def client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.client_activity(t.session_samples)
+
+
+def plan_line_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.plan_line_timeline(t.session_samples)
+
+
+def memory_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.memory_growth(t.session_samples)
+
+
+def execution_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.execution_profile(t.session_samples)
+
+
+def plan_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.plan_regressions(t.sqlstat_deltas, t.snap_calendar)
+
+
+def approx_statement_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.approx_statement_activity(t.session_samples)
+
+
+def column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.column_stats(t.session_samples)
+
+
+def bind_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.bind_history(t.bind_captures)
+
+
+def inline_binds(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.inline_binds(t.sql_texts, t.bind_captures)
