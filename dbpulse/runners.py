@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbpulse.operators import workload
+from dbpulse.operators import sessions, waits, workload
 from dbpulse.sources.tables import Telemetry
 
 
@@ -101,3 +101,81 @@ def bind_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def inline_binds(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.inline_binds(t.sql_texts, t.bind_captures)
+
+
+def top_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.top_blockers(t.session_samples, t.db_objects, t.sql_texts)
+
+
+def blocking_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.blocking_chains(t.session_samples)
+
+
+def lock_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.lock_history(t.session_samples, t.sql_texts)
+
+
+def session_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.session_overview(t.live_sessions, t.sql_texts)
+
+
+def session_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.session_memory(t.live_sessions)
+
+
+def process_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.process_memory(t.live_sessions)
+
+
+def sessions_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return sessions.sessions_running(t.live_sessions)
+
+
+def undo_by_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.undo_by_statement(t.undo_intervals)
+
+
+def undo_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.undo_by_hour(t.undo_intervals)
+
+
+def undo_interval_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The intervals of the statement credited with the most undo."""
+    t = Telemetry(spark, base_dir)
+    return waits.undo_interval_list(t.undo_intervals, waits.most_undo_statement(t.undo_intervals))
+
+
+def segment_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.segment_reads(t.segment_deltas, t.snap_calendar, t.db_objects)
+
+
+def segment_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The growth of the object with the largest allocated space."""
+    t = Telemetry(spark, base_dir)
+    return waits.segment_growth(t.segment_deltas, t.snap_calendar, t.db_objects,
+                                waits.largest_object(t.segment_deltas, t.db_objects))
+
+
+def wait_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.wait_distribution(t.wait_histogram, t.snap_calendar)
+
+
+def read_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.read_latency(t.wait_histogram, t.snap_calendar)
+
+
+def read_latency_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return waits.read_latency_deltas(t.wait_histogram, t.snap_calendar)

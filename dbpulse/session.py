@@ -42,8 +42,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as is.  Only when it is unset (local runs and tests) a fresh folder is
-    created for this session.
+    as is; a cluster without one is an error, because a folder local to one
+    machine would not survive the loss of an executor.  Only a local-mode
+    session without the setting (development runs and tests) gets a fresh
+    folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         configured = tempfile.mkdtemp(prefix="dbpulse-ckpt-")
     if "://" not in configured:
         os.makedirs(configured, exist_ok=True)
