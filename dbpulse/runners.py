@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbpulse.operators import sessions, waits, workload
+from dbpulse.operators import capacity, sessions, waits, workload
 from dbpulse.sources.tables import Telemetry
 
 
@@ -179,3 +179,23 @@ def read_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_latency_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return waits.read_latency_deltas(t.wait_histogram, t.snap_calendar)
+
+
+def unused_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return capacity.unused_indexes(t.db_objects, t.session_samples, t.plan_lines, t.mod_captures)
+
+
+def dml_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return capacity.dml_rates(t.mod_captures, t.db_objects)
+
+
+def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return capacity.segment_sizes(t.db_objects)
+
+
+def stats_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return capacity.stats_freshness(t.db_objects)
