@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dbpulse.operators import capacity, sessions, waits, workload
+from dbpulse.plans import listing
+from dbpulse.session import job_folder
+from dbpulse.sources import capture_log, curate
+from dbpulse.streaming import activity, dml
 from dbpulse.sources.tables import Telemetry
 
 
@@ -199,3 +203,45 @@ def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def stats_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return capacity.stats_freshness(t.db_objects)
+
+
+def plan_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return listing.plan_listing(t.plan_lines)
+
+
+def plan_misestimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return listing.plan_misestimates(t.plan_lines)
+
+
+def telemetry_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate the exported activity samples into a fresh folder and return the curated table."""
+    out = job_folder(spark, "telemetry-load")
+    curated_path, _ = curate.load_table(spark, f"{base_dir}/session_samples.parquet", out)
+    return curate.read_curated(spark, curated_path)
+
+
+def modification_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the capture history into a fresh capture log, one capture day per batch."""
+    t = Telemetry(spark, base_dir)
+    return capture_log.backfill_log(spark, t.mod_captures, job_folder(spark, "capture-log"))
+
+
+def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the activity stream over the folder's samples to the end and return every window."""
+    t = Telemetry(spark, base_dir)
+    folder = job_folder(spark, "activity-stream")
+    query = activity.start_activity_stream(spark, base_dir, t.sql_texts, f"{folder}/sink",
+                                           f"{folder}/checkpoint", file_pattern="session_samples.parquet")
+    query.awaitTermination()
+    return activity.complete_activity(spark, f"{folder}/sink", t.session_samples, t.sql_texts)
+
+
+def dml_delta_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the change-counter delta stream over the folder's captures and return its output."""
+    folder = job_folder(spark, "dml-delta-stream")
+    query = dml.start_dml_delta_stream(spark, base_dir, f"{folder}/sink", f"{folder}/checkpoint",
+                                       file_pattern="mod_captures.parquet")
+    query.awaitTermination()
+    return dml.read_deltas(spark, f"{folder}/sink")
