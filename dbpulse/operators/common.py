@@ -53,15 +53,26 @@ def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str]
 def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql_text") -> DataFrame:
     """One text per statement: its first ``length`` characters, outer blanks trimmed.
 
-    With ``length=None`` the text is returned as stored.
+    With ``length=None`` the text is returned as stored.  The text table
+    holds one row per statement, so no de-duplication (which would force a
+    sort-based aggregate over wide strings) is needed.
     """
     text = F.col("sql_text") if length is None else text_prefix("sql_text", length)
-    return texts.select("sql_id", text.alias(name)).dropDuplicates(["sql_id"])
+    return texts.select("sql_id", text.alias(name))
 
 
-def with_text(df: DataFrame, texts: DataFrame, length: int | None = None) -> DataFrame:
-    """Left-join statement text onto an already aggregated result (text always joins last)."""
-    return df.join(statement_text(texts, length), "sql_id", "left")
+def with_text(df: DataFrame, texts: DataFrame, length: int | None = None,
+              max_rows: int | None = None) -> DataFrame:
+    """Left-join statement text onto an already aggregated result (text always joins last).
+
+    When the result is known to hold at most ``max_rows`` rows (a top-k),
+    that bounded side is broadcast and the text table is only scanned,
+    never shuffled.  Otherwise Spark picks the strategy from measured sizes.
+    """
+    text = statement_text(texts, length)
+    if max_rows is not None:
+        return text.join(F.broadcast(df), "sql_id", "right")
+    return df.join(text, "sql_id", "left")
 
 
 def latest_time(df: DataFrame, column: str) -> Column:

@@ -52,7 +52,7 @@ def top_sql(sqlstat_deltas: DataFrame, snap_calendar: DataFrame, sql_texts: Data
     order = [F.col("e").desc_nulls_last(), F.col("sql_id").asc()]
     top = per_sql.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    out = with_text(ranked, sql_texts, 1000).select(
+    out = with_text(ranked, sql_texts, 1000, max_rows=n).select(
         "rank", "sql_id",
         round_ratio("e", F.lit(1_000_000), 0).alias("elapsed_s"),
         round_ratio("e", F.lit(1_000_000) * _executions_or_one(F.col("executions")), 2)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,3 +88,13 @@ def read_curated(spark: SparkSession, curated_path: str, table: str = "session_s
     """The curated table under its declared schema, without the load bookkeeping columns."""
     df = spark.read.option("basePath", curated_path).parquet(curated_path)
     return conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, table: str = "session_samples") -> DataFrame:
+    """Quarantined rows with their reason (empty when every row was valid)."""
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(QUARANTINE_REASON, T.StringType()),
+                                                   T.StructField("load_id", T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(quarantine_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
