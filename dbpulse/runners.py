@@ -8,13 +8,15 @@ These are what scheduled jobs and the command line call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dbpulse.operators import capacity, sessions, waits, workload
-from dbpulse.plans import listing
+from dbpulse.jobs import digest
+from dbpulse.operators import cache, capacity, sessions, space, waits, workload
+from dbpulse.plans import listing, lookup
 from dbpulse.session import job_folder
 from dbpulse.sources import capture_log, curate
-from dbpulse.streaming import activity, dml
 from dbpulse.sources.tables import Telemetry
+from dbpulse.streaming import activity, dml
 
 
 def top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,3 +247,50 @@ def dml_delta_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                        file_pattern="mod_captures.parquet")
     query.awaitTermination()
     return dml.read_deltas(spark, f"{folder}/sink")
+
+
+def wait_event_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event shares over system-event totals derived from the wait histogram."""
+    t = Telemetry(spark, base_dir)
+    return cache.wait_event_share(cache.events_from_histogram(t.wait_histogram))
+
+
+def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buffer cache hit ratio of instance 2, from metrics derived from segment statistics."""
+    t = Telemetry(spark, base_dir)
+    return cache.metric_series(cache.metrics_from_segments(t.segment_deltas, t.snap_calendar),
+                               "Buffer Cache Hit Ratio", 2)
+
+
+def space_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space per segment as of the newest segment statistics."""
+    t = Telemetry(spark, base_dir)
+    return space.space_usage(space.segment_space_from_deltas(t.segment_deltas, t.db_objects))
+
+
+def reclaimable_space(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reclaimable space of APPOWN's segments as of the newest segment statistics."""
+    t = Telemetry(spark, base_dir)
+    return space.reclaimable_space(space.segment_space_from_deltas(t.segment_deltas, t.db_objects),
+                                   "APPOWN")
+
+
+def rows_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored sample rows behind every sampled lock wait, fetched by physical address."""
+    path = f"{base_dir}/session_samples.parquet"
+    waits_at = lookup.with_address(spark.read.parquet(path)).where(
+        F.col("blocking_session").isNotNull())
+    return lookup.rows_at(spark, path, waits_at)
+
+
+def resolve_sql_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text of every statement seen in the samples or the live sessions."""
+    t = Telemetry(spark, base_dir)
+    ids = (t.session_samples.select("sql_id").unionByName(t.live_sessions.select("sql_id"))
+           .where(F.col("sql_id").isNotNull()))
+    return lookup.resolve_sql_text(t.sql_texts, sql_ids=ids)
+
+
+def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the week's core reports to a fresh folder and list them."""
+    return digest.run_weekly_digest(spark, base_dir, job_folder(spark, "weekly-digest"))
