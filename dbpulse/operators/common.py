@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import in_period, text_prefix
@@ -17,18 +17,39 @@ GIB = float(1024 ** 3)
 MIB = float(1024 ** 2)
 
 
+DISTINCT_MARK = "dbpulse.distinct"
+
+
+def mark_distinct(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Record in column metadata that ``df`` holds no two rows with equal ``key``.
+
+    Curated tables are written distinct, so reports that read them skip the
+    de-duplication shuffle.  The mark travels with the key columns through
+    projections and filters.
+    """
+    return df.select(*[F.col(c).alias(c, metadata={DISTINCT_MARK: True}) if c in key else F.col(c)
+                       for c in df.columns])
+
+
+def is_marked_distinct(df: DataFrame, key: Sequence[str]) -> bool:
+    fields = {f.name: f for f in df.schema.fields}
+    return all(c in fields and fields[c].metadata.get(DISTINCT_MARK) for c in key)
+
+
 def distinct_samples(samples: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """Prune activity samples to ``columns``, filter, and drop exact repeated rows.
 
     Rows that agree on the sample key are copies, so de-duplication only
     has to compare (and shuffle on) those four columns; filters are applied
-    first so they reach the Parquet scan and shrink the shuffle.
+    first so they reach the Parquet scan and shrink the shuffle.  Samples
+    marked distinct (a curated table) are not de-duplicated again.
     """
     cols = list(dict.fromkeys(list(SAMPLE_KEY) + list(columns)))
     df = samples
     if where is not None:
         df = df.where(where)
-    return df.select(*cols).dropDuplicates(SAMPLE_KEY)
+    df = df.select(*cols)
+    return df if is_marked_distinct(samples, SAMPLE_KEY) else df.dropDuplicates(SAMPLE_KEY)
 
 
 def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str],
@@ -47,7 +68,7 @@ def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str]
     cal = cal.dropDuplicates(["snap_id", "instance_number"])
     cols = list(dict.fromkeys(list(STATS_KEY) + list(columns)))
     joined = stats.select(*cols).join(cal, ["snap_id", "instance_number"], "inner")
-    return joined.dropDuplicates(STATS_KEY)
+    return joined if is_marked_distinct(stats, STATS_KEY) else joined.dropDuplicates(STATS_KEY)
 
 
 def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql_text") -> DataFrame:
@@ -78,3 +99,33 @@ def with_text(df: DataFrame, texts: DataFrame, length: int | None = None,
 def latest_time(df: DataFrame, column: str) -> Column:
     """The maximum of a time column as an uncorrelated scalar subquery."""
     return df.select(F.max(column)).scalar()
+
+
+def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                    bucket: Column) -> DataFrame:
+    """Each row's previous row within ``keys`` (ordered by ``order``), split into time buckets.
+
+    Adds ``has_prev`` and ``prev_<v>`` for every value column.  A plain
+    window over ``keys`` would send one key's whole history to one task;
+    here rows are windowed per (key, bucket) in parallel, and the first row
+    of a bucket takes the last row of the key's previous non-empty bucket
+    from a per-bucket summary (one row per key and bucket, so even a key
+    holding a large share of the data contributes only its bucket count).
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = b.withColumn("_rn", F.row_number().over(w))
+    for v in values:
+        b = b.withColumn(f"_lag_{v}", F.lag(v).over(w))
+    last = b.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    last = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
+    j = b.join(last, keys + ["_bucket"], "left")
+    first_in_bucket = F.col("_rn") == 1
+    out = j.withColumn("has_prev", ~first_in_bucket | F.col("_carry").isNotNull())
+    for v in values:
+        out = out.withColumn(f"prev_{v}", F.when(first_in_bucket, F.col("_carry").getField(v))
+                             .otherwise(F.col(f"_lag_{v}")))
+    return out.drop("_bucket", "_rn", "_carry", *[f"_lag_{v}" for v in values])

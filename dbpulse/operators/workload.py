@@ -17,7 +17,8 @@ from dbpulse.functions.expressions import (
     elapsed_seconds, in_period, round_ratio, scaled_ratio, ts_lit,
 )
 from dbpulse.operators.common import (
-    GIB, MIB, calendar_stats, distinct_samples, latest_time, statement_text, with_text,
+    GIB, MIB, calendar_stats, distinct_samples, latest_time, previous_values, statement_text,
+    with_text,
 )
 
 Period = Sequence | None
@@ -361,26 +362,25 @@ def memory_growth(session_samples: DataFrame, sql_id: str | None = None) -> Data
     Growth is taken sample to sample within each session (instance, session
     and serial), ordered by sample time and tick, across executions; a
     session's first sample grows by 0 and a NULL on either side gives NULL.
-    Samples are shuffled once, by session: that one hash partitioning serves
-    both the de-duplication and the session window.
+    The previous sample is found per (session, hour) in parallel, with the
+    hour boundaries stitched from a per-hour summary, so a session that owns
+    a large share of the samples is still spread over many tasks.
     """
     cond = (F.col("is_sqlid_current") == "Y") & F.col("sql_id").isNotNull()
     if sql_id is not None:
         cond = cond & (F.col("sql_id") == sql_id)
     session = ["instance_number", "session_id", "session_serial_no"]
-    s = (session_samples.where(cond)
-         .select("instance_number", "sample_id", "session_id", "session_serial_no", "sample_time",
-                 "sql_id", "sql_exec_start", "pga_allocated", "temp_space_allocated")
-         .repartition(*session)
-         .dropDuplicates(["instance_number", "sample_id", "session_id", "session_serial_no"]))
-    w = Window.partitionBy(*session).orderBy("sample_time", "sample_id")
-    is_first = F.lag(F.lit(1), 1).over(w).isNull()
+    s = distinct_samples(session_samples, ["sample_time", "sql_id", "sql_exec_start", "pga_allocated",
+                                           "temp_space_allocated"], cond)
+    values = ["pga_allocated", "temp_space_allocated"]
+    p = previous_values(s, session, ["sample_time", "sample_id"], values,
+                        F.date_trunc("hour", "sample_time"))
 
     def growth(c: str):
-        delta = F.when(is_first, F.col(c) - F.col(c)).otherwise(F.col(c) - F.lag(c, 1).over(w))
+        delta = F.when(F.col("has_prev"), F.col(c) - F.col(f"prev_{c}")).otherwise(F.col(c) - F.col(c))
         return F.when(delta.isNotNull(), F.greatest(delta, F.lit(0)))
 
-    g = s.select("sql_id", "sql_exec_start", "sample_time",
+    g = p.select("sql_id", "sql_exec_start", "sample_time",
                  growth("pga_allocated").alias("g_pga"),
                  growth("temp_space_allocated").alias("g_temp"))
     return g.groupBy("sql_id", "sql_exec_start").agg(

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dbpulse.functions.expressions import blank_to_null
-from dbpulse.sources.schemas import DAY_COLUMN, REQUIRED, SCHEMAS
+from dbpulse.operators.common import mark_distinct
+from dbpulse.sources.schemas import DAY_COLUMN, KEYS, REQUIRED, SCHEMAS
 from dbpulse.sources.tables import conform
 
 QUARANTINE_REASON = "reason"
@@ -85,9 +86,14 @@ def load_table(spark: SparkSession, input_path: str, output_dir: str, table: str
 
 
 def read_curated(spark: SparkSession, curated_path: str, table: str = "session_samples") -> DataFrame:
-    """The curated table under its declared schema, without the load bookkeeping columns."""
+    """The curated table under its declared schema, without the load bookkeeping columns.
+
+    Its key columns carry the distinct mark, so reports skip de-duplication.
+    """
     df = spark.read.option("basePath", curated_path).parquet(curated_path)
-    return conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
+    df = conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
+    key = KEYS.get(table)
+    return mark_distinct(df, key) if key else df
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str, table: str = "session_samples") -> DataFrame:

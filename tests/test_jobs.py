@@ -144,3 +144,20 @@ def test_capture_log_table_filter(spark, sf001):
     assert got.where((F.col("table_owner") != owner) | (F.col("table_name") != name)).count() == 0
     assert got.count() == caps.where((F.col("table_owner") == owner)
                                      & (F.col("table_name") == name)).distinct().count()
+
+
+def test_reports_on_curated_samples_skip_dedup_and_agree(spark, data_root):
+    from dbpulse.operators import workload
+    from dbpulse.sources.tables import read_table
+    base = os.path.join(data_root, "odd")
+    out = _scratch()
+    curated_path, _ = curate.load_table(spark, os.path.join(base, "session_samples.parquet"), out)
+    curated = curate.read_curated(spark, curated_path)
+    texts = read_table(spark, base, "sql_texts")
+    on_curated = workload.long_running_sql(curated, texts)
+    plan = on_curated._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" not in plan
+    unmarked = curated.select(*[F.col(c).alias(c, metadata={}) for c in curated.columns])
+    deduped = workload.long_running_sql(unmarked, texts)
+    assert "Deduplicate" in deduped._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, on_curated.collect()), key=repr) == sorted(map(tuple, deduped.collect()), key=repr)
