@@ -151,14 +151,17 @@ def _histogram_hours(wait_histogram: DataFrame, snap_calendar: DataFrame, counts
 
 
 def wait_distribution(wait_histogram: DataFrame, snap_calendar: DataFrame,
-                      events: Sequence[str] = STORAGE_READ_EVENTS, period: Period = None) -> DataFrame:
+                      events: Sequence[str] = STORAGE_READ_EVENTS, period: Period = None,
+                      cumulative: bool = False) -> DataFrame:
     """Per hour and event: percent of waits in each bucket from 1 to 512 ms, and the mean wait.
 
-    Counts are summed as stored (they are running totals; see
-    :func:`read_latency_deltas` for per-interval figures).  Buckets above
-    512 ms count in the total but get no column.
+    By default counts are summed as stored, though they are running totals;
+    with ``cumulative=True`` they are first differenced per instance, event
+    and bucket (see :func:`histogram_deltas`), so each hour shows only its
+    own waits.  Buckets above 512 ms count in the total but get no column.
     """
-    rows = _histogram_hours(wait_histogram, snap_calendar, None, events, period)
+    deltas = histogram_deltas(wait_histogram, events) if cumulative else None
+    rows = _histogram_hours(wait_histogram, snap_calendar, deltas, events, period)
     aggs = [F.sum("n").alias("t"), F.sum(F.col("n") * F.col("wait_time_milli")).alias("w")]
     aggs += [F.sum(F.when(F.col("wait_time_milli") == b, F.col("n"))).alias(f"c{b}") for b in BUCKETS]
     g = rows.groupBy("hour", "event_name").agg(*aggs)
@@ -177,18 +180,24 @@ def _latency_pivot(rows: DataFrame, events: Sequence[str]) -> DataFrame:
         aggs += [F.sum(F.when(hit, F.col("n") * F.col("wait_time_milli"))).alias(f"w{i}"),
                  F.sum(F.when(hit, F.col("n"))).alias(f"t{i}")]
     g = rows.groupBy("hour").agg(*aggs)
-    return g.select("hour", *[round_ratio(f"w{i}", f"t{i}", 2).alias(READ_LATENCY_COLUMNS[i])
+    names = READ_LATENCY_COLUMNS if len(events) == len(READ_LATENCY_COLUMNS) else [
+        f"mean_ms_{i + 1}" for i in range(len(events))]
+    return g.select("hour", *[round_ratio(f"w{i}", f"t{i}", 2).alias(names[i])
                               for i in range(len(events))]).orderBy("hour")
 
 
-def read_latency(wait_histogram: DataFrame, snap_calendar: DataFrame, period: Period = None) -> DataFrame:
+def read_latency(wait_histogram: DataFrame, snap_calendar: DataFrame, period: Period = None,
+                 cumulative: bool = False,
+                 events: Sequence[str] = STORAGE_READ_EVENTS) -> DataFrame:
     """Hourly mean wait of single-block, block-list and multiblock storage reads, side by side.
 
-    Counts are summed as stored.  The three events become three columns by
-    conditional aggregation in a single grouping pass.
+    Counts are summed as stored unless ``cumulative`` asks for per-snapshot
+    differences first.  The events become columns by conditional
+    aggregation in a single grouping pass.
     """
-    rows = _histogram_hours(wait_histogram, snap_calendar, None, STORAGE_READ_EVENTS, period)
-    return _latency_pivot(rows, STORAGE_READ_EVENTS)
+    deltas = histogram_deltas(wait_histogram, events) if cumulative else None
+    rows = _histogram_hours(wait_histogram, snap_calendar, deltas, events, period)
+    return _latency_pivot(rows, events)
 
 
 def histogram_deltas(wait_histogram: DataFrame, events: Sequence[str] | None = None) -> DataFrame:
@@ -212,6 +221,4 @@ def histogram_deltas(wait_histogram: DataFrame, events: Sequence[str] | None = N
 def read_latency_deltas(wait_histogram: DataFrame, snap_calendar: DataFrame,
                         period: Period = None) -> DataFrame:
     """Hourly mean storage read waits from per-snapshot differences of the running counts."""
-    deltas = histogram_deltas(wait_histogram, STORAGE_READ_EVENTS)
-    rows = _histogram_hours(wait_histogram, snap_calendar, deltas, STORAGE_READ_EVENTS, period)
-    return _latency_pivot(rows, STORAGE_READ_EVENTS)
+    return read_latency(wait_histogram, snap_calendar, period, cumulative=True)

@@ -137,3 +137,15 @@ def test_rows_at_round_trip(spark, sf0001):
     assert back.count() == everything.count()
     some = everything.where(F.col("blocking_session").isNotNull())
     assert lookup.rows_at(spark, path, some).exceptAll(some).count() == 0
+
+
+def test_cumulative_distribution_uses_differences(spark, sf001):
+    from dbpulse.operators import waits
+    from dbpulse.sources.tables import read_table
+    wh, cal = read_table(spark, sf001, "wait_histogram"), read_table(spark, sf001, "snap_calendar")
+    plain = waits.wait_distribution(wh, cal)
+    diffs = waits.wait_distribution(wh, cal, cumulative=True)
+    assert plain.count() >= diffs.count() > 0
+    a = {r.hour: r.single_block_ms for r in waits.read_latency(wh, cal, cumulative=True).collect()}
+    b = {r.hour: r.single_block_ms for r in waits.read_latency_deltas(wh, cal).collect()}
+    assert a == b
