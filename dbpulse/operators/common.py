@@ -39,17 +39,20 @@ def is_marked_distinct(df: DataFrame, key: Sequence[str]) -> bool:
 def distinct_samples(samples: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """Prune activity samples to ``columns``, filter, and drop exact repeated rows.
 
-    Rows that agree on the sample key are copies, so de-duplication only
-    has to compare (and shuffle on) those four columns; filters are applied
-    first so they reach the Parquet scan and shrink the shuffle.  Samples
-    marked distinct (a curated table) are not de-duplicated again.
+    Rows that agree on the sample key are copies, so after pruning to the
+    key plus ``columns`` a plain ``distinct()`` removes exactly the repeats.
+    It is a hash aggregate on the pruned columns; keeping the first value of
+    each string column per key instead would force a sort-based aggregate.
+    Filters are applied first so they reach the Parquet scan and shrink the
+    shuffle.  Samples marked distinct (a curated table) are not
+    de-duplicated again.
     """
     cols = list(dict.fromkeys(list(SAMPLE_KEY) + list(columns)))
     df = samples
     if where is not None:
         df = df.where(where)
     df = df.select(*cols)
-    return df if is_marked_distinct(samples, SAMPLE_KEY) else df.dropDuplicates(SAMPLE_KEY)
+    return df if is_marked_distinct(samples, SAMPLE_KEY) else df.distinct()
 
 
 def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str],
@@ -68,7 +71,7 @@ def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str]
     cal = cal.dropDuplicates(["snap_id", "instance_number"])
     cols = list(dict.fromkeys(list(STATS_KEY) + list(columns)))
     joined = stats.select(*cols).join(cal, ["snap_id", "instance_number"], "inner")
-    return joined if is_marked_distinct(stats, STATS_KEY) else joined.dropDuplicates(STATS_KEY)
+    return joined if is_marked_distinct(stats, STATS_KEY) else joined.distinct()
 
 
 def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql_text") -> DataFrame:

@@ -14,7 +14,8 @@ def plan_listing(plan_lines: DataFrame, sql_id: str | None = None,
     operation, then the options and the object name when present.  Lines
     are ordered by id inside the group with ``array_sort`` over collected
     (id, text) pairs; a plan's line count is bounded by the plan's size, not
-    by the data volume.
+    by the data volume.  Stored plans hold each line once, so lines are
+    not de-duplicated.
     """
     df = plan_lines
     if sql_id is not None:
@@ -29,7 +30,7 @@ def plan_listing(plan_lines: DataFrame, sql_id: str | None = None,
         F.when(F.col("object_name").isNotNull(), F.concat(F.lit(" "), F.col("object_name")))
         .otherwise(F.lit("")))
     keys = ["plan_source", "sql_id", "plan_hash_value", "child_number"]
-    lines = df.dropDuplicates(keys + ["id"]).select(*keys, F.struct("id", text.alias("t")).alias("l"))
+    lines = df.select(*keys, F.struct("id", text.alias("t")).alias("l"))
     g = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
                                  F.array_sort(F.collect_list("l")).alias("ls"))
     return g.select(*keys, "lines", F.array_join(F.transform("ls", lambda x: x["t"]), "\n")

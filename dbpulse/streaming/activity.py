@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dbpulse.operators.common import SAMPLE_KEY, statement_text
+from dbpulse.operators.common import SAMPLE_KEY, distinct_samples, statement_text
 from dbpulse.sources.schemas import SCHEMAS
 
 _GROUP = ["sql_id", "sql_plan_hash_value"]
@@ -61,7 +61,9 @@ def activity_windows(samples: DataFrame, window: str = "1 hour", lateness: str =
 
 def batch_activity_windows(samples: DataFrame, window: str = "1 hour", divisor: float = 5) -> DataFrame:
     """The same grouping computed in batch over a static sample DataFrame."""
-    s = samples.dropDuplicates(SAMPLE_KEY).withColumn("event_ts", F.col("sample_time").cast("timestamp"))
+    s = distinct_samples(samples, ["sample_time", "sql_id", "sql_plan_hash_value", "sql_exec_start",
+                                   "client_id", "program", "module"])
+    s = s.withColumn("event_ts", F.col("sample_time").cast("timestamp"))
     g = s.groupBy(F.window("event_ts", window).alias("window"), *_GROUP).agg(*_aggregates(divisor))
     return _flatten(g)
 
