@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import in_period, round_ratio, stddev_or_zero, trim_blanks
+from dbpulse.operators.common import total_over
 from dbpulse.operators.waits import histogram_deltas
 
 Period = Sequence | None
@@ -115,12 +116,12 @@ def wait_event_share(system_events: DataFrame, exclude_classes: Sequence[str] =
     """Each event's class, mean wait and percent of foreground wait time.
 
     The total is taken after dropping the excluded classes and events whose
-    mean wait is not positive; it is a scalar subquery, not a window over
-    one partition.
+    mean wait is not positive, as a window over the per-event rows (a
+    result bounded by the number of wait events).
     """
     kept = system_events.where(~F.col("wait_class").isin(list(exclude_classes))
                                & (F.col("average_wait") > 0))
-    total = kept.select(F.sum("time_waited_fg")).scalar()
+    total = total_over(F.sum("time_waited_fg"))
     return kept.select(
         "event", "wait_class", "average_wait", "time_waited_fg",
         round_ratio(F.col("time_waited_fg") * F.lit(100), total, 2).alias("pct"),

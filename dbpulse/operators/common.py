@@ -132,3 +132,14 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
         out = out.withColumn(f"prev_{v}", F.when(first_in_bucket, F.col("_carry").getField(v))
                              .otherwise(F.col(f"_lag_{v}")))
     return out.drop("_bucket", "_rn", "_carry", *[f"_lag_{v}" for v in values])
+
+
+def total_over(result: Column) -> Column:
+    """A total over the whole (already aggregated, small) result, repeated on every row.
+
+    An unpartitioned window gathers the result in one task, so this is only
+    used on results bounded by a catalog dimension (one row per statement,
+    event, tablespace or live session), never on facts.  Unlike a scalar
+    subquery it does not evaluate the result's plan a second time.
+    """
+    return result.over(Window.partitionBy())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import in_period, trim_blanks, ts_lit
-from dbpulse.operators.common import MIB, distinct_samples, statement_text
+from dbpulse.operators.common import MIB, distinct_samples, statement_text, total_over
 from dbpulse.session import ensure_checkpoint_dir
 
 Period = Sequence | None
@@ -188,8 +188,9 @@ def session_overview(live_sessions: DataFrame, sql_texts: DataFrame,
     the current statement's text or else the previous one's, independently.
     ``NOT IN`` / ``NOT LIKE`` semantics apply, so a NULL OS user, program or
     text drops the row.  Result-wide counts (rows, distinct statements,
-    rows of ``client_program``) are computed as scalar subqueries over the
-    kept rows and repeated on every row.
+    rows of ``client_program``) are windows over the kept rows (one capture
+    of sessions, bounded by the database's session limit), repeated on
+    every row; the distinct count is the size of the collected set.
     """
     texts = statement_text(sql_texts)
     cur = texts.select(F.col("sql_id").alias("cur_id"), F.col("sql_text").alias("cur_text"))
@@ -206,12 +207,10 @@ def session_overview(live_sessions: DataFrame, sql_texts: DataFrame,
     kept = s.where(~F.col("osuser").isin(list(ignore_osusers))
                    & ~F.col("program").like(ignore_program)
                    & ~F.col("txt").isin(list(ignore_texts)))
-    total = kept.select(F.count(F.lit(1))).scalar()
-    distinct_sql = kept.select(F.count_distinct("sql_id")).scalar()
-    client_rows = kept.select(F.count(F.when(F.col("program") == client_program, 1))).scalar()
     return kept.select(
-        "*", total.alias("total_rows"), distinct_sql.alias("distinct_sql"),
-        client_rows.alias("client_rows"),
+        "*", total_over(F.count(F.lit(1))).alias("total_rows"),
+        F.size(total_over(F.collect_set("sql_id"))).cast("long").alias("distinct_sql"),
+        total_over(F.count(F.when(F.col("program") == client_program, 1))).alias("client_rows"),
     ).orderBy("osuser", F.col("exec_start").desc(), "instance_number", "kill_key")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import round_ratio, scaled_ratio, ts_lit
-from dbpulse.operators.common import MIB
+from dbpulse.operators.common import MIB, total_over
 
 STAT_COLUMNS = ("num_rows", "blocks", "avg_row_len")
 
@@ -32,7 +32,7 @@ def tablespace_usage(data_files: DataFrame, free_space: DataFrame) -> DataFrame:
 
     Sizes are rounded to whole MiB before subtracting; a tablespace without
     free extents has 0 free.  Files and free extents are aggregated before
-    they meet, and the overall figure is a scalar subquery.
+    they meet, and the overall figure is a window over the per-tablespace rows.
     """
     total = data_files.groupBy("tablespace_name").agg(
         scaled_ratio(F.sum("bytes"), F.lit(2 ** 20)).alias("total_mib"))
@@ -41,7 +41,7 @@ def tablespace_usage(data_files: DataFrame, free_space: DataFrame) -> DataFrame:
     j = total.join(free, "tablespace_name", "left").withColumn(
         "free_mib", F.coalesce("free_mib", F.lit(0).cast("long")))
     j = j.withColumn("used_mib", F.col("total_mib") - F.col("free_mib"))
-    overall = j.select(F.sum("used_mib")).scalar()
+    overall = total_over(F.sum("used_mib"))
     return j.select(
         "tablespace_name", "used_mib", "free_mib", "total_mib",
         round_ratio(F.col("free_mib") * F.lit(100), F.col("total_mib"), 0).alias("pct_free"),

@@ -18,7 +18,7 @@ from dbpulse.functions.expressions import (
 )
 from dbpulse.operators.common import (
     GIB, MIB, calendar_stats, distinct_samples, latest_time, previous_values, statement_text,
-    with_text,
+    total_over, with_text,
 )
 
 Period = Sequence | None
@@ -276,7 +276,7 @@ def object_read_share(session_samples: DataFrame, plan_lines: DataFrame, sql_tex
                          F.col("sql_id").isNotNull() & in_period("sample_time", period))
     per_sql = (s.join(lines, ["sql_id", "sql_plan_hash_value", "sql_plan_line_id"], "left_semi")
                .groupBy("sql_id").agg(F.sum("delta_read_io_bytes").cast("long").alias("read_bytes")))
-    total = per_sql.select(F.sum("read_bytes")).scalar()
+    total = total_over(F.sum("read_bytes"))
     out = with_text(per_sql.withColumn("pct", round_ratio(F.col("read_bytes") * F.lit(100), total, 2)),
                     sql_texts, 2000)
     return out.select("sql_id", "read_bytes", "pct", "sql_text").orderBy(
