@@ -12,6 +12,7 @@ partitions, so no row is ever written twice.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,3 +105,17 @@ def read_quarantine(spark: SparkSession, quarantine_path: str, table: str = "ses
         return spark.read.schema(schema).parquet(quarantine_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def load_all(spark: SparkSession, export_dir: str, output_dir: str, fmt: str = "parquet") -> dict[str, str]:
+    """Curate every telemetry table found in ``export_dir``; returns curated paths by table.
+
+    Each table is its own load (and its own Spark job), so one failing
+    table can be re-run alone without touching the others.
+    """
+    done = {}
+    for table in SCHEMAS:
+        path = os.path.join(export_dir, f"{table}.{fmt}")
+        if "://" in export_dir or os.path.exists(path):
+            done[table], _ = load_table(spark, path, output_dir, table, fmt)
+    return done
