@@ -86,12 +86,21 @@ def load_table(spark: SparkSession, input_path: str, output_dir: str, table: str
     return curated_path, quarantine_path
 
 
-def read_curated(spark: SparkSession, curated_path: str, table: str = "session_samples") -> DataFrame:
+def read_curated(spark: SparkSession, curated_path: str, table: str = "session_samples",
+                 days: tuple | None = None) -> DataFrame:
     """The curated table under its declared schema, without the load bookkeeping columns.
 
     Its key columns carry the distinct mark, so reports skip de-duplication.
+    ``days`` = (first, last), inclusive dates, prunes whole day partitions
+    at listing time; reports still apply their exact time bounds.
     """
     df = spark.read.option("basePath", curated_path).parquet(curated_path)
+    if days is not None:
+        first, last = days
+        if first is not None:
+            df = df.where(F.col("day") >= F.lit(str(first)).cast("date"))
+        if last is not None:
+            df = df.where(F.col("day") <= F.lit(str(last)).cast("date"))
     df = conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
     key = KEYS.get(table)
     return mark_distinct(df, key) if key else df

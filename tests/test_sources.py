@@ -49,3 +49,14 @@ def test_load_all_curates_every_table(spark, sf0001):
     assert set(done) == set(SCHEMAS)
     texts = curate.read_curated(spark, done["sql_texts"], "sql_texts")
     assert texts.count() == read_table(spark, sf0001, "sql_texts").count()
+
+
+def test_curated_day_pruning(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="dbpulse-days-", dir="/tmp")
+    path, _ = curate.load_table(spark, os.path.join(sf0001, "session_samples.parquet"), out)
+    some = curate.read_curated(spark, path, days=("2026-03-03", "2026-03-04"))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "day" in plan
+    from pyspark.sql import functions as F
+    days = {r[0].isoformat() for r in some.select(F.to_date("sample_time")).distinct().collect()}
+    assert days <= {"2026-03-03", "2026-03-04"} and days
