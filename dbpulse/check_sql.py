@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the reports, used to check them with DuckDB.
+"""Check SQL kept beside the reports, used to check them with DuckDB.
 
 Each ``<report>.sql`` file states in plain SQL, over views named after the
 telemetry tables, what a report returns with its default parameters.
@@ -13,7 +13,7 @@ _FOLDERS = ("operators", "plans", "streaming", "sources")
 
 
 def check_sql(name: str) -> str | None:
-    """The reference SQL of report ``name``, or None when it has none."""
+    """The check SQL of report ``name``, or None when it has none."""
     for folder in _FOLDERS:
         path = os.path.join(_ROOT, folder, f"{name}.sql")
         if os.path.exists(path):
@@ -23,7 +23,7 @@ def check_sql(name: str) -> str | None:
 
 
 def available() -> list[str]:
-    """Names of all reports that carry reference SQL."""
+    """Names of all reports that carry check SQL."""
     names = []
     for folder in _FOLDERS:
         base = os.path.join(_ROOT, folder)

@@ -1,4 +1,4 @@
-"""Every report that carries reference SQL equals it, row for row, on two data sets.
+"""Every report that carries check SQL equals it, row for row, on two data sets.
 
 ``sf0.01`` is the regular data; ``odd`` adds NULLs, repeated rows and
 repeated keys.
@@ -19,7 +19,7 @@ NAMES = available()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, data_root, name, folder):
+def test_report_matches_check_sql(spark, data_root, name, folder):
     base = os.path.join(data_root, folder)
     expected = duckdb_result(check_sql(name), base)
     got = getattr(runners, name)(spark, base)

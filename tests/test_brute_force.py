@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain-Python versions of their rules."""
+"""Reports without check SQL, checked against plain-Python versions of their rules."""
 
 from __future__ import annotations
 
