@@ -534,3 +534,23 @@ def inline_binds(sql_texts: DataFrame, bind_captures: DataFrame, as_of=None) ->
     inlined = F.when(F.col("binds").isNull(), F.col("sql_text")).otherwise(
         F.aggregate("binds", F.col("sql_text"), apply))
     return texts.select("sql_id", inlined.alias("sql_text"))
+
+
+def active_session_load(session_samples: DataFrame, period: Period = None,
+                        tick_seconds: float = 10) -> DataFrame:
+    """Average active sessions per hour, instance and wait class (CPU counts as 'ON CPU').
+
+    Each distinct sample stands for ``tick_seconds`` of database time, so
+    the hour's load is samples * tick_seconds / 3600.  This is the load
+    profile an operator reads first: when the database was busy and on
+    what.
+    """
+    s = distinct_samples(session_samples, ["sample_time", "session_state", "wait_class"],
+                         in_period("sample_time", period))
+    klass = F.when(F.col("session_state") == "ON CPU", F.lit("ON CPU")).otherwise(
+        F.coalesce(F.col("wait_class"), F.lit("Unknown")))
+    g = s.groupBy(F.date_trunc("hour", "sample_time").cast("timestamp_ntz").alias("hour"),
+                  "instance_number", klass.alias("wait_class")).agg(F.count(F.lit(1)).alias("samples"))
+    return g.withColumn("avg_active_sessions",
+                        F.col("samples") * F.lit(float(tick_seconds)) / F.lit(3600.0)
+                        ).orderBy("hour", "instance_number", F.col("samples").desc(), "wait_class")

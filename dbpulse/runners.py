@@ -294,3 +294,8 @@ def resolve_sql_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the week's core reports to a fresh folder and list them."""
     return digest.run_weekly_digest(spark, base_dir, job_folder(spark, "weekly-digest"))
+
+
+def active_session_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.active_session_load(t.session_samples)
