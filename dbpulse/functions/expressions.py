@@ -91,8 +91,10 @@ def keep_null_greatest(value: Column | str, floor: float | int = 0) -> Column:
     return F.when(c.isNotNull(), F.greatest(c, F.lit(floor)))
 
 
-def ts_lit(value: str | _dt.datetime | _dt.date) -> Column:
-    """A ``timestamp_ntz`` literal from a datetime, date or ISO text."""
+def ts_lit(value: str | _dt.datetime | _dt.date | Column) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime, date or ISO text; a Column is cast as it is."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
     if isinstance(value, _dt.datetime):
         text = value.isoformat(sep=" ")
     elif isinstance(value, _dt.date):

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import trim_blanks, ts_lit
@@ -50,16 +50,21 @@ def lock_details(object_locks: DataFrame, objects: DataFrame, sessions: DataFram
     """Object locks in open transactions with client, current and previous statement text.
 
     The awaited row address is the session's row-wait object, file, block
-    and row.  Texts are cut to 250 characters.
+    and row.  Texts are cut to 250 characters.  When the locks carry an
+    ``instance_number`` (locks gathered across a cluster), sessions are
+    matched on instance and sid, otherwise on sid alone.
     """
-    locks = object_locks.where(F.col("xidsqn") != 0).select("session_id", "object_id")
-    s = sessions.select(F.col("sid").alias("session_id"), "serial_no", "client_identifier", "sql_id",
-                        "prev_sql_id", "row_wait_obj_no", "row_wait_file_no", "row_wait_block_no",
+    session_key = ["session_id"]
+    if "instance_number" in object_locks.columns:
+        session_key = ["instance_number", "session_id"]
+    locks = object_locks.where(F.col("xidsqn") != 0).select(*session_key, "object_id")
+    s = sessions.select(*session_key[:-1], F.col("sid").alias("session_id"), "serial_no", "client_identifier",
+                        "sql_id", "prev_sql_id", "row_wait_obj_no", "row_wait_file_no", "row_wait_block_no",
                         "row_wait_row_no")
     cur = cursor_text(cursors, 250, "sql_text").withColumnRenamed("sql_id", "c_id")
     prev = cursor_text(cursors, 250, "prev_sql_text").withColumnRenamed("sql_id", "p_id")
     out = (locks.join(objects.select("object_id", "object_name"), "object_id", "inner")
-           .join(s, "session_id", "inner")
+           .join(s, session_key, "inner")
            .join(cur, F.col("sql_id") == F.col("c_id"), "left")
            .join(prev, F.col("prev_sql_id") == F.col("p_id"), "left"))
     return out.select(
@@ -70,14 +75,18 @@ def lock_details(object_locks: DataFrame, objects: DataFrame, sessions: DataFram
 
 
 def lock_holders(locks: DataFrame, sessions: DataFrame, objects: DataFrame,
-                 object_names: Sequence[str], lock_type: str = "TO") -> DataFrame:
+                 object_names: Sequence[str] | Column, lock_type: str = "TO") -> DataFrame:
     """Sessions holding a lock of ``lock_type`` on the named objects, both lock ids resolved.
 
     Names are upper-cased before matching; ``id1`` must be the object id of
-    one of them.
+    one of them.  ``object_names`` may also be one name as a Column, such as
+    a scalar subquery.
     """
-    wanted = objects.where(F.col("object_name").isin([n.upper() for n in object_names])).select(
-        F.col("object_id").alias("id1"))
+    if isinstance(object_names, Column):
+        named = F.col("object_name") == F.upper(object_names)
+    else:
+        named = F.col("object_name").isin([n.upper() for n in object_names])
+    wanted = objects.where(named).select(F.col("object_id").alias("id1"))
     held = locks.where(F.col("type") == lock_type).join(wanted, "id1", "left_semi")
     names = objects.select("object_id", "object_name")
     o1 = names.select(F.col("object_id").alias("id1"), F.col("object_name").alias("id1_name"))

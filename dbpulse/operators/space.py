@@ -36,10 +36,11 @@ def tablespace_usage(data_files: DataFrame, free_space: DataFrame) -> DataFrame:
     """
     total = data_files.groupBy("tablespace_name").agg(
         scaled_ratio(F.sum("bytes"), F.lit(2 ** 20)).alias("total_mib"))
-    free = free_space.groupBy("tablespace_name").agg(
+    free = free_space.groupBy(F.col("tablespace_name").alias("free_tablespace")).agg(
         scaled_ratio(F.sum("bytes"), F.lit(2 ** 20)).alias("free_mib"))
-    j = total.join(free, "tablespace_name", "left").withColumn(
-        "free_mib", F.coalesce("free_mib", F.lit(0).cast("long")))
+    # Null-safe, so files without a tablespace name still meet their free extents.
+    j = total.join(free, total["tablespace_name"].eqNullSafe(free["free_tablespace"]), "left").drop(
+        "free_tablespace").withColumn("free_mib", F.coalesce("free_mib", F.lit(0).cast("long")))
     j = j.withColumn("used_mib", F.col("total_mib") - F.col("free_mib"))
     overall = total_over(F.sum("used_mib"))
     return j.select(

@@ -149,3 +149,37 @@ def test_cumulative_distribution_uses_differences(spark, sf001):
     a = {r.hour: r.single_block_ms for r in waits.read_latency(wh, cal, cumulative=True).collect()}
     b = {r.hour: r.single_block_ms for r in waits.read_latency_deltas(wh, cal).collect()}
     assert a == b
+
+
+def test_tablespace_without_a_name_keeps_its_free_space(spark):
+    files = spark.createDataFrame([(None, 4 * 2 ** 20), ("USERS", 2 ** 20)], "tablespace_name string, bytes long")
+    free = spark.createDataFrame([(None, 2 ** 20)], "tablespace_name string, bytes long")
+    got = {r.tablespace_name: r for r in space.tablespace_usage(files, free).collect()}
+    assert (got[None].used_mib, got[None].free_mib, got[None].pct_free) == (3, 1, 25.0)
+    assert got["USERS"].free_mib == 0 and got["USERS"].all_used_gib == 4 / 1024
+
+
+def test_lock_details_match_sessions_on_instance_when_given(spark):
+    # made-up locks gathered across two instances: sid 10 exists only on instance 1
+    ol = spark.createDataFrame([(1, 10, 1, 5, "u1", "os1"), (2, 10, 2, 5, "u9", "os9")],
+                               "instance_number long, session_id long, object_id long, xidsqn long, "
+                               "db_username string, os_user_name string")
+    cursors = spark.createDataFrame([("s1", 0, "select 1")], "sql_id string, child_number long, sql_text string")
+    d = locks.lock_details(ol, _objects(spark), _sessions(spark), cursors).collect()
+    assert [(r.session_id, r.object_name, r.sql_text) for r in d] == [(10, "ORDERS", "select 1")]
+
+
+def test_lock_holders_take_a_name_as_a_column(spark):
+    lk = spark.createDataFrame([(1, 10, "TM", 1, 0), (1, 11, "TM", 2, 0)],
+                               "instance_number long, sid long, type string, id1 long, id2 long")
+    got = locks.lock_holders(lk, _sessions(spark), _objects(spark), F.lit("items"), "TM").collect()
+    assert [(r.sid, r.id1_name, r.id2_name) for r in got] == [(11, "ITEMS", None)]
+
+
+def test_stats_as_of_takes_a_time_column(spark):
+    hist = spark.createDataFrame(
+        [("APP", "ORDERS", T - dt.timedelta(days=2), 100, 10, 50), ("APP", "ORDERS", T, 200, 10, 51)],
+        "owner string, table_name string, stats_update_time timestamp_ntz, num_rows long, blocks long, "
+        "avg_row_len long")
+    latest = hist.select(F.max("stats_update_time")).scalar()
+    assert [r.num_rows for r in space.stats_as_of(hist, latest).collect()] == [200]
