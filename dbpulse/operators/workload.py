@@ -447,23 +447,27 @@ def plan_regressions(sqlstat_deltas: DataFrame, snap_calendar: DataFrame, factor
     ).orderBy(F.col("ratio").desc_nulls_first(), "sql_id")
 
 
-def approx_statement_activity(session_samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per statement: exact sample count and HyperLogLog++ estimates of sessions and executions.
-
-    The estimates use mergeable sketches, so they aggregate map-side and a
-    statement that owns a large share of the samples does not concentrate
-    distinct values in one task.  ``rsd`` is the sketch's target relative
-    standard deviation.
+def approx_statement_activity(session_samples: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per statement: exact sample count and sketch estimates of distinct sessions and executions.
+
+    Each session or execution key is hashed to 64 bits (``xxhash64``; a NULL
+    start hashes as a value of its own) and counted with a mergeable HLL
+    sketch of ``2^lg_config_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default 14).  The sketch
+    keeps exact lists while a group is small and grows to its full size only
+    for large groups, so the many small statements stay cheap, and it merges
+    map-side, so a statement that owns a large share of the samples does not
+    concentrate distinct values in one task.
     """
     s = distinct_samples(session_samples, ["sql_id", "sql_exec_id", "sql_exec_start"],
                          F.col("sql_id").isNotNull())
-    session = F.struct("instance_number", "session_id", "session_serial_no")
-    execution = F.when(F.col("sql_exec_id").isNotNull(), F.struct(
+    session = F.xxhash64("instance_number", "session_id", "session_serial_no")
+    execution = F.when(F.col("sql_exec_id").isNotNull(), F.xxhash64(
         "instance_number", "session_id", "session_serial_no", "sql_exec_id", "sql_exec_start"))
     return s.groupBy("sql_id").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.approx_count_distinct(session, rsd).alias("approx_sessions"),
-        F.approx_count_distinct(execution, rsd).alias("approx_executions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(session, lg_config_k)).alias("approx_sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(execution, lg_config_k)).alias("approx_executions"),
     ).orderBy(F.col("samples").desc(), "sql_id")
 
 

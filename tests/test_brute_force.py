@@ -126,7 +126,7 @@ def test_inline_binds_placeholder_rules(spark):
     assert got == "select '8' , 'x' from t where x = (:1) and y = '' "
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_approximate_counts_within_five_percent(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     exact = duckdb.sql(f"""
