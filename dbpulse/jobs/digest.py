@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +26,29 @@ def weekly_reports(t: Telemetry, period=None) -> dict[str, DataFrame]:
     }
 
 
-def run_weekly_digest(spark: SparkSession, base_dir: str, out_dir: str, period=None) -> DataFrame:
+def run_weekly_digest(spark: SparkSession, base_dir: str, out_dir: str, period=None,
+                      parallel: int = len(REPORTS)) -> DataFrame:
     """Write each report to ``out_dir/<report>`` (overwriting) and list what was written.
 
     Every report is its own Spark job, so a failed report can be re-run
-    alone; re-running the digest replaces its folders.  The listing counts
-    rows from the written files, not from the driver.
+    alone; re-running the digest replaces its folders.  Up to ``parallel``
+    reports are submitted at once from driver threads, so the scheduler runs
+    their stages side by side instead of leaving slots idle while one small
+    report finishes; the first failure is raised after the others end.  The
+    listing counts rows from the written files, not from the driver.
     """
     t = Telemetry(spark, base_dir)
-    listing = None
-    for name, df in weekly_reports(t, period).items():
+    reports = weekly_reports(t, period)
+
+    def write(name: str) -> str:
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        reports[name].write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = dict(zip(reports, pool.map(write, reports)))
+    listing = None
+    for name, path in paths.items():
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
         listing = written if listing is None else listing.unionByName(written)
