@@ -161,3 +161,16 @@ def test_reports_on_curated_samples_skip_dedup_and_agree(spark, data_root):
     deduped = workload.long_running_sql(unmarked, texts)
     assert "Deduplicate" in deduped._jdf.queryExecution().analyzed().toString()
     assert sorted(map(tuple, on_curated.collect()), key=repr) == sorted(map(tuple, deduped.collect()), key=repr)
+
+
+def test_weekly_digest_lists_every_report_and_reruns_in_place(spark, sf001):
+    from dbpulse.jobs import digest
+    from dbpulse.sources.tables import Telemetry
+
+    out = os.path.join(_scratch(), "digest")
+    first = {r.report: r.rows for r in digest.run_weekly_digest(spark, sf001, out).collect()}
+    expected = {name: df.count() for name, df in digest.weekly_reports(Telemetry(spark, sf001)).items()}
+    assert first == expected
+    again = {r.report: r.rows for r in digest.run_weekly_digest(spark, sf001, out, parallel=1).collect()}
+    assert again == expected
+    assert sorted(os.listdir(out)) == sorted(digest.REPORTS)
