@@ -558,3 +558,34 @@ def active_session_load(session_samples: DataFrame, period: Period = None,
     return g.withColumn("avg_active_sessions",
                         F.col("samples") * F.lit(float(tick_seconds)) / F.lit(3600.0)
                         ).orderBy("hour", "instance_number", F.col("samples").desc(), "wait_class")
+
+
+def top_events(session_samples: DataFrame, period: Period = None, tick_seconds: float = 10) -> DataFrame:
+    """Wait events ranked by sampled activity, each with the statement that spent most on it.
+
+    CPU counts as the event 'ON CPU' of class 'ON CPU'; a wait without an
+    event name is 'Unknown'.  Per event: samples, database seconds (samples
+    times ``tick_seconds``), percent of all sampled activity (2 places) and
+    the statement with the most samples on it (ties to the smallest id;
+    samples without a statement are counted but never the top statement).
+    Counts are taken per (event, statement) with map-side partial
+    aggregation first, so a statement holding a large share of the samples
+    is reduced before any shuffle; the total is a window over the per-event
+    result, which is bounded by the number of events.
+    """
+    s = distinct_samples(session_samples, ["sample_time", "session_state", "event", "wait_class", "sql_id"],
+                         in_period("sample_time", period))
+    on_cpu = F.col("session_state") == "ON CPU"
+    event = F.when(on_cpu, F.lit("ON CPU")).otherwise(F.coalesce(F.col("event"), F.lit("Unknown")))
+    klass = F.when(on_cpu, F.lit("ON CPU")).otherwise(F.coalesce(F.col("wait_class"), F.lit("Unknown")))
+    per_sql = s.groupBy(event.alias("event"), klass.alias("wait_class"), "sql_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = F.min(F.when(F.col("sql_id").isNotNull(), F.struct((-F.col("n")).alias("neg"), "sql_id")))
+    per_event = per_sql.groupBy("event", "wait_class").agg(
+        F.sum("n").alias("samples"), top.alias("top"))
+    return per_event.select(
+        "event", "wait_class", "samples",
+        (F.col("samples") * F.lit(float(tick_seconds))).alias("db_seconds"),
+        round_ratio(F.col("samples") * F.lit(100), total_over(F.sum("samples")), 2).alias("pct_activity"),
+        F.col("top.sql_id").alias("top_sql_id"), (-F.col("top.neg")).alias("top_sql_samples"),
+    ).orderBy(F.col("samples").desc(), "event", "wait_class")

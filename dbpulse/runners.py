@@ -299,3 +299,8 @@ def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
 def active_session_load(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.active_session_load(t.session_samples)
+
+
+def top_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.top_events(t.session_samples)
