@@ -144,3 +144,25 @@ def test_approximate_counts_within_five_percent(spark, data_root, folder):
         assert r.samples == e.samples
         for a, x in ((r.approx_sessions, e.sessions), (r.approx_executions, e.execs)):
             assert (a == 0) if x == 0 else abs(a - x) <= 0.05 * x, (sql_id, a, x)
+
+
+def test_top_events_small_cases(spark):
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # made-up samples: (sample_id, session_id, state, event, class, sql_id)
+    rows = [
+        (1, 1, "ON CPU", None, None, "b"), (2, 1, "ON CPU", None, None, "a"),
+        (3, 1, "ON CPU", None, None, None), (4, 1, "ON CPU", None, None, None),
+        (1, 2, "WAITING", "db file sequential read", "User I/O", "c"),
+        (2, 2, "WAITING", "db file sequential read", "User I/O", "c"),
+        (2, 2, "WAITING", "db file sequential read", "User I/O", "c"),
+        (3, 2, "WAITING", None, None, "d"),
+    ]
+    data = [(t + dt.timedelta(seconds=10 * s), 1, s, 1, sid, 1, st, ev, wc, q) for s, sid, st, ev, wc, q in rows]
+    cols = ("sample_time timestamp_ntz, snap_id long, sample_id long, instance_number long, session_id long, "
+            "session_serial_no long, session_state string, event string, wait_class string, sql_id string")
+    got = [tuple(r) for r in workload.top_events(spark.createDataFrame(data, cols)).collect()]
+    assert got == [
+        ("ON CPU", "ON CPU", 4, 40.0, 57.14, "a", 1),
+        ("db file sequential read", "User I/O", 2, 20.0, 28.57, "c", 2),
+        ("Unknown", "Unknown", 1, 10.0, 14.29, "d", 1),
+    ]
