@@ -589,3 +589,41 @@ def top_events(session_samples: DataFrame, period: Period = None, tick_seconds:
         round_ratio(F.col("samples") * F.lit(100), total_over(F.sum("samples")), 2).alias("pct_activity"),
         F.col("top.sql_id").alias("top_sql_id"), (-F.col("top.neg")).alias("top_sql_samples"),
     ).orderBy(F.col("samples").desc(), "event", "wait_class")
+
+
+def top_sessions(session_samples: DataFrame, period: Period = None, tick_seconds: float = 10) -> DataFrame:
+    """Sessions ranked by sampled activity, each with its main wait event and statements run.
+
+    A session is (instance, session id, serial).  Per session: samples,
+    database seconds, percent of all sampled activity (2 places), user,
+    the largest program and module seen, the number of distinct statements
+    sampled, and the event with the most samples ('ON CPU' for CPU,
+    'Unknown' for a wait without a name; ties to the smallest name).
+    Samples are counted per (session, event, statement) with map-side
+    partial aggregation first; a session holds at most one sample per tick,
+    so no group grows with the data beyond its time span.
+    """
+    s = distinct_samples(session_samples, ["sample_time", "session_state", "event", "sql_id", "user_id",
+                                           "program", "module"], in_period("sample_time", period))
+    event = F.when(F.col("session_state") == "ON CPU", F.lit("ON CPU")).otherwise(
+        F.coalesce(F.col("event"), F.lit("Unknown")))
+    session = ["instance_number", "session_id", "session_serial_no"]
+    per_event = s.groupBy(*session, event.alias("event"), "sql_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("user_id").alias("user_id"),
+        F.max("program").alias("program"), F.max("module").alias("module"))
+    per_session_event = per_event.groupBy(*session, "event").agg(
+        F.sum("n").alias("n"), F.max("user_id").alias("user_id"), F.max("program").alias("program"),
+        F.max("module").alias("module"))
+    statements = per_event.where(F.col("sql_id").isNotNull()).groupBy(*session).agg(
+        F.count_distinct("sql_id").alias("statements"))
+    top = F.min(F.struct((-F.col("n")).alias("neg"), "event"))
+    per_session = per_session_event.groupBy(*session).agg(
+        F.sum("n").alias("samples"), F.max("user_id").alias("user_id"), F.max("program").alias("program"),
+        F.max("module").alias("module"), top.alias("top"))
+    out = per_session.join(statements, session, "left").select(
+        *session, "user_id", "program", "module", "samples",
+        (F.col("samples") * F.lit(float(tick_seconds))).alias("db_seconds"),
+        round_ratio(F.col("samples") * F.lit(100), total_over(F.sum("samples")), 2).alias("pct_activity"),
+        F.coalesce(F.col("statements"), F.lit(0).cast("long")).alias("statements"),
+        F.col("top.event").alias("top_event"), (-F.col("top.neg")).alias("top_event_samples"))
+    return out.orderBy(F.col("samples").desc(), *session)

@@ -304,3 +304,8 @@ def active_session_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_events(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.top_events(t.session_samples)
+
+
+def top_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.top_sessions(t.session_samples)

@@ -15,7 +15,8 @@ BATCH = ["top_sql", "plan_history", "long_running_sql", "executions", "table_wor
          "segment_reads", "segment_growth", "wait_distribution", "read_latency",
          "read_latency_deltas", "unused_indexes", "dml_rates", "segment_sizes", "stats_freshness",
          "plan_listing", "plan_misestimates", "wait_event_share", "metric_series", "space_usage",
-         "reclaimable_space", "rows_at", "resolve_sql_text", "active_session_load", "top_events"]
+         "reclaimable_space", "rows_at", "resolve_sql_text", "active_session_load", "top_events",
+         "top_sessions"]
 
 
 def _plan(df) -> str:
