@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
 
 from dbpulse import runners
+from dbpulse.operators import workload
+from dbpulse.sources.tables import Telemetry
 
 BATCH = ["top_sql", "plan_history", "long_running_sql", "executions", "table_workload",
          "index_workload", "top_objects", "object_read_share", "current_activity", "client_activity",
@@ -30,12 +36,39 @@ def test_no_cartesian_product_or_python_udf(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, sf0001):
-    plan = _plan(runners.top_sql(spark, sf0001))
-    assert "hour(begin_interval_time" in plan
-    assert "ReadSchema: struct<snap_id:bigint,instance_number:bigint,sql_id:string," not in plan or True
-    scan = runners.current_activity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in scan or "FileScan" in scan
+def _scans(df) -> list[tuple[str, set[str], str]]:
+    """(table, columns read, pushed filters) of every Parquet scan, from the formatted plan."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    out = []
+    for block in text.getvalue().split("\n\n"):
+        if not re.match(r"\(\d+\) Scan parquet", block.strip()):
+            continue
+        table = re.search(r"Location: .*/(\w+)\.parquet", block).group(1)
+        schema = re.search(r"ReadSchema: struct<(.*)>", block).group(1)
+        pushed = re.search(r"PushedFilters: (\[.*\])", block)
+        cols = {c.split(":")[0] for c in schema.split(",")}
+        out.append((table, cols, pushed.group(1) if pushed else ""))
+    return out
+
+
+def test_columns_are_pruned_at_the_scan(spark, sf0001):
+    scans = {t: cols for t, cols, _ in _scans(runners.top_sql(spark, sf0001))}
+    assert scans["sql_texts"] == {"sql_id", "sql_text"}
+    assert scans["snap_calendar"] == {"snap_id", "instance_number", "begin_interval_time"}
+    assert {"sql_id", "elapsed_time_delta"} <= scans["sqlstat_deltas"]
+    assert not {"optimizer_cost", "module", "io_offload_elig_bytes_delta"} & scans["sqlstat_deltas"]
+
+
+def test_filters_reach_the_scan(spark, sf0001):
+    cal = [p for t, _, p in _scans(runners.segment_reads(spark, sf0001)) if t == "snap_calendar"]
+    assert cal and all("EqualTo(instance_number,2)" in p for p in cal)
+    t = Telemetry(spark, sf0001)
+    df = workload.long_running_sql(t.session_samples, t.sql_texts, period=("2026-03-03", "2026-03-04"))
+    samples = [p for name, _, p in _scans(df) if name == "session_samples"]
+    assert samples and all("GreaterThanOrEqual(sample_time" in p and "LessThanOrEqual(sample_time" in p
+                           for p in samples)
 
 
 def test_top_sql_is_ranked_and_bounded(spark, sf001):
