@@ -627,3 +627,30 @@ def top_sessions(session_samples: DataFrame, period: Period = None, tick_seconds
         F.coalesce(F.col("statements"), F.lit(0).cast("long")).alias("statements"),
         F.col("top.event").alias("top_event"), (-F.col("top.neg")).alias("top_event_samples"))
     return out.orderBy(F.col("samples").desc(), *session)
+
+
+def hourly_top_sql(session_samples: DataFrame, period: Period = None, n: int = 5,
+                   tick_seconds: float = 10) -> DataFrame:
+    """The ``n`` statements with the most samples in each hour, with their share of the hour.
+
+    Per hour and statement: rank (1 = most samples; ties to the smallest
+    id), samples, percent of all the hour's samples including those without
+    a statement (2 places), and average active sessions (samples times
+    ``tick_seconds`` over 3600).  Samples are first counted per (hour,
+    statement) with map-side partial aggregation; the ranking window then
+    holds one row per statement active in the hour, not the raw samples.
+    """
+    s = distinct_samples(session_samples, ["sample_time", "sql_id"], in_period("sample_time", period))
+    hour = F.date_trunc("hour", "sample_time").cast("timestamp_ntz")
+    per_sql = s.groupBy(hour.alias("hour"), "sql_id").agg(F.count(F.lit(1)).alias("samples"))
+    by_hour = Window.partitionBy("hour")
+    ranked = (per_sql
+              .withColumn("hour_samples", F.sum("samples").over(by_hour))
+              .where(F.col("sql_id").isNotNull())
+              .withColumn("rank", F.row_number().over(by_hour.orderBy(F.col("samples").desc(), "sql_id")))
+              .where(F.col("rank") <= n))
+    return ranked.select(
+        "hour", "rank", "sql_id", "samples",
+        round_ratio(F.col("samples") * F.lit(100), F.col("hour_samples"), 2).alias("pct_of_hour"),
+        (F.col("samples") * F.lit(float(tick_seconds)) / F.lit(3600.0)).alias("avg_active_sessions"),
+    ).orderBy("hour", "rank")

@@ -309,3 +309,8 @@ def top_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.top_sessions(t.session_samples)
+
+
+def hourly_top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.hourly_top_sql(t.session_samples)
