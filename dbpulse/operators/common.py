@@ -85,16 +85,21 @@ def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql
     return texts.select("sql_id", text.alias(name))
 
 
+# Largest top-k result broadcast by hand into the text scan; larger results join normally.
+BROADCAST_MAX_ROWS = 100_000
+
+
 def with_text(df: DataFrame, texts: DataFrame, length: int | None = None,
               max_rows: int | None = None) -> DataFrame:
     """Left-join statement text onto an already aggregated result (text always joins last).
 
-    When the result is known to hold at most ``max_rows`` rows (a top-k),
-    that bounded side is broadcast and the text table is only scanned,
-    never shuffled.  Otherwise Spark picks the strategy from measured sizes.
+    When the result is known to hold at most ``max_rows`` rows (a top-k) and
+    that bound is at most ``BROADCAST_MAX_ROWS``, the bounded side is
+    broadcast and the text table is only scanned, never shuffled.  Otherwise
+    Spark picks the strategy from measured sizes.
     """
     text = statement_text(texts, length)
-    if max_rows is not None:
+    if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
         return text.join(F.broadcast(df), "sql_id", "right")
     return df.join(text, "sql_id", "left")
 

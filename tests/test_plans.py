@@ -77,3 +77,16 @@ def test_top_sql_is_ranked_and_bounded(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, 16))
     secs = [r.elapsed_s for r in rows]
     assert secs == sorted(secs, reverse=True)
+
+
+def test_text_join_broadcasts_only_a_bounded_top_k(spark, sf0001):
+    from dbpulse.operators import common
+    t = Telemetry(spark, sf0001)
+    small = t.sql_texts.select("sql_id").limit(3)
+
+    def hinted(df) -> bool:
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(common.with_text(small, t.sql_texts, 10, max_rows=3))
+    assert not hinted(common.with_text(small, t.sql_texts, 10, max_rows=common.BROADCAST_MAX_ROWS + 1))
+    assert not hinted(common.with_text(small, t.sql_texts, 10))
