@@ -166,3 +166,20 @@ def test_top_events_small_cases(spark):
         ("db file sequential read", "User I/O", 2, 20.0, 28.57, "c", 2),
         ("Unknown", "Unknown", 1, 10.0, 14.29, "d", 1),
     ]
+
+
+def test_hourly_top_sql_small_cases(spark):
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # made-up samples: (minute, session_id, sql_id); hour 10 has a tie and a sample without a statement
+    rows = [(0, 1, "b"), (1, 1, "b"), (2, 1, "a"), (3, 1, "a"), (4, 1, "c"), (5, 1, None),
+            (5, 1, None), (60, 2, "z")]
+    data = [(t + dt.timedelta(minutes=m), 1, m, 1, sid, 1, q) for m, sid, q in rows]
+    cols = ("sample_time timestamp_ntz, snap_id long, sample_id long, instance_number long, session_id long, "
+            "session_serial_no long, sql_id string")
+    got = [tuple(r) for r in workload.hourly_top_sql(spark.createDataFrame(data, cols), n=2).collect()]
+    ten, eleven = t, t + dt.timedelta(hours=1)
+    assert got == [
+        (ten, 1, "a", 2, 33.33, 20 / 3600),
+        (ten, 2, "b", 2, 33.33, 20 / 3600),
+        (eleven, 1, "z", 1, 100.0, 10 / 3600),
+    ]
