@@ -183,3 +183,24 @@ def test_hourly_top_sql_small_cases(spark):
         (ten, 2, "b", 2, 33.33, 20 / 3600),
         (eleven, 1, "z", 1, 100.0, 10 / 3600),
     ]
+
+
+def test_top_sessions_small_cases(spark):
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # made-up samples: (sample_id, session_id, state, event, sql_id, program)
+    rows = [
+        (1, 7, "WAITING", "log file sync", "a", "app"), (2, 7, "WAITING", "db file sequential read", "b", "app"),
+        (3, 7, "ON CPU", None, "a", "app"), (3, 7, "ON CPU", None, "a", "app"),
+        (4, 7, "WAITING", "log file sync", None, None),
+        (1, 8, "WAITING", None, None, "batch"),
+    ]
+    data = [(t + dt.timedelta(seconds=10 * s), 1, s, 1, sid, 1, st, ev, q, 5, p, "m")
+            for s, sid, st, ev, q, p in rows]
+    cols = ("sample_time timestamp_ntz, snap_id long, sample_id long, instance_number long, session_id long, "
+            "session_serial_no long, session_state string, event string, sql_id string, user_id long, "
+            "program string, module string")
+    got = [tuple(r) for r in workload.top_sessions(spark.createDataFrame(data, cols)).collect()]
+    assert got == [
+        (1, 7, 1, 5, "app", "m", 4, 40.0, 80.0, 2, "log file sync", 2),
+        (1, 8, 1, 5, "batch", "m", 1, 10.0, 20.0, 0, "Unknown", 1),
+    ]
