@@ -654,3 +654,34 @@ def hourly_top_sql(session_samples: DataFrame, period: Period = None, n: int = 5
         round_ratio(F.col("samples") * F.lit(100), F.col("hour_samples"), 2).alias("pct_of_hour"),
         (F.col("samples") * F.lit(float(tick_seconds)) / F.lit(3600.0)).alias("avg_active_sessions"),
     ).orderBy("hour", "rank")
+
+
+def plan_line_hotspots(session_samples: DataFrame, plan_lines: DataFrame, sql_id: str | None = None,
+                       tick_seconds: float = 10) -> DataFrame:
+    """Per statement, plan and plan line: sampled time, its share, and what the line does.
+
+    Samples with a statement are counted per (statement, plan, line) with
+    map-side partial aggregation; a NULL line is its own group.  The share
+    is the line's percent of the statement's samples (2 places), a window
+    over the per-line counts of one statement, which are bounded by its
+    plans' lines.  Operation, options and object come from the archived
+    plan line; lines missing from the archive keep them NULL.
+    """
+    where = F.col("sql_id").isNotNull()
+    if sql_id is not None:
+        where = where & (F.col("sql_id") == sql_id)
+    s = distinct_samples(session_samples, ["sql_id", "sql_plan_hash_value", "sql_plan_line_id"], where)
+    lines = s.groupBy("sql_id", "sql_plan_hash_value", "sql_plan_line_id").agg(
+        F.count(F.lit(1)).alias("samples"))
+    share = round_ratio(F.col("samples") * F.lit(100), F.sum("samples").over(Window.partitionBy("sql_id")), 2)
+    names = (plan_lines.where(F.col("plan_source") == "history")
+             .groupBy("sql_id", F.col("plan_hash_value").alias("sql_plan_hash_value"),
+                      F.col("id").alias("sql_plan_line_id"))
+             .agg(F.max("operation").alias("operation"), F.max("options").alias("options"),
+                  F.max("object_name").alias("object_name")))
+    return (lines.withColumn("pct_of_statement", share)
+            .join(names, ["sql_id", "sql_plan_hash_value", "sql_plan_line_id"], "left")
+            .select("sql_id", "sql_plan_hash_value", "sql_plan_line_id", "operation", "options", "object_name",
+                    "samples", (F.col("samples") * F.lit(float(tick_seconds))).alias("db_seconds"),
+                    "pct_of_statement")
+            .orderBy("sql_id", F.col("samples").desc(), "sql_plan_hash_value", "sql_plan_line_id"))

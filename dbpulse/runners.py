@@ -314,3 +314,8 @@ def top_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.hourly_top_sql(t.session_samples)
+
+
+def plan_line_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.plan_line_hotspots(t.session_samples, t.plan_lines)
