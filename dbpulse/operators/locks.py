@@ -54,11 +54,10 @@ def lock_details(object_locks: DataFrame, objects: DataFrame, sessions: DataFram
     ``instance_number`` (locks gathered across a cluster), sessions are
     matched on instance and sid, otherwise on sid alone.
     """
-    session_key = ["session_id"]
-    if "instance_number" in object_locks.columns:
-        session_key = ["instance_number", "session_id"]
+    instance = ["instance_number"] if "instance_number" in object_locks.columns else []
+    session_key = [*instance, "session_id"]
     locks = object_locks.where(F.col("xidsqn") != 0).select(*session_key, "object_id")
-    s = sessions.select(*session_key[:-1], F.col("sid").alias("session_id"), "serial_no", "client_identifier",
+    s = sessions.select(*instance, F.col("sid").alias("session_id"), "serial_no", "client_identifier",
                         "sql_id", "prev_sql_id", "row_wait_obj_no", "row_wait_file_no", "row_wait_block_no",
                         "row_wait_row_no")
     cur = cursor_text(cursors, 250, "sql_text").withColumnRenamed("sql_id", "c_id")
