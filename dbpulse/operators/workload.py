@@ -601,7 +601,10 @@ def top_sessions(session_samples: DataFrame, period: Period = None, tick_seconds
     'Unknown' for a wait without a name; ties to the smallest name).
     Samples are counted per (session, event, statement) with map-side
     partial aggregation first; a session holds at most one sample per tick,
-    so no group grows with the data beyond its time span.
+    so no group grows with the data beyond its time span.  Sessions come and
+    go with every logon, so the result can be large: the percent's total is
+    a scalar count over the de-duplicated samples, not a window that would
+    gather every session in one task.
     """
     s = distinct_samples(session_samples, ["sample_time", "session_state", "event", "sql_id", "user_id",
                                            "program", "module"], in_period("sample_time", period))
@@ -623,7 +626,7 @@ def top_sessions(session_samples: DataFrame, period: Period = None, tick_seconds
     out = per_session.join(statements, session, "left").select(
         *session, "user_id", "program", "module", "samples",
         (F.col("samples") * F.lit(float(tick_seconds))).alias("db_seconds"),
-        round_ratio(F.col("samples") * F.lit(100), total_over(F.sum("samples")), 2).alias("pct_activity"),
+        round_ratio(F.col("samples") * F.lit(100), s.select(F.count(F.lit(1))).scalar(), 2).alias("pct_activity"),
         F.coalesce(F.col("statements"), F.lit(0).cast("long")).alias("statements"),
         F.col("top.event").alias("top_event"), (-F.col("top.neg")).alias("top_event_samples"))
     return out.orderBy(F.col("samples").desc(), *session)
