@@ -90,3 +90,8 @@ def test_text_join_broadcasts_only_a_bounded_top_k(spark, sf0001):
     assert hinted(common.with_text(small, t.sql_texts, 10, max_rows=3))
     assert not hinted(common.with_text(small, t.sql_texts, 10, max_rows=common.BROADCAST_MAX_ROWS + 1))
     assert not hinted(common.with_text(small, t.sql_texts, 10))
+
+
+def test_top_sessions_total_is_not_a_window_over_sessions(spark, sf0001):
+    plan = _plan(runners.top_sessions(spark, sf0001))
+    assert "Window [" not in plan and "Subquery" in plan
