@@ -7,10 +7,17 @@ with ids and digests rather than whole texts where those are enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm import mixing, sharding, simhash
+from dbpulse.llm import contamination, mixing, quality, sharding, simhash, url_rules, vector_search
+
+
+#: Rules on hosts and paths; the longest that fits an address decides.
+URL_RULES = (
+    url_rules.host_rule("net/", "block"), url_rules.host_rule("example.net/en/", "allow"),
+    url_rules.host_rule("example.com/de/", "block"), url_rules.host_rule("org/fr/", "allow"),
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,3 +44,34 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, base_dir, "documents"), words=3, max_bits=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    return url_rules.judged(_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 highest inner products of every vector whose id is divisible by 20, against all others."""
+    vectors = _table(spark, base_dir, "embeddings").select(
+        F.col("vec_id").cast("long"), vector_search.grid_vector(F.col("embedding"), scale=64).alias("vector"))
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds with at most a fifth of its words edited."""
+    docs = _table(spark, base_dir, "documents")
+    return contamination.passages(docs, _table(spark, base_dir, "benchmark"), similarity=0.8)
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring: one in five, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels that aren't held out."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    score = quality.quality_scorer(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")).select(
+        "*", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
