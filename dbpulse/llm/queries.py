@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm import contamination, mixing, quality, sharding, simhash, url_rules, vector_search
+from dbpulse.llm import contamination, licenses, line_dedup, main_text, mixing, quality, sharding, simhash, url_rules, vector_search
 
 
 #: Rules on hosts and paths; the longest that fits an address decides.
@@ -75,3 +75,20 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     score = quality.quality_scorer(docs, labels.where(~held_out(F.col("doc_id"))))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")).select(
         "*", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, with its length in code points."""
+    extract = main_text.main_text_extractor(spark)
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in all documents, with family and place."""
+    return licenses.notices(_table(spark, base_dir, "documents"))
+
+
+def dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one with at most two characters edited, and where that one is."""
+    return line_dedup.repeated_lines(_table(spark, base_dir, "documents"), max_edits=2, least=20)

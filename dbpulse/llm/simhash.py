@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbpulse.llm.buckets import Roots, runs, tiled
 from dbpulse.llm.components import components
 from dbpulse.llm.tables import saved
 
@@ -93,26 +94,11 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     rows = prints.select("fingerprint", F.explode(variants).alias("v")).select(
         F.xxhash64("v.i", F.col("fingerprint").bitwiseAND(F.col("v.mask"))).alias("bucket"),
         F.col("v.bit").alias("bit"), "fingerprint")
-    crowded = saved(rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > TILE), "crowded")
-    if not crowded.isEmpty():
-        tiles = F.ceil(F.coalesce("n", F.lit(1)) / TILE).cast("int")
-        own = F.pmod(F.xxhash64("fingerprint"), tiles)
-        other = F.explode(F.sequence(F.lit(0), tiles - 1))
-        rows = (rows.join(crowded, "bucket", "left")
-                .select("bucket", "bit", "fingerprint", own.alias("own"), other.alias("other"))
-                .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-                        "bit", "fingerprint"))
+    rows = tiled(rows, "fingerprint", TILE)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            data = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = data["bucket"].to_numpy()
-            end = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            rest = data.iloc[end:]
-            yield _bucket_links(data.iloc[:end], max_bits)
-        if rest is not None:
-            yield _bucket_links(rest, max_bits)
+        for whole in runs(batches):
+            yield _bucket_links(whole, max_bits)
 
     return (rows.repartition("bucket").sortWithinPartitions("bucket")
             .mapInPandas(link, "a long, b long").distinct())
@@ -121,15 +107,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 def _bucket_links(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Links within runs of equal buckets that connect what is close there."""
     keys, bits, prints = (rows[c].to_numpy() for c in ("bucket", "bit", "fingerprint"))
-    parent = np.arange(len(keys))
+    roots = Roots(len(keys))
     found: list[tuple[int, int]] = []
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
     at, step = np.arange(len(keys)), 0
     while len(at):
         step += 1
@@ -138,10 +117,8 @@ def _bucket_links(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
         apart = prints[at] ^ prints[at + step]
         close = (np.bitwise_count(apart.view(np.uint64)) <= max_bits) & ((bits[at] == 0) | (apart & bits[at] != 0))
         near = at[close]
-        for i in near[parent[near] != parent[near + step]].tolist():
-            one, two = root(i), root(i + step)
-            if one != two:
-                parent[max(one, two)] = min(one, two)
+        for i in near[roots.parent[near] != roots.parent[near + step]].tolist():
+            if roots.join(i, i + step):
                 found.append((i, i + step))
     pairs = np.array(found, np.int64).reshape(-1, 2)
     return pd.DataFrame({"a": prints[pairs[:, 0]], "b": prints[pairs[:, 1]]})
