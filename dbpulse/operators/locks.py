@@ -3,10 +3,10 @@
 Each takes the exported views as DataFrames (column names lower-cased,
 ``#`` written ``_no``):
 
+* ``session_details``: locks (kind 'LOCK') and statistics (kind 'STATISTIC') of the live sessions
 * ``object_locks``: session_id, object_id, xidsqn, db_username, os_user_name
 * ``locks``: instance_number, sid, type, id1, id2
 * ``transactions``: ses_addr, start_scn, log_io, phy_io, used_ublk, used_urec, recursive
-* ``session_stats``: sid, statistic_no, value; ``stat_names``: statistic_no, name, display_name
 * ``sort_usage``: session_addr, user, tablespace, contents, extents, blocks
 * ``parameters``: name, value
 * ``cursors``: sql_id, child_number, sql_text, parsing_schema_name, first_load_time (text)
@@ -31,10 +31,16 @@ from dbpulse.operators.common import MIB
 from dbpulse.operators.sessions import kill_key
 
 
-def cursor_text(cursors: DataFrame, length: int | None = None, name: str = "sql_text") -> DataFrame:
+def cursor_text(cursors: DataFrame) -> DataFrame:
     """One text per statement from the cursor cache (the largest, so the choice is stable)."""
-    text = F.col("sql_text") if length is None else F.substring("sql_text", 1, length)
-    return cursors.groupBy("sql_id").agg(F.max(text).alias(name))
+    return cursors.groupBy("sql_id").agg(F.max("sql_text").alias("sql_text"))
+
+
+def table_locks(session_details: DataFrame) -> DataFrame:
+    """Locks on tables in the form of ``object_locks``; a lock still waited for has transaction number 0."""
+    return session_details.where("kind = 'LOCK' and type = 'TM'").select(
+        "instance_number", F.col("sid").alias("session_id"), F.col("id1").alias("object_id"), "xidsqn",
+        "db_username", "os_user_name")
 
 
 def locked_objects(object_locks: DataFrame, objects: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def lock_details(object_locks: DataFrame, objects: DataFrame, sessions: DataFram
     """Object locks in open transactions with client, current and previous statement text.
 
     The awaited row address is the session's row-wait object, file, block
-    and row.  Texts are cut to 250 characters.  When the locks carry an
+    and row.  When the locks carry an
     ``instance_number`` (locks gathered across a cluster), sessions are
     matched on instance and sid, otherwise on sid alone.
     """
@@ -60,11 +66,13 @@ def lock_details(object_locks: DataFrame, objects: DataFrame, sessions: DataFram
     s = sessions.select(*instance, F.col("sid").alias("session_id"), "serial_no", "client_identifier",
                         "sql_id", "prev_sql_id", "row_wait_obj_no", "row_wait_file_no", "row_wait_block_no",
                         "row_wait_row_no")
-    cur = cursor_text(cursors, 250, "sql_text").withColumnRenamed("sql_id", "c_id")
-    prev = cursor_text(cursors, 250, "prev_sql_text").withColumnRenamed("sql_id", "p_id")
-    out = (locks.join(objects.select("object_id", "object_name"), "object_id", "inner")
-           .join(s, session_key, "inner")
-           .join(cur, F.col("sql_id") == F.col("c_id"), "left")
+    held = locks.join(objects.select("object_id", "object_name"), "object_id").join(s, session_key)
+    # Texts of the locked sessions' statements alone, looked up once for both.
+    used = held.select(F.explode(F.array("sql_id", "prev_sql_id")).alias("sql_id")).distinct()
+    texts = cursor_text(cursors.join(used, "sql_id", "left_semi"))
+    cur = texts.withColumnRenamed("sql_id", "c_id")
+    prev = texts.select(F.col("sql_id").alias("p_id"), F.col("sql_text").alias("prev_sql_text"))
+    out = (held.join(cur, F.col("sql_id") == F.col("c_id"), "left")
            .join(prev, F.col("prev_sql_id") == F.col("p_id"), "left"))
     return out.select(
         "session_id", "serial_no", "object_name", "client_identifier", "sql_id", "sql_text",
@@ -99,10 +107,21 @@ def lock_holders(locks: DataFrame, sessions: DataFrame, objects: DataFrame,
             .orderBy("instance_number", "sid"))
 
 
-def session_statistics(session_stats: DataFrame, stat_names: DataFrame, sid: int) -> DataFrame:
-    """Sum of each statistic by display name for one session, largest first (NULL last)."""
-    return (session_stats.where(F.col("sid") == sid)
-            .join(stat_names.select("statistic_no", "display_name"), "statistic_no", "inner")
+def busiest_session(session_details: DataFrame) -> tuple[Column, Column]:
+    """Instance and sid of the session with the largest single statistic, as scalars (ties to the lowest)."""
+    top = session_details.where("kind = 'STATISTIC'").select(F.min_by(
+        F.struct("instance_number", "sid"),
+        F.struct(-F.coalesce("value", F.lit(0)), "instance_number", "sid")).alias("s"))
+    return top.select("s.instance_number").scalar(), top.select("s.sid").scalar()
+
+
+def session_statistics(session_details: DataFrame, instance_number: int | Column, sid: int | Column) -> DataFrame:
+    """Sum of each statistic by display name for one session, largest first (NULL last).
+
+    Statistics without a display name are left out.
+    """
+    return (session_details.where((F.col("kind") == "STATISTIC") & F.col("display_name").isNotNull())
+            .where((F.col("instance_number") == instance_number) & (F.col("sid") == sid))
             .groupBy("display_name").agg(F.sum("value").alias("value"))
             .orderBy(F.col("value").desc_nulls_last(), "display_name"))
 

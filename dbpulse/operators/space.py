@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import round_ratio, scaled_ratio, ts_lit
@@ -123,28 +123,33 @@ def stats_history(table_stats_history: DataFrame, table: str, owner: str | None
     return df.orderBy(F.col("stats_update_time").desc())
 
 
+def _in_force(time, columns: Sequence[str]) -> Column:
+    """The newest version of a table's statistics at or before ``time``, as an aggregate."""
+    at = ts_lit(time)
+    return F.max_by(F.struct("stats_update_time", *columns),
+                    F.when(F.col("stats_update_time") <= at, F.col("stats_update_time")))
+
+
 def stats_as_of(table_stats_history: DataFrame, time) -> DataFrame:
     """The statistics version of each table in force at ``time`` (latest update at or before it)."""
-    df = table_stats_history.where(F.col("stats_update_time") <= ts_lit(time))
-    w = Window.partitionBy("owner", "table_name").orderBy(F.col("stats_update_time").desc())
-    return df.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).drop("rn")
+    others = [c for c in table_stats_history.columns if c not in ("owner", "table_name", "stats_update_time")]
+    versions = table_stats_history.groupBy("owner", "table_name").agg(_in_force(time, others).alias("v"))
+    return versions.where("v is not null").select("owner", "table_name", "v.*")
 
 
 def stats_diff(table_stats_history: DataFrame, time1, time2, threshold_pct: float = 5,
                columns: Sequence[str] = STAT_COLUMNS) -> DataFrame:
     """Each table statistic that moved by more than ``threshold_pct`` between two times.
 
-    Both versions come from :func:`stats_as_of`, are unpivoted to one row
-    per statistic and met in a full outer join, so a table present at only
-    one time shows up too.  The change is relative to the earlier value.
+    Both versions of a table are picked in one aggregate and unpivoted to
+    one row per statistic; a table without statistics at one of the times
+    shows up too.  The change is relative to the earlier value.
     """
-    def long_form(t, side):
-        v = stats_as_of(table_stats_history, t).select(
-            "owner", "table_name", *[F.col(c).cast("double") for c in columns])
-        return v.unpivot(["owner", "table_name"], list(columns), "statistic", side)
-
-    a, b = long_form(time1, "value1"), long_form(time2, "value2")
-    j = a.join(b, ["owner", "table_name", "statistic"], "full")
+    versions = table_stats_history.groupBy("owner", "table_name").agg(
+        _in_force(time1, columns).alias("v1"), _in_force(time2, columns).alias("v2"))
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(f"v1.{c}").cast("double").alias("value1"),
+                                        F.col(f"v2.{c}").cast("double").alias("value2")) for c in columns]))
+    j = versions.select("owner", "table_name", pairs)
     change = F.try_divide((F.col("value2") - F.col("value1")) * F.lit(100.0), F.abs(F.col("value1")))
     out = j.withColumn("pct_change", change)
     moved = (F.abs(F.col("pct_change")) > F.lit(float(threshold_pct))) | \

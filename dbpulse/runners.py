@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.jobs import digest
-from dbpulse.operators import cache, capacity, sessions, space, waits, workload
+from dbpulse.operators import cache, capacity, locks, sessions, space, waits, workload
 from dbpulse.plans import listing, lookup
 from dbpulse.session import job_folder
 from dbpulse.sources import capture_log, curate
@@ -319,3 +319,61 @@ def hourly_top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_line_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return workload.plan_line_hotspots(t.session_samples, t.plan_lines)
+
+
+def locked_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tables locked by open transactions of the live sessions."""
+    t = Telemetry(spark, base_dir)
+    return locks.locked_objects(locks.table_locks(t.session_details), t.db_objects)
+
+
+def lock_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return locks.lock_details(locks.table_locks(t.session_details), t.db_objects, t.live_sessions, t.cursors)
+
+
+def lock_holders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holders of table locks on the object that most sessions lock (ties by name)."""
+    t = Telemetry(spark, base_dir)
+    held = t.session_details.where("kind = 'LOCK'")
+    counts = held.where("type = 'TM'").groupBy(F.col("id1").alias("object_id")).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.join(t.db_objects, "object_id").select(
+        F.min_by("object_name", F.struct(-F.col("n"), "object_name"))).scalar()
+    return locks.lock_holders(held, t.live_sessions, t.db_objects, top, "TM")
+
+
+def session_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of the live session with the largest one."""
+    details = Telemetry(spark, base_dir).session_details
+    return locks.session_statistics(details, *locks.busiest_session(details))
+
+
+def statement_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return locks.statement_origins(t.cursors, t.session_samples)
+
+
+def stats_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics versions of the table name with the most of them (ties by name)."""
+    history = Telemetry(spark, base_dir).table_stats_history
+    counts = history.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.select(F.min_by("table_name", F.struct(-F.col("n"), "table_name"))).scalar()
+    return space.stats_history(history, top)
+
+
+def stats_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each table's statistics in force at the latest update of any."""
+    history = Telemetry(spark, base_dir).table_stats_history
+    return space.stats_as_of(history, history.select(F.max("stats_update_time")).scalar())
+
+
+def stats_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics that moved by more than 5% within the last week of updates."""
+    history = Telemetry(spark, base_dir).table_stats_history
+    last = history.select(F.max("stats_update_time")).scalar()
+    return space.stats_diff(history, last - F.expr("interval 7 days"), last, 5)
+
+
+def tablespace_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = Telemetry(spark, base_dir).file_space
+    return space.tablespace_usage(rows.where("kind = 'FILE'"), rows.where("kind = 'FREE'"))

@@ -67,6 +67,13 @@ SCHEMAS: dict[str, T.StructType] = {
         "sql_exec_start:TS prev_sql_id:S prev_exec_start:TS logon_time:TS "
         "client_identifier:S client_info:S event:S blocking_session:L row_wait_obj_no:L "
         "row_wait_file_no:L row_wait_block_no:L row_wait_row_no:L pga_alloc_mem:L"),
+    "session_details": _schema(
+        "instance_number:L sid:L kind:S type:S id1:L id2:L xidsqn:L db_username:S os_user_name:S "
+        "statistic_no:L name:S display_name:S value:L"),
+    "cursors": _schema("sql_id:S child_number:L sql_text:S parsing_schema_name:S first_load_time:S"),
+    "table_stats_history": _schema(
+        "owner:S table_name:S stats_update_time:TS num_rows:L blocks:L avg_row_len:L"),
+    "file_space": _schema("file_id:L kind:S block_id:L tablespace_name:S bytes:L"),
 }
 
 # Columns that identify one row of each table; rows that agree on them are copies.
@@ -98,6 +105,10 @@ REQUIRED: dict[str, list[str]] = {
     "mod_captures": ["capture_time", "table_owner", "table_name"],
     "db_objects": ["object_id"],
     "live_sessions": ["saddr", "instance_number", "sid", "serial_no"],
+    "session_details": ["instance_number", "sid", "kind"],
+    "cursors": ["sql_id", "child_number"],
+    "table_stats_history": ["owner", "table_name", "stats_update_time"],
+    "file_space": ["file_id", "kind", "tablespace_name", "bytes"],
 }
 
 # Time column used to partition each curated table by day.

@@ -116,3 +116,19 @@ class Telemetry:
     @cached_property
     def live_sessions(self) -> DataFrame:
         return self.table("live_sessions")
+
+    @cached_property
+    def session_details(self) -> DataFrame:
+        return self.table("session_details")
+
+    @cached_property
+    def cursors(self) -> DataFrame:
+        return self.table("cursors")
+
+    @cached_property
+    def table_stats_history(self) -> DataFrame:
+        return self.table("table_stats_history")
+
+    @cached_property
+    def file_space(self) -> DataFrame:
+        return self.table("file_space")

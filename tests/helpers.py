@@ -10,7 +10,8 @@ import pandas as pd
 
 TABLES = ["session_samples", "snap_calendar", "sqlstat_deltas", "sql_texts", "plan_lines",
           "bind_captures", "undo_intervals", "segment_deltas", "wait_histogram",
-          "mod_captures", "db_objects", "live_sessions"]
+          "mod_captures", "db_objects", "live_sessions", "session_details", "cursors",
+          "table_stats_history", "file_space"]
 
 
 def duckdb_result(sql: str, folder: str) -> pd.DataFrame:

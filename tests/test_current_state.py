@@ -39,7 +39,7 @@ def test_locked_objects_and_details(spark):
     got = locks.locked_objects(ol, _objects(spark)).collect()
     assert [(r.session_id, r.object_name) for r in got] == [(10, "ORDERS")]
     d = locks.lock_details(ol, _objects(spark), _sessions(spark), cursors).collect()
-    assert len(d) == 1 and d[0].sql_text == "select 1" and len(d[0].prev_sql_text) == 250
+    assert len(d) == 1 and d[0].sql_text == "select 1" and len(d[0].prev_sql_text) == 300
     assert (d[0].row_wait_obj_no, d[0].row_wait_row_no) == (5, 8)
 
 
@@ -51,11 +51,12 @@ def test_lock_holders_resolves_ids(spark):
 
 
 def test_session_statistics_undo_and_temp(spark):
-    stats = spark.createDataFrame([(10, 1, 5), (10, 2, 7), (10, 3, None), (11, 1, 99)],
-                                  "sid long, statistic_no long, value long")
-    names = spark.createDataFrame([(1, "a", "reads"), (2, "b", "reads"), (3, "c", "gets")],
-                                  "statistic_no long, name string, display_name string")
-    got = [(r.display_name, r.value) for r in locks.session_statistics(stats, names, 10).collect()]
+    stats = spark.createDataFrame(
+        [(1, 10, "STATISTIC", "reads", 5), (1, 10, "STATISTIC", "reads", 7), (1, 10, "STATISTIC", "gets", None),
+         (1, 10, "STATISTIC", None, 3), (1, 10, "LOCK", None, None), (1, 11, "STATISTIC", "reads", 99),
+         (2, 10, "STATISTIC", "reads", 50)],
+        "instance_number long, sid long, kind string, display_name string, value long")
+    got = [(r.display_name, r.value) for r in locks.session_statistics(stats, 1, 10).collect()]
     assert got == [("reads", 12), ("gets", None)]
     tx = spark.createDataFrame([("A1", 77, 1, 2, 3, 4, "NO")],
                                "ses_addr string, start_scn long, log_io long, phy_io long, used_ublk long, "
