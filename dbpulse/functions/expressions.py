@@ -7,7 +7,7 @@ whole-stage code generation.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,6 @@ def round_ratio(numerator: Column | str, denominator: Column | str, places: int
     return scaled_ratio(numerator, denominator, places).cast("double") / F.lit(float(10 ** places))
 
 
-def round_half_away(value: Column | str, places: int = 0) -> Column:
-    """Round a decimal-exact value half away from zero (Spark's HALF_UP on decimals)."""
-    return F.round(_col(value).cast("decimal(38,10)"), places).cast("double")
-
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, both floored to the second first.
@@ -79,6 +75,11 @@ def text_prefix(text: Column | str, length: int) -> Column:
     return trim_blanks(F.substring(_col(text), 1, length))
 
 
+def trimmed_prefix(text: Column | str, length: int) -> Column:
+    """Outer blanks trimmed, then the first ``length`` characters."""
+    return F.substring(trim_blanks(text), 1, length)
+
+
 def stddev_or_zero(value: Column | str) -> Column:
     """Sample standard deviation that is 0 for a single value (NULL for none)."""
     c = _col(value)
@@ -116,15 +117,3 @@ def in_period(ts: Column | str, period: Sequence | None) -> Column:
     if end is not None:
         cond = cond & (c <= ts_lit(end))
     return cond
-
-
-def distinct_rows(df: DataFrame, key: Iterable[str] | None = None) -> DataFrame:
-    """Drop exact repeated rows.
-
-    When the table promises that rows equal on ``key`` are copies, the
-    de-duplication shuffles on those columns only, after the caller has
-    pruned the columns it needs; otherwise every column is compared.
-    """
-    if key:
-        return df.dropDuplicates(list(key))
-    return df.distinct()

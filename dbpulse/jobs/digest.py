@@ -7,22 +7,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dbpulse.functions.expressions import in_period
 from dbpulse.operators import capacity, sessions, waits, workload
 from dbpulse.sources.tables import Telemetry
 
 REPORTS = ("top_sql", "long_running_sql", "top_blockers", "read_latency", "unused_indexes", "dml_rates")
 
 
+def latest_week(t: Telemetry) -> tuple:
+    """The seven days up to the latest activity sample."""
+    last = F.max("sample_time")
+    return tuple(t.session_samples.agg(last - F.expr("interval 7 days"), last).first())
+
+
 def weekly_reports(t: Telemetry, period=None) -> dict[str, DataFrame]:
-    """The digest's reports over one telemetry folder (lazy)."""
+    """The digest's reports over one period of a telemetry folder (lazy), by default its latest week."""
+    period = period or latest_week(t)
+    captures = t.mod_captures.where(in_period("capture_time", period))
     return {
         "top_sql": workload.top_sql(t.sqlstat_deltas, t.snap_calendar, t.sql_texts, period=period),
         "long_running_sql": workload.long_running_sql(t.session_samples, t.sql_texts, period=period),
         "top_blockers": sessions.top_blockers(t.session_samples, t.db_objects, t.sql_texts, period=period),
         "read_latency": waits.read_latency(t.wait_histogram, t.snap_calendar, period=period),
         "unused_indexes": capacity.unused_indexes(t.db_objects, t.session_samples, t.plan_lines,
-                                                  t.mod_captures),
-        "dml_rates": capacity.dml_rates(t.mod_captures, t.db_objects),
+                                                  captures, since=period[0]),
+        "dml_rates": capacity.dml_rates(captures, t.db_objects),
     }
 
 

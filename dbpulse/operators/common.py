@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbpulse.functions.expressions import in_period, text_prefix
+from dbpulse.functions.expressions import in_period, text_prefix, trimmed_prefix
 from dbpulse.sources.schemas import KEYS
 
 SAMPLE_KEY = KEYS["session_samples"]
@@ -17,25 +17,6 @@ GIB = float(1024 ** 3)
 MIB = float(1024 ** 2)
 
 
-DISTINCT_MARK = "dbpulse.distinct"
-
-
-def mark_distinct(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Record in column metadata that ``df`` holds no two rows with equal ``key``.
-
-    Curated tables are written distinct, so reports that read them skip the
-    de-duplication shuffle.  The mark travels with the key columns through
-    projections and filters.
-    """
-    return df.select(*[F.col(c).alias(c, metadata={DISTINCT_MARK: True}) if c in key else F.col(c)
-                       for c in df.columns])
-
-
-def is_marked_distinct(df: DataFrame, key: Sequence[str]) -> bool:
-    fields = {f.name: f for f in df.schema.fields}
-    return all(c in fields and fields[c].metadata.get(DISTINCT_MARK) for c in key)
-
-
 def distinct_samples(samples: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """Prune activity samples to ``columns``, filter, and drop exact repeated rows.
 
@@ -44,15 +25,13 @@ def distinct_samples(samples: DataFrame, columns: Sequence[str], where: Column |
     It is a hash aggregate on the pruned columns; keeping the first value of
     each string column per key instead would force a sort-based aggregate.
     Filters are applied first so they reach the Parquet scan and shrink the
-    shuffle.  Samples marked distinct (a curated table) are not
-    de-duplicated again.
+    shuffle.
     """
     cols = list(dict.fromkeys(list(SAMPLE_KEY) + list(columns)))
     df = samples
     if where is not None:
         df = df.where(where)
-    df = df.select(*cols)
-    return df if is_marked_distinct(samples, SAMPLE_KEY) else df.distinct()
+    return df.select(*cols).distinct()
 
 
 def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str],
@@ -70,38 +49,35 @@ def calendar_stats(stats: DataFrame, calendar: DataFrame, columns: Sequence[str]
         cal = cal.where(where)
     cal = cal.dropDuplicates(["snap_id", "instance_number"])
     cols = list(dict.fromkeys(list(STATS_KEY) + list(columns)))
-    joined = stats.select(*cols).join(cal, ["snap_id", "instance_number"], "inner")
-    return joined if is_marked_distinct(stats, STATS_KEY) else joined.distinct()
+    return stats.select(*cols).join(cal, ["snap_id", "instance_number"], "inner").distinct()
 
 
-def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql_text") -> DataFrame:
-    """One text per statement: its first ``length`` characters, outer blanks trimmed.
+def statement_text(texts: DataFrame, length: int | None = None, name: str = "sql_text",
+                   trim_first: bool = False) -> DataFrame:
+    """One text per statement: its first ``length`` characters, outer blanks trimmed before or after the cut.
 
     With ``length=None`` the text is returned as stored.  The text table
     holds one row per statement, so no de-duplication (which would force a
     sort-based aggregate over wide strings) is needed.
     """
-    text = F.col("sql_text") if length is None else text_prefix("sql_text", length)
+    cut = trimmed_prefix if trim_first else text_prefix
+    text = F.col("sql_text") if length is None else cut("sql_text", length)
     return texts.select("sql_id", text.alias(name))
 
 
-# Largest top-k result broadcast by hand into the text scan; larger results join normally.
-BROADCAST_MAX_ROWS = 100_000
+def with_text(df: DataFrame, texts: DataFrame, length: int | None = None, trim_first: bool = False) -> DataFrame:
+    """Left-join statement text onto an already aggregated result (text always joins last)."""
+    return df.join(statement_text(texts, length, trim_first=trim_first), "sql_id", "left")
 
 
-def with_text(df: DataFrame, texts: DataFrame, length: int | None = None,
-              max_rows: int | None = None) -> DataFrame:
-    """Left-join statement text onto an already aggregated result (text always joins last).
+def top_with_text(top: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Left-join text onto a result of a fixed few rows.
 
-    When the result is known to hold at most ``max_rows`` rows (a top-k) and
-    that bound is at most ``BROADCAST_MAX_ROWS``, the bounded side is
-    broadcast and the text table is only scanned, never shuffled.  Otherwise
-    Spark picks the strategy from measured sizes.
+    The few statement ids are sent to the scan of the texts, so that table
+    is filtered where it lies and never shuffled.
     """
-    text = statement_text(texts, length)
-    if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
-        return text.join(F.broadcast(df), "sql_id", "right")
-    return df.join(text, "sql_id", "left")
+    wanted = texts.join(F.broadcast(top.select("sql_id")), "sql_id", "left_semi")
+    return with_text(top, wanted, length, trim_first=True)
 
 
 def latest_time(df: DataFrame, column: str) -> Column:

@@ -11,5 +11,5 @@ c AS (
   GROUP BY s.sql_id, s.sql_plan_hash_value
 )
 SELECT c.sql_id, c.sql_plan_hash_value, c.samples,
-       trim(substr(t.sql_text, 1, 4000), chr(32) || chr(9)) AS sql_text
+       substr(trim(t.sql_text, chr(32) || chr(9)), 1, 4000) AS sql_text
 FROM c LEFT JOIN sql_texts t ON t.sql_id = c.sql_id

@@ -83,7 +83,7 @@ def top_blockers(session_samples: DataFrame, db_objects: DataFrame, sql_texts: D
         F.count_distinct(F.struct(F.col("w.session_id"), F.col("w.session_serial_no"))).alias("sessions"),
         F.count_distinct(F.col("w.sample_id")).alias("samples"),
     ).where(F.col("n") > 1).drop("n")
-    out = grouped.join(statement_text(sql_texts, 4000), "sql_id", "left")
+    out = grouped.join(statement_text(sql_texts, 4000, trim_first=True), "sql_id", "left")
     return out.select(
         "blocking_session", "blocking_session_serial_no", "client_id", "module", "sql_id",
         "sessions", "samples", "sql_text",
@@ -93,7 +93,7 @@ def top_blockers(session_samples: DataFrame, db_objects: DataFrame, sql_texts: D
 _NODE = ["instance_number", "sample_id"]
 
 
-def blocking_chains(session_samples: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def blocking_chains(session_samples: DataFrame) -> DataFrame:
     """For every sampled lock wait: the head of its blocking chain, the chain length and loops.
 
     A waiting row links to the row of its blocker in the same instance and
@@ -112,11 +112,10 @@ def blocking_chains(session_samples: DataFrame, max_rounds: int | None = None) -
                                               "blocking_session_serial_no"])
     linked = rows.where(F.col("blocking_session").isNotNull()
                         & F.col("blocking_session_serial_no").isNotNull())
-    if max_rounds is None:
-        widest = linked.groupBy(*_NODE).count().agg(F.max("count")).first()[0] or 0
-        max_rounds = math.ceil(math.log2(widest)) if widest > 1 else 0
+    widest = linked.groupBy(*_NODE).count().agg(F.max("count")).first()[0] or 0
+    rounds = math.ceil(math.log2(widest)) if widest > 1 else 0
     spark = rows.sparkSession
-    if max_rounds > 0:
+    if rounds > 0:
         ensure_checkpoint_dir(spark)
     linked_nodes = linked.select(*_NODE, F.col("session_id").alias("t_sid"),
                                  F.col("session_serial_no").alias("t_ser"),
@@ -128,7 +127,7 @@ def blocking_chains(session_samples: DataFrame, max_rounds: int | None = None) -
                 .join(linked_nodes, _NODE + ["t_sid", "t_ser"], "left")
                 .withColumn("term", F.coalesce(F.col("t_term"), F.lit(True)))
                 .drop("t_term"))
-    for _ in range(max_rounds):
+    for _ in range(rounds):
         a = pointers.alias("a")
         b = pointers.select(*[F.col(c).alias(f"b_{c}") for c in pointers.columns])
         cond = ((F.col("a.instance_number") == F.col("b_instance_number"))

@@ -18,5 +18,5 @@ a AS (
          CAST(sum(rb) AS DOUBLE) / 1073741824 AS gib
   FROM g GROUP BY sql_id, sql_plan_hash_value
 )
-SELECT a.*, trim(substr(t.sql_text, 1, 4000), chr(32) || chr(9)) AS sql_text
+SELECT a.*, substr(trim(t.sql_text, chr(32) || chr(9)), 1, 4000) AS sql_text
 FROM a LEFT JOIN sql_texts t ON t.sql_id = a.sql_id

@@ -20,5 +20,5 @@ g AS (
   GROUP BY blocking_session, blocking_session_serial_no, client_id, module, sql_id
   HAVING count(*) > 1
 )
-SELECT g.*, trim(substr(t.sql_text, 1, 4000), chr(32) || chr(9)) AS sql_text
+SELECT g.*, substr(trim(t.sql_text, chr(32) || chr(9)), 1, 4000) AS sql_text
 FROM g LEFT JOIN sql_texts t ON t.sql_id = g.sql_id

@@ -25,7 +25,7 @@ SELECT CAST(rnk AS BIGINT) AS rank, r.sql_id,
        CAST((2 * e + 1000000) // 2000000 AS DOUBLE) AS elapsed_s,
        CAST((200 * e + 1000000 * coalesce(nullif(x, 0), 1)) // (2000000 * coalesce(nullif(x, 0), 1)) AS DOUBLE) / 100 AS s_per_exec,
        x AS executions, cpu_us, iowait_us,
-       trim(substr(t.sql_text, 1, 1000), chr(32) || chr(9)) AS sql_text
+       substr(trim(t.sql_text, chr(32) || chr(9)), 1, 1000) AS sql_text
 FROM ranked r LEFT JOIN sql_texts t ON t.sql_id = r.sql_id
 WHERE rnk <= 15
 ORDER BY rnk

@@ -18,7 +18,7 @@ from dbpulse.functions.expressions import (
 )
 from dbpulse.operators.common import (
     GIB, MIB, calendar_stats, distinct_samples, latest_time, previous_values, statement_text,
-    total_over, with_text,
+    total_over, top_with_text, with_text,
 )
 
 Period = Sequence | None
@@ -53,7 +53,7 @@ def top_sql(sqlstat_deltas: DataFrame, snap_calendar: DataFrame, sql_texts: Data
     order = [F.col("e").desc_nulls_last(), F.col("sql_id").asc()]
     top = per_sql.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    out = with_text(ranked, sql_texts, 1000, max_rows=n).select(
+    out = top_with_text(ranked, sql_texts, 1000).select(
         "rank", "sql_id",
         round_ratio("e", F.lit(1_000_000), 0).alias("elapsed_s"),
         round_ratio("e", F.lit(1_000_000) * _executions_or_one(F.col("executions")), 2)
@@ -214,7 +214,7 @@ def table_workload(session_samples: DataFrame, sql_texts: DataFrame,
         F.count(F.lit(1)).alias("groups"),
         F.count_distinct(F.struct("sql_exec_start")).alias("executions"),
         (F.sum("read_bytes") / F.lit(GIB)).alias("gib"))
-    out = with_text(per_plan, sql_texts, 4000)
+    out = with_text(per_plan, sql_texts, 4000, trim_first=True)
     return out.select(
         "sql_id", "sql_plan_hash_value", "mean_secs", "total_secs", "last_start", "groups",
         "executions", "gib", "sql_text",
@@ -239,7 +239,7 @@ def index_workload(session_samples: DataFrame, plan_lines: DataFrame, sql_texts:
                          F.col("sql_id").isNotNull() & in_period("sample_time", period))
     counted = (s.join(pairs, ["sql_id", "sql_plan_hash_value"], "left_semi")
                .groupBy("sql_id", "sql_plan_hash_value").agg(F.count(F.lit(1)).alias("samples")))
-    out = with_text(counted, sql_texts, 4000)
+    out = with_text(counted, sql_texts, 4000, trim_first=True)
     return out.select("sql_id", "sql_plan_hash_value", "samples", "sql_text").orderBy(
         F.col("samples").desc(), "sql_id", "sql_plan_hash_value")
 

@@ -2,6 +2,8 @@
 
 Each function takes a Spark session and the folder that holds the
 telemetry tables (``<name>.parquet``) and returns the report's DataFrame.
+Keyword arguments, where a function takes them, are the report's own
+parameters, such as ``period`` or ``sql_id``.
 These are what scheduled jobs and the command line call.
 """
 
@@ -19,202 +21,202 @@ from dbpulse.sources.tables import Telemetry
 from dbpulse.streaming import activity, dml
 
 
-def top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_sql(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.top_sql(t.sqlstat_deltas, t.snap_calendar, t.sql_texts)
+    return workload.top_sql(t.sqlstat_deltas, t.snap_calendar, t.sql_texts, **params)
 
 
-def plan_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_history(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.plan_history(t.sqlstat_deltas, t.snap_calendar)
+    return workload.plan_history(t.sqlstat_deltas, t.snap_calendar, **params)
 
 
-def long_running_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+def long_running_sql(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.long_running_sql(t.session_samples, t.sql_texts)
+    return workload.long_running_sql(t.session_samples, t.sql_texts, **params)
 
 
-def executions(spark: SparkSession, base_dir: str) -> DataFrame:
+def executions(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.executions(t.session_samples)
+    return workload.executions(t.session_samples, **params)
 
 
-def table_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_workload(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.table_workload(t.session_samples, t.sql_texts)
+    return workload.table_workload(t.session_samples, t.sql_texts, **params)
 
 
-def index_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+def index_workload(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.index_workload(t.session_samples, t.plan_lines, t.sql_texts)
+    return workload.index_workload(t.session_samples, t.plan_lines, t.sql_texts, **params)
 
 
-def top_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_objects(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.top_objects(t.session_samples, t.db_objects)
+    return workload.top_objects(t.session_samples, t.db_objects, **params)
 
 
-def object_read_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def object_read_share(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.object_read_share(t.session_samples, t.plan_lines, t.sql_texts)
+    return workload.object_read_share(t.session_samples, t.plan_lines, t.sql_texts, **params)
 
 
-def current_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_activity(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.current_activity(t.session_samples, t.sql_texts)
+    return workload.current_activity(t.session_samples, t.sql_texts, **params)
 
 
-def client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def client_activity(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.client_activity(t.session_samples)
+    return workload.client_activity(t.session_samples, **params)
 
 
-def plan_line_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_line_timeline(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.plan_line_timeline(t.session_samples)
+    return workload.plan_line_timeline(t.session_samples, **params)
 
 
-def memory_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+def memory_growth(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.memory_growth(t.session_samples)
+    return workload.memory_growth(t.session_samples, **params)
 
 
-def execution_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def execution_profile(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.execution_profile(t.session_samples)
+    return workload.execution_profile(t.session_samples, **params)
 
 
-def plan_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_regressions(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.plan_regressions(t.sqlstat_deltas, t.snap_calendar)
+    return workload.plan_regressions(t.sqlstat_deltas, t.snap_calendar, **params)
 
 
-def approx_statement_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_statement_activity(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.approx_statement_activity(t.session_samples)
+    return workload.approx_statement_activity(t.session_samples, **params)
 
 
-def column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def column_stats(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.column_stats(t.session_samples)
+    return workload.column_stats(t.session_samples, **params)
 
 
-def bind_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def bind_history(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.bind_history(t.bind_captures)
+    return workload.bind_history(t.bind_captures, **params)
 
 
-def inline_binds(spark: SparkSession, base_dir: str) -> DataFrame:
+def inline_binds(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.inline_binds(t.sql_texts, t.bind_captures)
+    return workload.inline_binds(t.sql_texts, t.bind_captures, **params)
 
 
-def top_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_blockers(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.top_blockers(t.session_samples, t.db_objects, t.sql_texts)
+    return sessions.top_blockers(t.session_samples, t.db_objects, t.sql_texts, **params)
 
 
-def blocking_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+def blocking_chains(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.blocking_chains(t.session_samples)
+    return sessions.blocking_chains(t.session_samples, **params)
 
 
-def lock_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def lock_history(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.lock_history(t.session_samples, t.sql_texts)
+    return sessions.lock_history(t.session_samples, t.sql_texts, **params)
 
 
-def session_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+def session_overview(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.session_overview(t.live_sessions, t.sql_texts)
+    return sessions.session_overview(t.live_sessions, t.sql_texts, **params)
 
 
-def session_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+def session_memory(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.session_memory(t.live_sessions)
+    return sessions.session_memory(t.live_sessions, **params)
 
 
-def process_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+def process_memory(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.process_memory(t.live_sessions)
+    return sessions.process_memory(t.live_sessions, **params)
 
 
-def sessions_running(spark: SparkSession, base_dir: str) -> DataFrame:
+def sessions_running(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return sessions.sessions_running(t.live_sessions)
+    return sessions.sessions_running(t.live_sessions, **params)
 
 
-def undo_by_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def undo_by_statement(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.undo_by_statement(t.undo_intervals)
+    return waits.undo_by_statement(t.undo_intervals, **params)
 
 
-def undo_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+def undo_by_hour(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.undo_by_hour(t.undo_intervals)
+    return waits.undo_by_hour(t.undo_intervals, **params)
 
 
-def undo_interval_list(spark: SparkSession, base_dir: str) -> DataFrame:
+def undo_interval_list(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """The intervals of the statement credited with the most undo."""
     t = Telemetry(spark, base_dir)
-    return waits.undo_interval_list(t.undo_intervals, waits.most_undo_statement(t.undo_intervals))
+    return waits.undo_interval_list(t.undo_intervals, waits.most_undo_statement(t.undo_intervals), **params)
 
 
-def segment_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_reads(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.segment_reads(t.segment_deltas, t.snap_calendar, t.db_objects)
+    return waits.segment_reads(t.segment_deltas, t.snap_calendar, t.db_objects, **params)
 
 
-def segment_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_growth(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """The growth of the object with the largest allocated space."""
     t = Telemetry(spark, base_dir)
     return waits.segment_growth(t.segment_deltas, t.snap_calendar, t.db_objects,
-                                waits.largest_object(t.segment_deltas, t.db_objects))
+                                waits.largest_object(t.segment_deltas, t.db_objects), **params)
 
 
-def wait_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def wait_distribution(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.wait_distribution(t.wait_histogram, t.snap_calendar)
+    return waits.wait_distribution(t.wait_histogram, t.snap_calendar, **params)
 
 
-def read_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_latency(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.read_latency(t.wait_histogram, t.snap_calendar)
+    return waits.read_latency(t.wait_histogram, t.snap_calendar, **params)
 
 
-def read_latency_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_latency_deltas(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return waits.read_latency_deltas(t.wait_histogram, t.snap_calendar)
+    return waits.read_latency_deltas(t.wait_histogram, t.snap_calendar, **params)
 
 
-def unused_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
+def unused_indexes(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return capacity.unused_indexes(t.db_objects, t.session_samples, t.plan_lines, t.mod_captures)
+    return capacity.unused_indexes(t.db_objects, t.session_samples, t.plan_lines, t.mod_captures, **params)
 
 
-def dml_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+def dml_rates(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return capacity.dml_rates(t.mod_captures, t.db_objects)
+    return capacity.dml_rates(t.mod_captures, t.db_objects, **params)
 
 
-def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_sizes(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return capacity.segment_sizes(t.db_objects)
+    return capacity.segment_sizes(t.db_objects, **params)
 
 
-def stats_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+def stats_freshness(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return capacity.stats_freshness(t.db_objects)
+    return capacity.stats_freshness(t.db_objects, **params)
 
 
-def plan_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_listing(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return listing.plan_listing(t.plan_lines)
+    return listing.plan_listing(t.plan_lines, **params)
 
 
-def plan_misestimates(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_misestimates(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return listing.plan_misestimates(t.plan_lines)
+    return listing.plan_misestimates(t.plan_lines, **params)
 
 
 def telemetry_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,21 +232,29 @@ def modification_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture_log.backfill_log(spark, t.mod_captures, job_folder(spark, "capture-log"))
 
 
+def _arriving(base_dir: str, table: str) -> str:
+    """A table as a stream's source, whether it is one file or a folder of them.
+
+    Written as a pattern, because Spark takes any other streamed path for a folder.
+    """
+    return f"{base_dir}/{{{table}.parquet}}"
+
+
 def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the activity stream over the folder's samples to the end and return every window."""
     t = Telemetry(spark, base_dir)
     folder = job_folder(spark, "activity-stream")
-    query = activity.start_activity_stream(spark, base_dir, t.sql_texts, f"{folder}/sink",
-                                           f"{folder}/checkpoint", file_pattern="session_samples.parquet")
+    query = activity.start_activity_stream(spark, _arriving(base_dir, "session_samples"), t.sql_texts,
+                                           f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
-    return activity.complete_activity(spark, f"{folder}/sink", t.session_samples, t.sql_texts)
+    return activity.read_activity(spark, f"{folder}/sink")
 
 
 def dml_delta_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the change-counter delta stream over the folder's captures and return its output."""
     folder = job_folder(spark, "dml-delta-stream")
-    query = dml.start_dml_delta_stream(spark, base_dir, f"{folder}/sink", f"{folder}/checkpoint",
-                                       file_pattern="mod_captures.parquet")
+    query = dml.start_dml_delta_stream(spark, _arriving(base_dir, "mod_captures"), f"{folder}/sink",
+                                       f"{folder}/checkpoint")
     query.awaitTermination()
     return dml.read_deltas(spark, f"{folder}/sink")
 
@@ -296,29 +306,29 @@ def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return digest.run_weekly_digest(spark, base_dir, job_folder(spark, "weekly-digest"))
 
 
-def active_session_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def active_session_load(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.active_session_load(t.session_samples)
+    return workload.active_session_load(t.session_samples, **params)
 
 
-def top_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_events(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.top_events(t.session_samples)
+    return workload.top_events(t.session_samples, **params)
 
 
-def top_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_sessions(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.top_sessions(t.session_samples)
+    return workload.top_sessions(t.session_samples, **params)
 
 
-def hourly_top_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_top_sql(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.hourly_top_sql(t.session_samples)
+    return workload.hourly_top_sql(t.session_samples, **params)
 
 
-def plan_line_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_line_hotspots(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = Telemetry(spark, base_dir)
-    return workload.plan_line_hotspots(t.session_samples, t.plan_lines)
+    return workload.plan_line_hotspots(t.session_samples, t.plan_lines, **params)
 
 
 def locked_objects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     schema = T.StructType(SCHEMAS["mod_captures"].fields + [T.StructField("capture_day", T.DateType())])
     try:
         return spark.read.schema(schema).parquet(log_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -3,10 +3,10 @@
 Loading normalises blank text to NULL, drops exact repeated rows, sends
 rows that miss a key column to a quarantine table with the reason, and
 writes the curated rows partitioned by day.  Each load run is identified by
-the files it read (path, size and modification time), and both outputs are
-written with dynamic partition overwrite on (day, load): running the same
-load again, or resuming one that stopped, replaces exactly its own
-partitions, so no row is ever written twice.
+the files it read (path, size and modification time), takes only rows that
+no other load has written, and replaces exactly its own partitions.  So
+loading the same files again, resuming a load that stopped, or loading a
+folder that has grown never writes a row twice.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dbpulse.functions.expressions import blank_to_null
-from dbpulse.operators.common import mark_distinct
-from dbpulse.sources.schemas import DAY_COLUMN, KEYS, REQUIRED, SCHEMAS
+from dbpulse.sources.schemas import DAY_COLUMN, REQUIRED, SCHEMAS
 from dbpulse.sources.tables import conform
 
 QUARANTINE_REASON = "reason"
@@ -58,6 +57,23 @@ def load_id(df: DataFrame) -> str:
     return digest[:16]
 
 
+def _other_loads(spark: SparkSession, path: str, schema: T.StructType, run: str) -> DataFrame:
+    """Rows that loads other than ``run`` have written (none before the first load)."""
+    try:
+        found = spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return found.where(F.col("load_id") != run).select(*schema.names)
+
+
+def _replace_load(rows: DataFrame, run: str, path: str, partitions: list[str]) -> None:
+    """Write one load's partitions; a day's rows go to few files, more for days with more rows."""
+    (rows.withColumn("load_id", F.lit(run)).hint("rebalance", *partitions[:-1]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+
+
 def load_table(spark: SparkSession, input_path: str, output_dir: str, table: str = "session_samples",
                fmt: str = "parquet") -> tuple[str, str]:
     """Curate one exported table into ``output_dir/<table>`` and its quarantine.
@@ -74,15 +90,12 @@ def load_table(spark: SparkSession, input_path: str, output_dir: str, table: str
     day = F.to_date(F.col(day_col)) if day_col else F.lit(None).cast("date")
     curated_path = f"{output_dir}/{table}"
     quarantine_path = f"{output_dir}/{table}_quarantine"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (curated.withColumn("day", day).withColumn("load_id", F.lit(run))
-         .write.mode("overwrite").partitionBy("day", "load_id").parquet(curated_path))
-        (quarantine.withColumn("load_id", F.lit(run))
-         .write.mode("overwrite").partitionBy("load_id").parquet(quarantine_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    curated = curated.withColumn("day", day)
+    days = curated.select("day").distinct()
+    written = _other_loads(spark, curated_path, curated.schema, run).join(days, "day", "left_semi")
+    _replace_load(curated.subtract(written.select(*curated.columns)), run, curated_path, ["day", "load_id"])
+    known = _other_loads(spark, quarantine_path, quarantine.schema, run)
+    _replace_load(quarantine.exceptAll(known), run, quarantine_path, ["load_id"])
     return curated_path, quarantine_path
 
 
@@ -90,7 +103,6 @@ def read_curated(spark: SparkSession, curated_path: str, table: str = "session_s
                  days: tuple | None = None) -> DataFrame:
     """The curated table under its declared schema, without the load bookkeeping columns.
 
-    Its key columns carry the distinct mark, so reports skip de-duplication.
     ``days`` = (first, last), inclusive dates, prunes whole day partitions
     at listing time; reports still apply their exact time bounds.
     """
@@ -101,9 +113,7 @@ def read_curated(spark: SparkSession, curated_path: str, table: str = "session_s
             df = df.where(F.col("day") >= F.lit(str(first)).cast("date"))
         if last is not None:
             df = df.where(F.col("day") <= F.lit(str(last)).cast("date"))
-    df = conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
-    key = KEYS.get(table)
-    return mark_distinct(df, key) if key else df
+    return conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str, table: str = "session_samples") -> DataFrame:

@@ -1,12 +1,11 @@
 """Live activity per statement and plan in tumbling event-time windows.
 
-The stream reads activity samples as files arrive, de-duplicates exact
-copies within the watermark, and aggregates per window, statement and plan
-in append mode, so each window is written once, when the watermark closes
-it.  Every micro-batch goes to its own ``batch_id=N`` folder with an
-overwrite, so a restart that re-runs a batch replaces that batch's output
-instead of adding to it; together with the checkpoint this gives each
-window exactly once.
+The stream follows activity samples as files arrive.  Each micro-batch finds
+the windows that its rows fall in and computes those anew from all samples
+landed so far, then replaces them in the output.  A row can therefore be any
+amount late, and a micro-batch that runs again after a restart replaces what
+it wrote, so the output always holds each window once and equals the same
+grouping in batch.  Only the time range of the touched windows is scanned.
 """
 
 from __future__ import annotations
@@ -43,22 +42,6 @@ def _flatten(df: DataFrame) -> DataFrame:
         *[c for c in _COLUMNS[2:]])
 
 
-def activity_windows(samples: DataFrame, window: str = "1 hour", lateness: str = "1 day",
-                     divisor: float = 5) -> DataFrame:
-    """Windowed activity of a streaming sample DataFrame (append-mode ready).
-
-    ``lateness`` is the watermark delay: a row whose time is further behind
-    the latest seen time than this may be dropped.  Watermarks need zoned
-    timestamps, so the wall-clock sample time is read as UTC.
-    """
-    ts = F.col("sample_time").cast("timestamp")
-    s = (samples.withColumn("event_ts", ts)
-         .withWatermark("event_ts", lateness)
-         .dropDuplicatesWithinWatermark(SAMPLE_KEY))
-    g = s.groupBy(F.window("event_ts", window).alias("window"), *_GROUP).agg(*_aggregates(divisor))
-    return _flatten(g)
-
-
 def batch_activity_windows(samples: DataFrame, window: str = "1 hour", divisor: float = 5) -> DataFrame:
     """The same grouping computed in batch over a static sample DataFrame."""
     s = distinct_samples(samples, ["sample_time", "sql_id", "sql_plan_hash_value", "sql_exec_start",
@@ -79,24 +62,31 @@ def read_sample_stream(spark: SparkSession, source_dir: str, file_pattern: str =
 
 def start_activity_stream(spark: SparkSession, source_dir: str, sql_texts: DataFrame, sink_dir: str,
                           checkpoint_dir: str, file_pattern: str = "*.parquet",
-                          window: str = "1 hour", lateness: str = "1 day", divisor: float = 5,
-                          available_now: bool = True,
+                          window: str = "1 hour", divisor: float = 5, available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the activity stream; closed windows are written with their statement text.
-
-    The text lookup is a stream-static join done per micro-batch on the
-    already aggregated windows.
-    """
-    stream = read_sample_stream(spark, source_dir, file_pattern, max_files_per_trigger)
-    windows = activity_windows(stream, window, lateness, divisor)
+    """Start the activity stream; windows are written with their statement text."""
     texts = statement_text(sql_texts)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.join(texts, "sql_id", "left").select(*_COLUMNS, "sql_text")
-        out.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+    def start(df: DataFrame) -> DataFrame:
+        at = F.window(F.col("sample_time").cast("timestamp"), window)
+        return df.withColumn("touched", at["start"].cast("timestamp_ntz"))
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        touched = start(batch.select("sample_time").where("sample_time is not null")).select("touched").distinct()
+        first, last = touched.agg(F.min("touched"), F.max("touched")).first()
+        if first is None:
+            return
+        landed = spark.read.schema(SCHEMAS["session_samples"]).option("pathGlobFilter", file_pattern).parquet(source_dir)
+        near = landed.where((F.col("sample_time") >= F.lit(first).cast("timestamp_ntz"))
+                            & (F.col("sample_time") < F.lit(last).cast("timestamp_ntz") + F.expr(f"interval {window}")))
+        rows = start(near).join(touched, "touched", "left_semi").drop("touched")
+        out = batch_activity_windows(rows, window, divisor).join(texts, "sql_id", "left").select(
+            *_COLUMNS, "sql_text", F.date_format("window_start", "yyyyMMddHHmmss").alias("slot"))
+        (out.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slot").parquet(sink_dir))
 
-    writer = (windows.writeStream.outputMode("append").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
+    stream = read_sample_stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -109,28 +99,11 @@ ACTIVITY_SCHEMA = (
 
 
 def read_activity(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """All windows the stream has emitted so far (empty before its first batch)."""
+    """All windows written so far (empty before the first batch)."""
     try:
-        df = spark.read.schema(ACTIVITY_SCHEMA + ", batch_id long").parquet(sink_dir)
-    except AnalysisException:
+        df = spark.read.schema(ACTIVITY_SCHEMA + ", slot string").parquet(sink_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ACTIVITY_SCHEMA)
     return df.select(*_COLUMNS, "sql_text")
-
-
-def complete_activity(spark: SparkSession, sink_dir: str, samples: DataFrame, sql_texts: DataFrame,
-                      window: str = "1 hour", divisor: float = 5) -> DataFrame:
-    """Emitted windows plus the windows still open when a bounded replay ended.
-
-    Tumbling windows close in time order, so every open window starts at or
-    after the end of the last emitted one; those are computed in batch from
-    the samples at or after that time (a pushed-down range filter) and
-    added to what the stream wrote.
-    """
-    emitted = read_activity(spark, sink_dir)
-    closed_until = emitted.select(F.max("window_end")).scalar()
-    tail_rows = samples.where(closed_until.isNull() | (F.col("sample_time") >= closed_until))
-    tail = (batch_activity_windows(tail_rows, window, divisor)
-            .where(closed_until.isNull() | (F.col("window_start") >= closed_until))
-            .join(statement_text(sql_texts), "sql_id", "left")
-            .select(*_COLUMNS, "sql_text"))
-    return emitted.unionByName(tail)

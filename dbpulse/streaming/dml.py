@@ -107,6 +107,8 @@ def read_deltas(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All deltas the stream has emitted so far (empty before its first batch)."""
     try:
         df = spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(sink_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     return df.drop("batch_id")

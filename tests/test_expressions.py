@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import (
-    blank_to_null, elapsed_seconds, keep_null_greatest, round_ratio, stddev_or_zero, text_prefix,
+    blank_to_null, elapsed_seconds, keep_null_greatest, round_ratio, stddev_or_zero, text_prefix, trimmed_prefix,
 )
 
 
@@ -49,6 +49,8 @@ def test_blank_text_and_prefix(spark):
     assert got == [None, None, " a b\t", None]
     got = [r[0] for r in df.select(text_prefix("s", 3)).collect()]
     assert got == ["", "", "a", None]
+    got = [r[0] for r in df.select(trimmed_prefix("s", 3)).collect()]
+    assert got == ["", "", "a b", None]
 
 
 def test_greatest_keeps_null_and_stddev_of_one_is_zero(spark):

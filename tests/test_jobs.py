@@ -47,13 +47,12 @@ def test_activity_stream_survives_restart_and_equals_batch(spark, sf0001):
                     os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
 
     half = len(staged) // 2
+    deliver(staged[half:])  # the newest days arrive first
+    activity.start_activity_stream(spark, source, texts, sink, ckpt).awaitTermination()
+    assert 0 < activity.read_activity(spark, sink).count()
     deliver(staged[:half])
-    activity.start_activity_stream(spark, source, texts, sink, ckpt, lateness="2 days").awaitTermination()
-    first = activity.read_activity(spark, sink).count()
-    deliver(staged[half:])
-    activity.start_activity_stream(spark, source, texts, sink, ckpt, lateness="2 days").awaitTermination()
-    assert activity.read_activity(spark, sink).count() >= first
-    got = activity.complete_activity(spark, sink, samples, texts)
+    activity.start_activity_stream(spark, source, texts, sink, ckpt).awaitTermination()
+    got = activity.read_activity(spark, sink)
     keys = ["window_start", "sql_id", "sql_plan_hash_value"]
     assert got.groupBy(*keys).count().where("count > 1").count() == 0
     expected = duckdb_result(check_sql("activity_stream"), sf0001)
@@ -146,21 +145,36 @@ def test_capture_log_table_filter(spark, sf001):
                                      & (F.col("table_name") == name)).distinct().count()
 
 
-def test_reports_on_curated_samples_skip_dedup_and_agree(spark, data_root):
-    from dbpulse.operators import workload
-    from dbpulse.sources.tables import read_table
-    base = os.path.join(data_root, "odd")
-    out = _scratch()
-    curated_path, _ = curate.load_table(spark, os.path.join(base, "session_samples.parquet"), out)
-    curated = curate.read_curated(spark, curated_path)
-    texts = read_table(spark, base, "sql_texts")
-    on_curated = workload.long_running_sql(curated, texts)
-    plan = on_curated._jdf.queryExecution().analyzed().toString()
-    assert "Deduplicate" not in plan
-    unmarked = curated.select(*[F.col(c).alias(c, metadata={}) for c in curated.columns])
-    deduped = workload.long_running_sql(unmarked, texts)
-    assert "Deduplicate" in deduped._jdf.queryExecution().analyzed().toString()
-    assert sorted(map(tuple, on_curated.collect()), key=repr) == sorted(map(tuple, deduped.collect()), key=repr)
+def test_loading_a_grown_folder_adds_only_new_rows(spark, sf0001):
+    scratch = _scratch()
+    samples = read_table(spark, sf0001, "session_samples")
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    samples.where("session_id % 2 = 0").write.parquet(source)
+    curate.load_table(spark, source, out)
+    samples.where("session_id % 3 = 0").write.mode("append").parquet(source)
+    for _ in range(2):
+        path, _ = curate.load_table(spark, source, out)
+    got = curate.read_curated(spark, path)
+    expected = curate.normalise(samples.where("session_id % 2 = 0 or session_id % 3 = 0")).distinct()
+    assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf0001):
+    from dbpulse import runners
+    folder = _scratch()
+    for name in ("session_samples", "sql_texts", "mod_captures"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for stream in (runners.activity_stream, runners.dml_delta_stream):
+        got, expected = stream(spark, folder), stream(spark, sf0001)
+        assert got.count() == expected.count() > 0
+
+
+def test_weekly_digest_covers_the_latest_week(spark, sf0001):
+    from dbpulse.jobs import digest
+    from dbpulse.sources.tables import Telemetry
+    t = Telemetry(spark, sf0001)
+    first, last = digest.latest_week(t)
+    assert (last - first).days == 7 and last == t.session_samples.agg(F.max("sample_time")).first()[0]
 
 
 def test_weekly_digest_lists_every_report_and_reruns_in_place(spark, sf001):

@@ -79,17 +79,13 @@ def test_top_sql_is_ranked_and_bounded(spark, sf001):
     assert secs == sorted(secs, reverse=True)
 
 
-def test_text_join_broadcasts_only_a_bounded_top_k(spark, sf0001):
-    from dbpulse.operators import common
-    t = Telemetry(spark, sf0001)
-    small = t.sql_texts.select("sql_id").limit(3)
-
-    def hinted(df) -> bool:
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(common.with_text(small, t.sql_texts, 10, max_rows=3))
-    assert not hinted(common.with_text(small, t.sql_texts, 10, max_rows=common.BROADCAST_MAX_ROWS + 1))
-    assert not hinted(common.with_text(small, t.sql_texts, 10))
+def test_top_sql_never_shuffles_the_texts(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runners.top_sql(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_top_sessions_total_is_not_a_window_over_sessions(spark, sf0001):
