@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import in_period, trim_blanks, ts_lit
-from dbpulse.operators.common import MIB, distinct_samples, statement_text, total_over
+from dbpulse.operators.common import MIB, distinct_samples, statement_text
 from dbpulse.session import ensure_checkpoint_dir
 
 Period = Sequence | None
@@ -173,7 +173,7 @@ def lock_history(session_samples: DataFrame, sql_texts: DataFrame, period: Perio
     keys = ["sample_time", "sql_id", "instance_number", "blocking_session", "user_id", "module"]
     moments = session_samples.where(cond).select(*keys).distinct()
     out = moments.join(statement_text(sql_texts), "sql_id", "inner")
-    return out.select(*keys, "sql_text").orderBy(F.col("sample_time").desc(), "instance_number", "sql_id")
+    return out.select(*keys, "sql_text")
 
 
 def session_overview(live_sessions: DataFrame, sql_texts: DataFrame,
@@ -187,9 +187,8 @@ def session_overview(live_sessions: DataFrame, sql_texts: DataFrame,
     the current statement's text or else the previous one's, independently.
     ``NOT IN`` / ``NOT LIKE`` semantics apply, so a NULL OS user, program or
     text drops the row.  Result-wide counts (rows, distinct statements,
-    rows of ``client_program``) are windows over the kept rows (one capture
-    of sessions, bounded by the database's session limit), repeated on
-    every row; the distinct count is the size of the collected set.
+    rows of ``client_program``) are one aggregate over the kept rows, repeated
+    on every row.
     """
     texts = statement_text(sql_texts)
     cur = texts.select(F.col("sql_id").alias("cur_id"), F.col("sql_text").alias("cur_text"))
@@ -206,10 +205,11 @@ def session_overview(live_sessions: DataFrame, sql_texts: DataFrame,
     kept = s.where(~F.col("osuser").isin(list(ignore_osusers))
                    & ~F.col("program").like(ignore_program)
                    & ~F.col("txt").isin(list(ignore_texts)))
+    totals = kept.select(F.struct(
+        F.count(F.lit(1)).alias("total_rows"), F.count_distinct("sql_id").alias("distinct_sql"),
+        F.count(F.when(F.col("program") == client_program, 1)).alias("client_rows"))).scalar()
     return kept.select(
-        "*", total_over(F.count(F.lit(1))).alias("total_rows"),
-        F.size(total_over(F.collect_set("sql_id"))).cast("long").alias("distinct_sql"),
-        total_over(F.count(F.when(F.col("program") == client_program, 1))).alias("client_rows"),
+        "*", *[totals[c].alias(c) for c in ("total_rows", "distinct_sql", "client_rows")],
     ).orderBy("osuser", F.col("exec_start").desc(), "instance_number", "kill_key")
 
 

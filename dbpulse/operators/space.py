@@ -156,3 +156,30 @@ def stats_diff(table_stats_history: DataFrame, time1, time2, threshold_pct: floa
         (F.col("value1").isNull() != F.col("value2").isNull()) | \
         ((F.col("value1") == 0) & (F.col("value2") != 0))
     return out.where(moved).orderBy("owner", "table_name", "statistic")
+
+
+def tablespace_forecast(file_space: DataFrame, segment_deltas: DataFrame, snap_calendar: DataFrame,
+                        db_objects: DataFrame) -> DataFrame:
+    """Days until each tablespace is full, from its free space and the growth of the segments in it.
+
+    An object's growth is its size at the last snapshot less that at its
+    first.  A tablespace that doesn't grow has no day when it is full.
+    """
+    def mib(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("bytes"))), F.lit(0)) / F.lit(MIB)
+
+    spaces = file_space.groupBy("tablespace_name").agg(
+        mib("FILE").alias("total_mib"), mib("FREE").alias("free_mib"), F.count_if(F.col("kind") == "FILE").alias("files"))
+    sizes = segment_deltas.where("space_used_total is not null").groupBy("obj_no", "snap_id").agg(
+        F.max("space_used_total").alias("size"))
+    growth = sizes.groupBy("obj_no").agg((F.max_by("size", "snap_id") - F.min_by("size", "snap_id")).alias("growth"))
+    placed = db_objects.select(F.col("object_id").alias("obj_no"), "tablespace_name")
+    grown = growth.join(placed, "obj_no").groupBy("tablespace_name").agg(F.sum("growth").alias("growth"))
+    begin = F.col("begin_interval_time").cast("timestamp")
+    days = snap_calendar.select((F.unix_micros(F.max(begin)) - F.unix_micros(F.min(begin))) / F.lit(86400e6)).scalar()
+    out = spaces.where("files > 0").join(grown, "tablespace_name", "left").withColumn(
+        "growth_mib_per_day", F.coalesce(F.try_divide(F.col("growth") / F.lit(MIB), days), F.lit(0.0)))
+    return out.select(
+        "tablespace_name", "total_mib", "free_mib", "growth_mib_per_day",
+        F.when(F.col("growth_mib_per_day") > 0, F.col("free_mib") / F.col("growth_mib_per_day")).alias("days_to_full"),
+    ).orderBy(F.col("days_to_full").asc_nulls_last(), "tablespace_name")

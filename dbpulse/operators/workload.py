@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import (
@@ -202,10 +202,9 @@ def table_workload(session_samples: DataFrame, sql_texts: DataFrame,
         "snap_id", "module", "sql_id", "sql_plan_hash_value", "sql_exec_start",
         "delta_read_io_bytes", "sample_time"],
         F.col("sql_id").isNotNull() & in_period("sample_time", period))
-    s = s.join(ids, "sql_id", "left_semi")
     inner = s.groupBy("snap_id", "module", "sql_id", "sql_plan_hash_value", "sql_exec_start").agg(
         F.max("sample_time").alias("last_sample"),
-        F.sum("delta_read_io_bytes").alias("read_bytes"))
+        F.sum("delta_read_io_bytes").alias("read_bytes")).join(ids, "sql_id", "left_semi")
     inner = inner.withColumn("secs", elapsed_seconds("sql_exec_start", "last_sample"))
     per_plan = inner.groupBy("sql_id", "sql_plan_hash_value").agg(
         F.avg("secs").alias("mean_secs"),
@@ -237,8 +236,8 @@ def index_workload(session_samples: DataFrame, plan_lines: DataFrame, sql_texts:
              .join(_matching_statements(sql_texts, text_pattern), "sql_id", "left_semi"))
     s = distinct_samples(session_samples, ["sql_id", "sql_plan_hash_value"],
                          F.col("sql_id").isNotNull() & in_period("sample_time", period))
-    counted = (s.join(pairs, ["sql_id", "sql_plan_hash_value"], "left_semi")
-               .groupBy("sql_id", "sql_plan_hash_value").agg(F.count(F.lit(1)).alias("samples")))
+    counted = (s.groupBy("sql_id", "sql_plan_hash_value").agg(F.count(F.lit(1)).alias("samples"))
+               .join(pairs, ["sql_id", "sql_plan_hash_value"], "left_semi"))
     out = with_text(counted, sql_texts, 4000, trim_first=True)
     return out.select("sql_id", "sql_plan_hash_value", "samples", "sql_text").orderBy(
         F.col("samples").desc(), "sql_id", "sql_plan_hash_value")
@@ -274,9 +273,10 @@ def object_read_share(session_samples: DataFrame, plan_lines: DataFrame, sql_tex
     s = distinct_samples(session_samples,
                          ["sql_id", "sql_plan_hash_value", "sql_plan_line_id", "delta_read_io_bytes"],
                          F.col("sql_id").isNotNull() & in_period("sample_time", period))
-    per_sql = (s.join(lines, ["sql_id", "sql_plan_hash_value", "sql_plan_line_id"], "left_semi")
-               .groupBy("sql_id").agg(F.sum("delta_read_io_bytes").cast("long").alias("read_bytes")))
-    total = total_over(F.sum("read_bytes"))
+    line = ["sql_id", "sql_plan_hash_value", "sql_plan_line_id"]
+    per_line = s.groupBy(*line).agg(F.sum("delta_read_io_bytes").alias("read_bytes")).join(lines, line, "left_semi")
+    per_sql = per_line.groupBy("sql_id").agg(F.sum("read_bytes").cast("long").alias("read_bytes"))
+    total = per_sql.select(F.sum("read_bytes")).scalar()
     out = with_text(per_sql.withColumn("pct", round_ratio(F.col("read_bytes") * F.lit(100), total, 2)),
                     sql_texts, 2000)
     return out.select("sql_id", "read_bytes", "pct", "sql_text").orderBy(
@@ -647,8 +647,7 @@ def hourly_top_sql(session_samples: DataFrame, period: Period = None, n: int = 5
     hour = F.date_trunc("hour", "sample_time").cast("timestamp_ntz")
     per_sql = s.groupBy(hour.alias("hour"), "sql_id").agg(F.count(F.lit(1)).alias("samples"))
     by_hour = Window.partitionBy("hour")
-    ranked = (per_sql
-              .withColumn("hour_samples", F.sum("samples").over(by_hour))
+    ranked = (per_sql.join(per_sql.groupBy("hour").agg(F.sum("samples").alias("hour_samples")), "hour")
               .where(F.col("sql_id").isNotNull())
               .withColumn("rank", F.row_number().over(by_hour.orderBy(F.col("samples").desc(), "sql_id")))
               .where(F.col("rank") <= n))
@@ -688,3 +687,30 @@ def plan_line_hotspots(session_samples: DataFrame, plan_lines: DataFrame, sql_id
                     "samples", (F.col("samples") * F.lit(float(tick_seconds))).alias("db_seconds"),
                     "pct_of_statement")
             .orderBy("sql_id", F.col("samples").desc(), "sql_plan_hash_value", "sql_plan_line_id"))
+
+
+#: Pieces of a statement: quoted name, literal, word or number, white space, any other character.
+_PIECES = (r"""(?s)("[^"]*(?:"|\z)|'[^']*(?:''[^']*)*+(?:'|\z)|[\p{L}0-9._$#:]+|[ \t\r\n]+|.)""")
+
+
+def normalised_statement(text: Column) -> Column:
+    """A statement without its literals, letter case and spacing; names in double quotes stay as they are."""
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1))
+    plain = F.array_join(F.transform(pieces, lambda p: F.when(p.startswith('"'), p)
+                                     .when(p.rlike("^['0-9]"), "?").when(p.rlike("^[ \\t\\r\\n]"), " ")
+                                     .otherwise(F.translate(p, "abcdefghijklmnopqrstuvwxyz",
+                                                            "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))), "")
+    return F.btrim(plain, F.lit(" "))
+
+
+def statement_families(sql_texts: DataFrame, sqlstat_deltas: DataFrame) -> DataFrame:
+    """Statements that differ only in literals, case and spacing, with each family's total cost."""
+    stats = sqlstat_deltas.select(*STATS_KEY, "executions_delta", "elapsed_time_delta").distinct()
+    cost = stats.groupBy("sql_id").agg(F.sum("executions_delta").alias("executions"),
+                                       F.sum("elapsed_time_delta").alias("elapsed"))
+    members = sql_texts.select("sql_id", normalised_statement(F.col("sql_text")).alias("family")).join(
+        cost, "sql_id", "left")
+    return members.groupBy("family").agg(
+        F.count(F.lit(1)).alias("statements"), F.sum("executions").alias("executions"),
+        (F.sum("elapsed") / F.lit(1e6)).alias("elapsed_s"),
+        F.min_by("sql_id", F.struct(F.col("elapsed").isNull(), -F.col("elapsed"), "sql_id")).alias("top_sql_id"))

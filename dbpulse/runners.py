@@ -9,11 +9,13 @@ These are what scheduled jobs and the command line call.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.jobs import digest
-from dbpulse.operators import cache, capacity, locks, sessions, space, waits, workload
+from dbpulse.operators import cache, capacity, incidents, locks, sessions, space, waits, workload
 from dbpulse.plans import listing, lookup
 from dbpulse.session import job_folder
 from dbpulse.sources import capture_log, curate
@@ -387,3 +389,34 @@ def stats_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def tablespace_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = Telemetry(spark, base_dir).file_space
     return space.tablespace_usage(rows.where("kind = 'FILE'"), rows.where("kind = 'FREE'"))
+
+
+def tablespace_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return space.tablespace_forecast(t.file_space, t.segment_deltas, t.snap_calendar, t.db_objects)
+
+
+def statement_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return workload.statement_families(t.sql_texts, t.sqlstat_deltas)
+
+
+def lock_incidents(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return incidents.lock_incidents(t.session_samples, t.db_objects, **params)
+
+
+def incident_report(spark: SparkSession, base_dir: str, period: tuple | None = None, sql_id: str | None = None,
+                    curated: str | None = None) -> DataFrame:
+    """What statements did in a period (by default the busiest hour), against the time before.
+
+    ``period`` holds two times, as datetimes or ISO text.  With ``curated``,
+    the folder of a curated sample table, only the days that the period and
+    its baseline touch are read from there.
+    """
+    t = Telemetry(spark, base_dir)
+    samples = curate.read_curated(spark, curated) if curated else t.session_samples
+    start, end = [datetime.fromisoformat(str(p)) for p in period or incidents.busiest_hour(samples)]
+    if curated:
+        samples = curate.read_curated(spark, curated, days=((start - (end - start)).date(), end.date()))
+    return incidents.incident_report(samples, t.sql_texts, (start, end), sql_id)
