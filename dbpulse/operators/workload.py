@@ -17,7 +17,7 @@ from dbpulse.functions.expressions import (
     elapsed_seconds, in_period, round_ratio, scaled_ratio, ts_lit,
 )
 from dbpulse.operators.common import (
-    GIB, MIB, calendar_stats, distinct_samples, latest_time, previous_values, statement_text,
+    GIB, MIB, STATS_KEY, calendar_stats, distinct_samples, latest_time, previous_values, statement_text,
     total_over, top_with_text, with_text,
 )
 

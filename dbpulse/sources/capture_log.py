@@ -70,5 +70,8 @@ def backfill_log(spark: SparkSession, captures: DataFrame, log_dir: str,
     days = [r[0] for r in captures.select(F.to_date("capture_time").alias("d")).distinct()
             .orderBy("d").collect()]
     for d in days:
-        append_captures(spark, captures.where(F.to_date("capture_time") == F.lit(d)), log_dir, tables)
+        # A range of times, unlike a computed day, is pushed down to the scan.
+        start = F.lit(d).cast("timestamp_ntz")
+        day = (F.col("capture_time") >= start) & (F.col("capture_time") < start + F.expr("interval 1 day"))
+        append_captures(spark, captures.where(day), log_dir, tables)
     return capture_log(spark, log_dir)

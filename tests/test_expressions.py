@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import (
     blank_to_null, elapsed_seconds, keep_null_greatest, round_ratio, stddev_or_zero, text_prefix, trimmed_prefix,

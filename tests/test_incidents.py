@@ -23,6 +23,18 @@ def test_normalised_statement(spark):
     assert {r[0]: r[1] for r in df.select("s", workload.normalised_statement(F.col("s"))).collect()} == cases
 
 
+def test_statement_families(spark):
+    # Made-up statements and statistics, one of them repeated.
+    texts = spark.createDataFrame([("a", "select 1"), ("b", "SELECT  2"), ("c", "select x"), ("d", "select 'y'")],
+                                  "sql_id string, sql_text string")
+    stats = spark.createDataFrame(
+        [(1, 1, "a", 5, 2, 1_000_000), (1, 1, "a", 5, 2, 1_000_000), (2, 1, "a", 5, 1, 500_000), (1, 1, "b", 6, 4, 1_500_000)],
+        "snap_id long, instance_number long, sql_id string, plan_hash_value long, executions_delta long, "
+        "elapsed_time_delta long")
+    got = {tuple(r) for r in workload.statement_families(texts, stats).collect()}
+    assert got == {("SELECT ?", 3, 7, 3.0, "a"), ("SELECT X", 1, None, None, "c")}
+
+
 def test_incident_report_reads_curated_days(spark, sf0001, tmp_path):
     path, _ = curate.load_table(spark, f"{sf0001}/session_samples.parquet", str(tmp_path))
     raw, curated = runners.incident_report(spark, sf0001), runners.incident_report(spark, sf0001, curated=path)
