@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.buckets import Roots, runs, tiled
@@ -45,17 +45,21 @@ def fingerprint(text: bytes | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint of every row of ``docs``; a null text counts as an empty one."""
+    """doc_id, digest (a hash of the text) and fingerprint of every row; a null text counts as an empty one."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             values = pa.array((fingerprint(t.as_py(), words) for t in texts), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], values], ["doc_id", "digest", "fingerprint"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        work, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", _digest(docs).alias("digest"), F.col("text").cast("string")).mapInArrow(
+        work, f"doc_id {kind}, digest long, fingerprint long")
+
+
+def _digest(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
 
 def _signed(value: int) -> int:
@@ -124,6 +128,16 @@ def _bucket_links(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": prints[pairs[:, 0]], "b": prints[pairs[:, 1]]})
 
 
+def _lowest_keys(prints: DataFrame, key: Column, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with the smallest ``key`` of all rows that can be reached from it."""
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct_fingerprints")
+    linked = components(close_pairs(distinct.select("fingerprint"), max_bits))
+    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
+    return members.join(lowest, "component").select("fingerprint", "lowest")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every row of ``docs``.
 
@@ -135,22 +149,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) ->
     or null if it has none.  Extra columns are not read.
     """
     prints = saved(fingerprints(docs, words), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
-    linked = components(close_pairs(distinct.select("fingerprint"), max_bits))
-    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    lowest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = members.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_lowest_keys(prints, F.col("doc_id"), max_bits), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("lowest").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of every group of near-duplicates, the one with the smallest id.
+    """``docs`` with one row of every group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat an id count as one document, and only one of them
-    stays.  Rows without an id can't be named, so they all stay.
+    Different texts under one id are told apart by a hash, so none is lost to
+    another's group.  A row without an id stays only where its group has no
+    id at all.  Of rows equal in id and text one stays.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    prints = saved(fingerprints(docs, words), "fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    first = saved(_lowest_keys(prints, key, max_bits).select("lowest.doc_id", "lowest.digest").distinct(), "kept")
+    again = saved(prints.groupBy("doc_id", "digest").agg(F.count("*").alias("n")).where("n > 1"), "repeated_rows")
+
+    def those_in(keys: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
+        same = rows["doc_id"].eqNullSafe(keys["doc_id"]) & (_digest(rows) == keys["digest"])
+        return rows.join(keys, same, how)
+
+    kept = those_in(first, "left_semi")
+    if again.isEmpty():
+        return kept
+    return those_in(again, "left_anti", kept).unionByName(
+        those_in(again, "left_semi", kept).dropDuplicates(["doc_id", "text"]))

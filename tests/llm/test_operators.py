@@ -71,7 +71,15 @@ def test_simhash_groups_equal_brute_force(docs, none, texts):
     assert simhash.near_duplicate_groups(none).count() == 0
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns and kept.where("doc_id in (1, 100, 101, 102, 103)").count() == 1
-    assert kept.where("doc_id = 203").count() == 1 and kept.where("doc_id is null").count() == 2
+    assert kept.where("doc_id = 203").count() == 1
+    assert [r.doc_id for r in kept.where("doc_id in (200, 201, 202) or text is null").collect()] == [200]
+
+
+def test_one_of_each_group_is_kept_under_shared_and_missing_ids(spark):
+    rows = [(1, _prose(1, 50)), (1, _prose(2, 50)), (1, _prose(2, 50)), (2, _prose(1, 50)), (None, _prose(2, 50)),
+            (None, _prose(3, 50)), (None, _prose(3, 50)), (5, _prose(4, 50))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[5], rows[7]])
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
