@@ -61,10 +61,11 @@ def judged(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow") ->
 
     Each rule is filed under the one of its words that the fewest distinct
     addresses contain.  The words of an address fetch the rules filed under
-    them, and only their patterns are run.  Of the rules that fit, the one
-    with the longest name decides, then the first by name; if none fits, the
-    rule is null and the verdict is ``otherwise``.  A null address, or one
-    without ``://``, has an empty host and path.
+    them, and only their patterns are run.  The rules fit into the caller's
+    memory, so they go to every executor and no words are shuffled.  Of the
+    rules that fit, the one with the longest name decides, then the first by
+    name; if none fits, the rule is null and the verdict is ``otherwise``.
+    A null address, or one without ``://``, has an empty host and path.
     """
     spark = pages.sparkSession
     page = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
@@ -72,11 +73,11 @@ def judged(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow") ->
     words = addresses.select("host", "path", "address", F.explode(_words(F.col("address"))).alias("word"))
     table = _rule_table(spark, rules)
     filed = table.select("rule", "pattern", "verdict", F.explode("words").alias("word"))
-    counts = words.join(filed.select("word").distinct(), "word", "left_semi").groupBy("word").agg(
+    counts = words.join(F.broadcast(filed.select("word").distinct()), "word", "left_semi").groupBy("word").agg(
         F.count("*").alias("n"))
     index = (filed.join(counts, "word", "left").groupBy("rule", "pattern", "verdict")
              .agg(F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word")))
-    best = (words.join(index, "word").where(F.expr("address rlike pattern"))
+    best = (words.join(F.broadcast(index), "word").where(F.expr("address rlike pattern"))
             .groupBy("host", "path")
             .agg(F.min_by(F.struct("rule", "verdict"), F.struct(-F.length("rule"), "rule")).alias("best")))
     return page.join(best, ["host", "path"], "left").select(
