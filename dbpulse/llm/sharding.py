@@ -47,8 +47,9 @@ def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
     key = F.struct(F.col("doc_id"), F.col("text_crc32"))
     cuts = sorted(shard_rows(docs, shards).groupBy("shard").agg(F.min(key).alias("key")).collect())
     text_key = F.struct(F.col("doc_id"), F.crc32(F.col("text").cast("string").cast("binary")).alias("text_crc32"))
+    keyed = docs.withColumn("shard", text_key)
     shard: Column = F.lit(cuts[0]["shard"] if cuts else 0)
     for cut in cuts[1:]:
         start = F.struct(*[F.lit(v).cast(t) for v, t in zip(cut["key"], (docs.schema["doc_id"].dataType, "long"))])
-        shard = F.when(text_key >= start, cut["shard"]).otherwise(shard)
-    return docs.withColumn("shard", shard)
+        shard = F.when(F.col("shard") >= start, cut["shard"]).otherwise(shard)
+    return keyed.withColumn("shard", shard)
