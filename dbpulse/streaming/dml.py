@@ -27,49 +27,35 @@ STATE_SCHEMA = "ts_us long, inserts long, updates long, deletes long"
 _US_PER_HOUR = 3_600_000_000
 
 
-def _hours(gap_us: int) -> float:
-    """Hours between two captures, rounded to 2 places half away from zero (gap is positive)."""
-    return ((200 * gap_us + _US_PER_HOUR) // (2 * _US_PER_HOUR)) / 100
-
-
-def _sub(a, b):
-    return None if a is None or b is None else int(a) - int(b)
-
-
-def _value(v):
-    return None if pd.isna(v) else int(v)
-
-
 def step_captures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                   ) -> Iterator[pd.DataFrame]:
-    """Advance one table's state over the captures of one micro-batch."""
+    """Differences between one table's captures in a micro-batch, the last one before it included.
+
+    Captures no later than the last one seen are skipped, and of several at
+    one instant the lowest counts.  A table has one capture an hour, so a
+    batch of years is still small.  Hours are rounded half up to 2 places.
+    """
+    counters = ["inserts", "updates", "deletes"]
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf[pdf["timestamp"].notna()].sort_values(
-        ["timestamp", "inserts", "updates", "deletes"], na_position="last", kind="mergesort")
-    current = state.get if state.exists else None
-    rows = []
-    for rec in pdf.itertuples(index=False):
-        ts_us = int(pd.Timestamp(rec.timestamp).value // 1000)
-        counters = (_value(rec.inserts), _value(rec.updates), _value(rec.deletes))
-        if current is not None and ts_us <= current[0]:
-            continue
-        if current is not None:
-            rows.append((key[0], key[1], pd.Timestamp(rec.timestamp),
-                         pd.Timestamp(current[0] * 1000),
-                         _sub(counters[0], current[1]), _sub(counters[1], current[2]),
-                         _sub(counters[2], current[3]), _hours(ts_us - current[0])))
-        current = (ts_us, *counters)
-    if current is not None:
-        state.update(current)
-    if rows:
-        out = pd.DataFrame(rows, columns=["table_owner", "table_name", "capture_time", "prev_time",
-                                          "inserts_delta", "updates_delta", "deletes_delta", "hours"])
-        for c in ("inserts_delta", "updates_delta", "deletes_delta"):
-            out[c] = out[c].astype("Int64")
-        yield out
+    rows = pd.concat(frames, ignore_index=True)
+    rows = rows[rows["timestamp"].notna()].sort_values(["timestamp", *counters], na_position="last", kind="mergesort")
+    rows = rows.drop_duplicates("timestamp").astype({"timestamp": "datetime64[us]"} | dict.fromkeys(counters, "Int64"))
+    if state.exists:
+        seen = pd.DataFrame([state.get], columns=["ts_us", *counters]).astype(dict.fromkeys(counters, "Int64"))
+        seen["timestamp"] = seen.pop("ts_us").astype("datetime64[us]")
+        rows = pd.concat([seen, rows[rows["timestamp"] > seen["timestamp"].iloc[0]]], ignore_index=True)
+    if not len(rows):
+        return
+    times = rows["timestamp"].astype("int64")
+    state.update((int(times.iloc[-1]), *(None if pd.isna(v) else int(v) for v in rows[counters].iloc[-1])))
+    if len(rows) > 1:
+        out = pd.DataFrame({"table_owner": key[0], "table_name": key[1], "capture_time": rows["timestamp"],
+                            "prev_time": rows["timestamp"].shift()}
+                           | {f"{c}_delta": rows[c].diff() for c in counters})
+        gap = times.diff().iloc[1:].astype("int64")
+        yield out.iloc[1:].assign(hours=(200 * gap + _US_PER_HOUR) // (2 * _US_PER_HOUR) / 100)
 
 
 def capture_deltas_stream(captures: DataFrame) -> DataFrame:

@@ -90,6 +90,16 @@ def test_dml_delta_stream_skips_late_and_repeated_captures(spark, sf001):
     assert dml.read_deltas(spark, sink).count() == n
 
 
+def test_dml_delta_stream_goes_on_from_the_last_capture(spark, sf001):
+    scratch = _scratch()
+    caps = read_table(spark, sf001, "mod_captures")
+    source, sink, ckpt = (os.path.join(scratch, name) for name in ("source", "sink", "ckpt"))
+    for part in (F.dayofmonth("timestamp") <= 5, F.dayofmonth("timestamp") > 5):
+        caps.where(part).coalesce(1).write.mode("append").parquet(source)
+        dml.start_dml_delta_stream(spark, source, sink, ckpt).awaitTermination()
+    assert_same_rows(dml.read_deltas(spark, sink), duckdb_result(check_sql("dml_delta_stream"), sf001))
+
+
 def test_telemetry_load_is_idempotent_and_quarantines(spark, data_root):
     base = os.path.join(data_root, "odd")
     out = _scratch()
