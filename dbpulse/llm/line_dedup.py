@@ -99,8 +99,9 @@ def _equal_start(a: str, b: str) -> int:
 
 
 def _line_rows(docs: DataFrame, least: int) -> DataFrame:
+    """Every line that can repeat another: those of ``least`` characters or more, and shorter ones that aren't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-    return lines.where(F.length("text") >= least)
+    return lines.where((F.length("text") >= least) | F.col("text").rlike(r"(?U)\S"))
 
 
 def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -154,12 +155,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, least: int = 20) -> Data
     Lines count from 0 in their document.  Lines that can be reached from
     each other over steps of at most ``max_edits`` edited characters are one
     class; its first line, by doc_id and place, is kept and all others are
-    listed.  Lines of fewer than ``least`` characters are left alone, as are
-    null and empty texts; rows without an id come first.
+    listed.  Lines of fewer than ``least`` characters, which a few edits can
+    turn into quite another line, only repeat lines that equal them; blank
+    ones among them are left alone, as are null and empty texts.  Rows without
+    an id come first.
     """
     lines = _line_rows(docs, least)
     places = saved(lines.select("doc_id", "line", F.xxhash64("text").alias("id")), "line_places")
-    classes = components(close_lines(lines, max_edits))
+    classes = components(close_lines(lines.where(F.length("text") >= least), max_edits))
     first = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     named = saved(first.join(classes.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")), "line_classes")

@@ -90,5 +90,5 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line that repeats an earlier one with at most two characters edited, and where that one is."""
+    """Every line that repeats an earlier one, and where that one is; from 20 characters on, two may be edited."""
     return line_dedup.repeated_lines(_table(spark, base_dir, "documents"), max_edits=2, least=20)

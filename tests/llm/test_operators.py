@@ -209,20 +209,22 @@ def test_repeated_lines_equal_brute_force(spark, none):
             for _ in range(pick.randrange(4)):
                 line[pick.randrange(len(line))] = pick.choice("xyz")
             lines.append("".join(line))
-        rows.append((i, "\n".join([*lines, "short"])))
+        rows.append((i, "\n".join([*lines, "short", f"short{i % 30}", " \t", ""])))
     rows += [(90, None), (91, ""), (92, rows[0][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    lines = [(i, n, line) for i, t in rows for n, line in enumerate((t or "").split("\n")) if len(line) >= 20]
+    lines = [(i, n, line) for i, t in rows for n, line in enumerate((t or "").split("\n")) if line.strip()]
     label = list(range(len(lines)))
     for a in range(len(lines)):
         for b in range(a):
-            if label[a] != label[b] and _edits(lines[a][2], lines[b][2]) <= 2:
+            one, other = lines[a][2], lines[b][2]
+            if label[a] != label[b] and (one == other or min(len(one), len(other)) >= 20 and _edits(one, other) <= 2):
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
     expected = {(i, n, *lines[label[at]][:2]) for at, (i, n, _) in enumerate(lines) if label[at] != at}
     assert {tuple(r) for r in line_dedup.repeated_lines(docs, max_edits=2).collect()} == expected
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert left[90] is None and left[91] == "" and left[92] == "short"
+    assert left[90] is None and left[91] == "" and left[92] == " \t\n"
+    assert left[0].endswith("\nshort\nshort0\n \t\n") and left[35].endswith(" \t\n") and "short" not in left[35]
     assert line_dedup.repeated_lines(none).count() == 0
 
 
