@@ -296,11 +296,11 @@ def rows_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_sql_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text of every statement seen in the samples or the live sessions."""
+    """Text of every statement seen in the samples or the live sessions, archived or else still cached."""
     t = Telemetry(spark, base_dir)
     ids = (t.session_samples.select("sql_id").unionByName(t.live_sessions.select("sql_id"))
            .where(F.col("sql_id").isNotNull()))
-    return lookup.resolve_sql_text(t.sql_texts, sql_ids=ids)
+    return lookup.resolve_sql_text(t.sql_texts, t.cursors, ids)
 
 
 def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:

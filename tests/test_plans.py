@@ -91,3 +91,13 @@ def test_top_sql_never_shuffles_the_texts(spark, sf0001):
 def test_top_sessions_total_is_not_a_window_over_sessions(spark, sf0001):
     plan = _plan(runners.top_sessions(spark, sf0001))
     assert "Window [" not in plan and "Subquery" in plan
+
+
+def test_text_that_is_only_in_the_cursor_cache_is_found(spark, sf001):
+    t = Telemetry(spark, sf001)
+    archived = {r.sql_id for r in t.sql_texts.where("sql_text is not null").collect()}
+    cached = {}
+    for r in t.cursors.where("sql_text is not null").collect():
+        cached.setdefault(r.sql_id, set()).add(r.sql_text.strip(" \t"))
+    found = [r for r in runners.resolve_sql_text(spark, sf001).collect() if r.sql_id in cached.keys() - archived]
+    assert found and all(r.source == "cursor" and r.sql_text in cached[r.sql_id] for r in found)
