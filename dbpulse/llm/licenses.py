@@ -40,16 +40,17 @@ TEMPLATES = {
     "CC0": ["CC0 1.0 Universal", "dedicated to the public domain under CC0", "released into the public domain"],
 }
 
-#: Beginnings of words and names that tie a paragraph to licences; every template has one of them.
-MARKS = ("licen", "permission", "redistribut", "gpl", "gnu ", "cc0", "public domain", "bsd")
-
 #: Sentences that share words with notices without stating a licence.
 OTHERS = ["All rights reserved", "you need a license to drive a car in this state", "the terms of the agreement",
           "the general public was not admitted", "this project is under way", "a copy of this letter",
           "the software was released under pressure", "licensed under state law", "subject to the terms of the contract",
           "free of charge", "under the terms of the treaty", "distributed under the table", "version 2 of the report",
           "any person obtaining a permit", "the driver license office", "this work is under review",
-          "the apache people", "students at mit", "creative commons room", "the public domain is large"]
+          "the apache people", "students at mit", "creative commons room", "the public domain is large",
+          "the birds were released into the wild", "released into the public eye", "dedicated to the public good",
+          "version 2 or later is needed", "version 3 or later", "the film was released under the title",
+          "released under the 2.0 version", "this project is funded by the state", "a copy of this software",
+          "free of charge, to any person", "with or without modification", "modify it under the terms of the contract"]
 
 
 def pairs(text: str) -> set[str]:
@@ -103,12 +104,12 @@ class NoticeClassifier:
 
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, chance and template overlap; None if no licence is stated or no template confirms it."""
-        held = pairs(paragraph)
-        known = [self.index[p] for p in held if p in self.index]
-        if not known:
+        held = pairs(paragraph) & self.index.keys()
+        # Most paragraphs are far from every template, which is cheaper to see than their chances.
+        if not held or all(len(held & t) < LEAST_OVERLAP * len(t) for found in self.templates.values() for t in found):
             return None
         row = np.zeros((1, len(self.index)))
-        row[0, known] = 1
+        row[0, [self.index[p] for p in held]] = 1
         chances = self._chances(row)[0]
         best = int(chances.argmax())
         if not best or chances[best] < LEAST_CHANCE:
@@ -124,17 +125,12 @@ def notice_classifier() -> NoticeClassifier:
     return NoticeClassifier()
 
 
-def _marked(text: str) -> bool:
-    lowered = text.lower()
-    return any(mark in lowered for mark in MARKS)
-
-
 def notices(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph, family, chance, overlap and text of every licence notice.
 
-    Paragraphs are the lines of the whole text, counted from 0; those that
-    hold one of ``MARKS`` are classified.  Null and empty texts and rows
-    without an id have no notices; extra columns are not read.
+    Paragraphs are the lines of the whole text, counted from 0; all of them
+    are classified.  Null and empty texts and rows without an id have no
+    notices; extra columns are not read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     model = docs.sparkSession.sparkContext.broadcast(notice_classifier())
@@ -142,10 +138,8 @@ def notices(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if not text or not _marked(text):
-                    continue
-                for at, line in enumerate(text.split("\n")):
-                    if _marked(line) and (notice := model.value.classify(line)):
+                for at, line in enumerate((text or "").split("\n")):
+                    if notice := model.value.classify(line):
                         found.append((doc_id, at, *notice, line.strip()))
             yield pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "chance", "overlap", "text"])
 

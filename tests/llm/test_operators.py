@@ -307,6 +307,11 @@ def test_license_notices(spark, none):
     got = licenses.notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(1, 1, "MIT"), (5, 0, "GPL"), (6, 0, "CC BY-NC")}
     assert licenses.notices(none).count() == 0
+    # Made-up notices, and sentences close to notices, without the word licence.
+    rows = ["Published under CC BY 4.0", "Prose.\nAvailable under the MPL 2.0.", "The owls were released into the wild.",
+            "A life dedicated to the public service", "Runs on version 2 or later"]
+    got = licenses.notices(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(0, 0, "CC BY"), (1, 1, "MPL")}
     model = licenses.notice_classifier()
     assert all(model.classify(text)[0] == family for family, found in licenses.TEMPLATES.items() for text in found)
     assert not any(map(model.classify, licenses.OTHERS))
