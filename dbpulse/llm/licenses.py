@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,19 +129,25 @@ def notices(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph, family, chance, overlap and text of every licence notice.
 
     Paragraphs are the lines of the whole text, counted from 0; all of them
-    are classified.  Null and empty texts and rows without an id have no
-    notices; extra columns are not read.
+    are classified.  Notices of rows without an id have a null doc_id.  Null
+    and empty texts have no notices; extra columns are not read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     model = docs.sparkSession.sparkContext.broadcast(notice_classifier())
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = {"paragraph": pa.int32(), "family": pa.string(), "chance": pa.float64(), "overlap": pa.float64(),
+             "text": pa.string()}
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            rows, found = [], []
+            for row, text in enumerate(batch.column(1).to_pylist()):
                 for at, line in enumerate((text or "").split("\n")):
                     if notice := model.value.classify(line):
-                        found.append((doc_id, at, *notice, line.strip()))
-            yield pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "chance", "overlap", "text"])
+                        rows.append(row)
+                        found.append((at, *notice, line.strip()))
+            columns = [pa.array([f[i] for f in found], of) for i, of in enumerate(kinds.values())]
+            ids = batch.column(0).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", *kinds])
 
-    return docs.select("doc_id", F.col("text").cast("string")).where("doc_id is not null").mapInPandas(
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         work, f"doc_id {kind}, paragraph int, family string, chance double, overlap double, text string")

@@ -305,7 +305,8 @@ def test_license_notices(spark, none):
             (4, ""), (5, "This file is licensed under the GNU General Public License, version 3."),
             (6, "Licensed under CC BY-NC 4.0."), (None, "Released under the MIT License.")]
     got = licenses.notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(1, 1, "MIT"), (5, 0, "GPL"), (6, 0, "CC BY-NC")}
+    assert {(r.doc_id, r.paragraph, r.family) for r in got} == {
+        (1, 1, "MIT"), (5, 0, "GPL"), (6, 0, "CC BY-NC"), (None, 0, "MIT")}
     assert licenses.notices(none).count() == 0
     # Made-up notices, and sentences close to notices, without the word licence.
     rows = ["Published under CC BY 4.0", "Prose.\nAvailable under the MPL 2.0.", "The owls were released into the wild.",
