@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,15 @@ def _byte_classes() -> np.ndarray:
 _CLASSES = _byte_classes()
 _TRIPLES = 12 ** 3
 
-#: Terms: triples of byte kinds, then the bytes in words that repeat the one before, occurred earlier, or are new.
-TERMS = _TRIPLES + 3
+#: Slots that words are hashed to, and their weight: being rare, words would otherwise drown the shape of a text.
+_WORDS, _WORD_WEIGHT = 2048, 0.3
+
+#: Terms: triples of byte kinds, then the bytes in words that repeat the one before, occurred earlier, or are new,
+#: then the words themselves.
+TERMS = _TRIPLES + 3 + _WORDS
+
+#: A-Z as a-z and ASCII punctuation as blanks, so that a word is the same one wherever it stands.
+_PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def term_counts(text: str | None) -> np.ndarray:
@@ -56,8 +64,12 @@ def term_counts(text: str | None) -> np.ndarray:
     if words:
         again = sum(map(bytes.__eq__, words, words[1:]))
         new = len(set(words))
-        counts[_TRIPLES:] = again, max(0, len(words) - new - again), new
-        counts[_TRIPLES:] *= len(data) / len(words)
+        counts[_TRIPLES:_TRIPLES + 3] = again, max(0, len(words) - new - again), new
+        counts[_TRIPLES:_TRIPLES + 3] *= len(data) / len(words)
+    plain = data.translate(_PLAIN).split()
+    if plain:
+        slots = np.fromiter(map(crc32, plain), np.uint32, len(plain)) % _WORDS
+        counts[_TRIPLES + 3:] = np.bincount(slots, minlength=_WORDS) * (_WORD_WEIGHT * len(data) / len(plain))
     return counts
 
 
@@ -91,11 +103,18 @@ class Neighbours:
         return np.where(total > 0, votes / np.maximum(total, 1e-12), self.labels.mean())
 
 
+def _leading_axes(rows: np.ndarray) -> np.ndarray:
+    """The directions in which ``rows`` extend furthest, by subspace iteration from a fixed start."""
+    axes = np.random.default_rng(0).normal(size=(rows.shape[1], DIMENSIONS + 16)).astype(rows.dtype)
+    for _ in range(10):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    return axes @ np.linalg.svd(rows @ axes, full_matrices=False)[2][:DIMENSIONS].T
+
+
 def fit(counts: np.ndarray, labels: np.ndarray) -> Neighbours:
-    """Latent axes from the labelled documents' own terms, by an eigendecomposition of their products."""
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
-    rows = _weighted(counts, rarity)
-    axes = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :DIMENSIONS]
+    """Latent axes from the labelled documents' own terms."""
+    rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
+    axes = _leading_axes(_weighted(counts, rarity))
     model = Neighbours(rarity, axes, np.zeros((0, DIMENSIONS), np.float32), labels.astype(float))
     model.vectors = model.latent(counts)
     return model
@@ -116,7 +135,7 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, most: int) -> tuple[np.nd
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
             .select("text", F.col("quality").cast("int"))
             .mapInPandas(count, "quality int, terms array<int>, counts array<float>").toPandas())
-    counts = np.zeros((len(rows), TERMS))
+    counts = np.zeros((len(rows), TERMS), np.float32)
     for i, (terms, values) in enumerate(zip(rows["terms"], rows["counts"])):
         counts[i, np.asarray(terms, int)] = values
     return counts, rows["quality"].to_numpy(float)

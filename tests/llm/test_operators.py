@@ -300,6 +300,16 @@ def test_quality_on_held_out_texts(spark, none):
     assert none.select(score(F.col("text"))).count() == 0
 
 
+def test_quality_that_shows_only_in_the_wording():
+    # Made-up words of one length and made-up labels: texts differ in nothing but which words they use.
+    pick = random.Random(6)
+    lists = [["".join(pick.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(150)] for _ in range(2)]
+    labels = np.arange(400) % 2
+    counts = np.stack([quality.term_counts(" ".join(pick.choice(lists[y]) for _ in range(50))) for y in labels])
+    scores = quality.fit(counts[:200], labels[:200]).scores(counts[200:])
+    assert np.mean((scores >= 0.5) == labels[200:]) > 0.95
+
+
 def test_license_notices(spark, none):
     rows = [(1, "Prose.\nReleased under the MIT License.\nMore."), (2, "Your driver license has expired"), (3, None),
             (4, ""), (5, "This file is licensed under the GNU General Public License, version 3."),
