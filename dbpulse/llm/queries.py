@@ -7,10 +7,14 @@ with ids and digests rather than whole texts where those are enough.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.llm import contamination, licenses, line_dedup, main_text, mixing, quality, sharding, simhash, url_rules, vector_search
+from dbpulse.llm import (alignment, byte_pairs, contamination, licenses, line_dedup, main_text, mixing, quality,
+                         sharding, simhash, url_rules, vector_search, whitening)
+from dbpulse.llm.tables import saved
 
 
 #: Rules on hosts and paths; the longest that fits an address decides.
@@ -92,3 +96,53 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line that repeats an earlier one, and where that one is; from 20 characters on, two may be edited."""
     return line_dedup.repeated_lines(_table(spark, base_dir, "documents"), max_edits=2, least=20)
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the first 32 whitened components, with its distance from the mean.
+
+    deviation is null where it doesn't fit a long.
+    """
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", whitening.grid_vector(F.col("embedding")).alias("vector"))
+    model = whitening.fit(vectors, most=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    rows = saved(whitening.transform(vectors, model).drop("vector"), "whitened")
+    parts = F.array(*[F.lit(float(part)) for part in model.explained])
+    return rows.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"),
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(parts, F.col("place") + 1).alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"))
+
+
+def tokenize_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    tokenizer = byte_pairs.Tokenizer(spark, os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    ids = _table(spark, base_dir, "documents").select(
+        "doc_id", tokenizer.encode(F.coalesce(F.col("text"), F.lit(""))).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                      F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    groups = alignment.aligner(spark, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    rows = alignment.link_strength(_table(spark, base_dir, "documents").select("doc_id", groups(F.col("text")).alias("groups")))
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
+    digest = F.sha2(alignment.group_text(F.col("groups")), 256)
+    return rows.select("doc_id", tokens("left").alias("n_a"), tokens("right").alias("n_b"),
+                       F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
+                       F.when(F.size("groups") > 0, digest).otherwise("").alias("groups_sha256"))
