@@ -63,15 +63,16 @@ def capture_deltas(mod_captures: DataFrame) -> DataFrame:
     """Differences between consecutive change-counter captures of each table.
 
     Captures are distinct rows ordered per (owner, table) by their change
-    timestamp (NULL last), ties by inserts, updates and deletes.  A counter
+    timestamp, ties by inserts, updates and deletes; those without one are
+    left out, since no gap can be measured.  A counter
     that dropped back after a statistics gathering gives a negative delta,
     kept as is.  ``gap_h`` is hours between the two timestamps in integer
     hundredths (rounded half away from zero); the first capture of each
     table has no predecessor and is dropped.
     """
-    caps = mod_captures.distinct()
+    caps = mod_captures.where(F.col("timestamp").isNotNull()).distinct()
     w = Window.partitionBy("table_owner", "table_name").orderBy(
-        F.col("timestamp").asc_nulls_last(), F.col("inserts").asc_nulls_last(),
+        "timestamp", F.col("inserts").asc_nulls_last(),
         F.col("updates").asc_nulls_last(), F.col("deletes").asc_nulls_last())
     micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
     d = caps.select(

@@ -1,5 +1,5 @@
 -- Per table: total and mean hourly inserts, updates and deletes between consecutive captures.
-WITH c AS (SELECT DISTINCT * FROM mod_captures),
+WITH c AS (SELECT DISTINCT * FROM mod_captures WHERE timestamp IS NOT NULL),
 d AS (
   SELECT table_owner, table_name, timestamp,
          row_number() OVER w AS n,
@@ -9,7 +9,7 @@ d AS (
          epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER w AS gap_us
   FROM c
   WINDOW w AS (PARTITION BY table_owner, table_name
-               ORDER BY timestamp ASC NULLS LAST, inserts ASC NULLS LAST, updates ASC NULLS LAST,
+               ORDER BY timestamp, inserts ASC NULLS LAST, updates ASC NULLS LAST,
                         deletes ASC NULLS LAST)
 ),
 r AS (

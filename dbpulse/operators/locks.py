@@ -6,7 +6,6 @@ Each takes the exported views as DataFrames (column names lower-cased,
 * ``session_details``: locks (kind 'LOCK') and statistics (kind 'STATISTIC') of the live sessions
 * ``object_locks``: session_id, object_id, xidsqn, db_username, os_user_name
 * ``locks``: instance_number, sid, type, id1, id2
-* ``transactions``: ses_addr, start_scn, log_io, phy_io, used_ublk, used_urec, recursive
 * ``sort_usage``: session_addr, user, tablespace, contents, extents, blocks
 * ``parameters``: name, value
 * ``cursors``: sql_id, child_number, sql_text, parsing_schema_name, first_load_time (text)
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import trim_blanks, ts_lit
 from dbpulse.operators.common import MIB
+from dbpulse.operators.periods import shared_time
 from dbpulse.operators.sessions import kill_key
 
 
@@ -126,15 +126,43 @@ def session_statistics(session_details: DataFrame, instance_number: int | Column
             .orderBy(F.col("value").desc_nulls_last(), "display_name"))
 
 
-def session_undo(transactions: DataFrame, sessions: DataFrame, sid: int | None = None) -> DataFrame:
-    """A session's open transactions: start change number, I/O, undo blocks and records."""
-    s = sessions.select("saddr", "instance_number", "sid", "serial_no", "username")
-    if sid is not None:
-        s = s.where(F.col("sid") == sid)
-    return (transactions.join(s, transactions["ses_addr"] == s["saddr"], "inner")
-            .select("instance_number", "sid", "serial_no", "username", "start_scn", "log_io",
-                    "phy_io", "used_ublk", "used_urec", "recursive")
-            .orderBy("instance_number", "sid", "start_scn"))
+def session_undo(session_details: DataFrame, sessions: DataFrame, undo_intervals: DataFrame,
+                 sid: int | None = None, block_size: int = 8192) -> DataFrame:
+    """Open transactions: undo slot and number, with estimates of their start, I/O and undo blocks.
+
+    An open transaction shows as a lock of type 'TX' with a number.  What it
+    did by itself isn't exported, so columns ending in _est give bounds from
+    what is: it began with the earlier of its session's last two statements
+    (at logon without any), its reads are its session's since logon, and its
+    undo is no more than its session has written since logon, nor than its
+    instance wrote since the transaction began.  recursive_est marks
+    transactions of background sessions.
+    """
+    key = ["instance_number", "sid"]
+
+    def statistic(name: str) -> Column:
+        return F.sum(F.when((F.col("kind") == "STATISTIC") & (F.col("name") == name), F.col("value")))
+
+    chosen = session_details if sid is None else session_details.where(F.col("sid") == sid)
+    totals = chosen.groupBy(*key).agg(
+        statistic("session logical reads").alias("logical_reads_est"), statistic("physical reads").alias("physical_reads_est"),
+        statistic("undo bytes written").alias("undo_bytes"))
+    live = sessions.select(
+        *key, "serial_no", "username", (F.col("type") == "BACKGROUND").alias("recursive_est"),
+        F.coalesce(F.least("prev_exec_start", "sql_exec_start"), "logon_time").alias("begin_time"),
+        F.col("capture_time").alias("end_time"))
+    held = chosen.where("kind = 'LOCK' and type = 'TX' and xidsqn > 0").select(
+        *key, F.col("id1").alias("undo_slot"), F.col("xidsqn").alias("transaction_no"))
+    opened = held.join(live, key, "left")
+    transaction = ["instance_number", "undo_slot", "transaction_no"]
+    intervals = undo_intervals.select("instance_number", "begin_time", "end_time", "undoblks")
+    written = shared_time(opened.select(*transaction, "begin_time", "end_time"), intervals, ["instance_number"]).groupBy(
+        *transaction).agg(F.sum(F.col("undoblks") * F.col("share")).alias("instance_blocks"))
+    return opened.join(totals, key, "left").join(written, transaction, "left").select(
+        *key, "serial_no", "username", "undo_slot", "transaction_no", F.col("begin_time").alias("opened_est"),
+        "logical_reads_est", "physical_reads_est",
+        F.least(F.col("undo_bytes") / F.lit(float(block_size)), "instance_blocks").alias("undo_blocks_est"), "recursive_est",
+    ).orderBy("instance_number", "sid", "transaction_no")
 
 
 def session_temp(sort_usage: DataFrame, sessions: DataFrame, parameters: DataFrame) -> DataFrame:

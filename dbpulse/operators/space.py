@@ -20,9 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dbpulse.functions.expressions import round_ratio, scaled_ratio, ts_lit
 from dbpulse.operators.common import MIB, total_over
+from dbpulse.operators.periods import in_force
 
 STAT_COLUMNS = ("num_rows", "blocks", "avg_row_len")
 
@@ -57,11 +59,19 @@ def temp_usage(temp_space: DataFrame) -> DataFrame:
         F.sum("bytes_free").alias("free_bytes")).orderBy("tablespace_name")
 
 
-def subpartition_sizes(subpartitions: DataFrame, table: str, block_size: int = 8192) -> DataFrame:
-    """Rows and MiB per subpartition of one table at a block size, most rows first."""
-    return subpartitions.where(F.col("table_name") == table).select(
-        "subpartition_name", "num_rows", (F.col("blocks") * F.lit(block_size) / F.lit(MIB)).alias("mib"),
-    ).orderBy(F.col("num_rows").desc_nulls_last(), "subpartition_name")
+def subpartition_sizes(table: DataFrame, by: Sequence[str], block_size: int = 8192) -> DataFrame:
+    """Rows, files and MiB at a block size per partition of a table stored in files, most rows first.
+
+    ``table`` is read from a folder partitioned by the columns ``by``.  Sizes
+    are those of the files, each rounded up to whole blocks, and rows are
+    counted from the files' footers: no column is read.
+    """
+    files = table.groupBy(*by, F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count("*").alias("n"), F.max("_metadata.file_size").alias("size"))
+    blocks = F.sum(F.ceil(F.col("size") / F.lit(block_size)))
+    return files.groupBy(*by).agg(
+        F.sum("n").alias("num_rows"), F.count("*").alias("files"), (blocks * F.lit(block_size) / F.lit(MIB)).alias("mib"),
+    ).orderBy(F.col("num_rows").desc(), *by)
 
 
 def segment_space_from_deltas(segment_deltas: DataFrame, objects: DataFrame) -> DataFrame:
@@ -137,6 +147,48 @@ def stats_as_of(table_stats_history: DataFrame, time) -> DataFrame:
     return versions.where("v is not null").select("owner", "table_name", "v.*")
 
 
+def plan_appearances(sqlstat_deltas: DataFrame, snap_calendar: DataFrame, plan_lines: DataFrame,
+                     db_objects: DataFrame) -> DataFrame:
+    """When each plan of a statement first ran, the plan it replaced and when that appeared, for each of its tables.
+
+    An index of the plan counts as its table.
+    """
+    snaps = snap_calendar.select("snap_id", "instance_number", "end_interval_time")
+    plans = sqlstat_deltas.select("sql_id", "plan_hash_value", "snap_id", "instance_number").join(
+        snaps, ["snap_id", "instance_number"]).groupBy("sql_id", "plan_hash_value").agg(
+        F.min("end_interval_time").alias("appeared"))
+    order = Window.partitionBy("sql_id").orderBy("appeared", "plan_hash_value")
+    plans = plans.withColumns({"previous_plan": F.lag("plan_hash_value").over(order),
+                               "previous_appeared": F.lag("appeared").over(order)})
+    tables = plan_lines.select("sql_id", "plan_hash_value", F.col("object_no").alias("object_id")).distinct().join(
+        db_objects.select("object_id", "owner", "table_name"), "object_id").drop("object_id").distinct()
+    return plans.join(tables, ["sql_id", "plan_hash_value"])
+
+
+def plan_statistics(appearances: DataFrame, table_stats_history: DataFrame) -> DataFrame:
+    """The statistics of each of a plan's tables that were in force when the plan first ran; NULL before the first."""
+    found = in_force(appearances, table_stats_history, ["owner", "table_name"], "appeared", "stats_update_time")
+    return found.select("sql_id", "plan_hash_value", "appeared", "owner", "table_name",
+                        *[F.col("version").getField(c).alias(c) for c in ("stats_update_time", *STAT_COLUMNS)])
+
+
+def plan_change_causes(appearances: DataFrame, table_stats_history: DataFrame) -> DataFrame:
+    """Tables whose statistics were gathered between a statement's previous plan and its new one.
+
+    Shows the latest such gathering, with its row count and the one known
+    when the previous plan appeared.
+    """
+    keys = ["owner", "table_name"]
+    versions = table_stats_history.select(*keys, "stats_update_time", "num_rows")
+    changed = appearances.where("previous_plan is not null")
+    before = in_force(changed, versions, keys, "previous_appeared", "stats_update_time").withColumn(
+        "num_rows_before", F.col("version.num_rows")).drop("version")
+    now = in_force(before, versions, keys, "appeared", "stats_update_time")
+    return now.where(F.col("version.stats_update_time") > F.col("previous_appeared")).select(
+        "sql_id", "plan_hash_value", *keys, "previous_plan", "appeared",
+        F.col("version.stats_update_time").alias("gathered"), "num_rows_before", F.col("version.num_rows").alias("num_rows"))
+
+
 def stats_diff(table_stats_history: DataFrame, time1, time2, threshold_pct: float = 5,
                columns: Sequence[str] = STAT_COLUMNS) -> DataFrame:
     """Each table statistic that moved by more than ``threshold_pct`` between two times.

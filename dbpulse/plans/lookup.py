@@ -21,12 +21,14 @@ def with_address(df: DataFrame) -> DataFrame:
 def rows_at(spark: SparkSession, path: str, addresses: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Fetch the rows of a stored table at the given (file_path, row_index) addresses.
 
-    A semi-join on the address columns; Parquet row-group statistics and
-    Spark's choice of join keep it a filtered scan when the address list
-    is small.
+    Only files that hold an address are opened: their names, at most as many
+    as the table has files, filter the file listing before the rows are
+    picked by a semi-join.
     """
-    table = with_address(spark.read.format(fmt).load(path))
-    found = table.join(addresses.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
+    wanted = addresses.select(*ADDRESS).distinct()
+    files = [r.file_path for r in wanted.select("file_path").where("file_path is not null").distinct().collect()]
+    table = with_address(spark.read.format(fmt).load(path)).where(F.col("file_path").isin(files))
+    found = table.join(wanted, ADDRESS, "left_semi")
     return found.select(*table.columns)
 
 

@@ -360,6 +360,17 @@ def session_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return locks.session_statistics(details, *locks.busiest_session(details))
 
 
+def session_undo(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return locks.session_undo(t.session_details, t.live_sessions, t.undo_intervals, **params)
+
+
+def subpartition_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sizes of the day partitions, by load, that curating the folder's samples writes."""
+    path, _ = curate.load_table(spark, f"{base_dir}/session_samples.parquet", job_folder(spark, "curated"))
+    return space.subpartition_sizes(spark.read.parquet(path), ["day", "load_id"])
+
+
 def statement_origins(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Telemetry(spark, base_dir)
     return locks.statement_origins(t.cursors, t.session_samples)
@@ -379,6 +390,18 @@ def stats_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return space.stats_as_of(history, history.select(F.max("stats_update_time")).scalar())
 
 
+def plan_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return space.plan_statistics(space.plan_appearances(t.sqlstat_deltas, t.snap_calendar, t.plan_lines, t.db_objects),
+                                 t.table_stats_history)
+
+
+def plan_change_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return space.plan_change_causes(space.plan_appearances(t.sqlstat_deltas, t.snap_calendar, t.plan_lines, t.db_objects),
+                                    t.table_stats_history)
+
+
 def stats_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics that moved by more than 5% within the last week of updates."""
     history = Telemetry(spark, base_dir).table_stats_history

@@ -50,7 +50,7 @@ def test_lock_holders_resolves_ids(spark):
     assert [(r.sid, r.id1_name, r.id2_name) for r in got] == [(10, "ORDERS", "ITEMS")]
 
 
-def test_session_statistics_undo_and_temp(spark):
+def test_session_statistics_and_temp(spark):
     stats = spark.createDataFrame(
         [(1, 10, "STATISTIC", "reads", 5), (1, 10, "STATISTIC", "reads", 7), (1, 10, "STATISTIC", "gets", None),
          (1, 10, "STATISTIC", None, 3), (1, 10, "LOCK", None, None), (1, 11, "STATISTIC", "reads", 99),
@@ -58,10 +58,6 @@ def test_session_statistics_undo_and_temp(spark):
         "instance_number long, sid long, kind string, display_name string, value long")
     got = [(r.display_name, r.value) for r in locks.session_statistics(stats, 1, 10).collect()]
     assert got == [("reads", 12), ("gets", None)]
-    tx = spark.createDataFrame([("A1", 77, 1, 2, 3, 4, "NO")],
-                               "ses_addr string, start_scn long, log_io long, phy_io long, used_ublk long, "
-                               "used_urec long, recursive string")
-    assert locks.session_undo(tx, _sessions(spark), 10).first().start_scn == 77
     su = spark.createDataFrame([("A1", "U", "TEMP", "TEMPORARY", 2, 256)],
                                "session_addr string, user string, tablespace string, contents string, "
                                "extents long, blocks long")
