@@ -30,7 +30,7 @@ def weekly_reports(t: Telemetry, period=None) -> dict[str, DataFrame]:
         "top_blockers": sessions.top_blockers(t.session_samples, t.db_objects, t.sql_texts, period=period),
         "read_latency": waits.read_latency(t.wait_histogram, t.snap_calendar, period=period),
         "unused_indexes": capacity.unused_indexes(t.db_objects, t.session_samples, t.plan_lines,
-                                                  captures, since=period[0]),
+                                                  captures, since=period[0] or "1970-01-01"),
         "dml_rates": capacity.dml_rates(captures, t.db_objects),
     }
 

@@ -9,9 +9,11 @@ with the number of statements.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dbpulse.functions.expressions import (
     elapsed_seconds, in_period, round_ratio, scaled_ratio, ts_lit,
@@ -477,23 +479,54 @@ DEFAULT_COLUMN_GROUPS = (
 )
 
 
-def column_stats(df: DataFrame, column_groups: Sequence[Sequence[str]] = DEFAULT_COLUMN_GROUPS
-                 ) -> DataFrame:
+def column_values(df: DataFrame, column_groups: Sequence[Sequence[str]] = DEFAULT_COLUMN_GROUPS) -> DataFrame:
+    """The distinct values of columns and composite keys, in a form that can be stored and merged.
+
+    Whole-number columns are kept as bitmaps of 32,768 values each, which
+    suits ids that a counter hands out; all others as one row per value.
+    A combination counts only where every column of the group is non-NULL.
+    Each group reads its own columns and is reduced before the shuffle.
+    """
+    parts = []
+    for group in column_groups:
+        rows = df.select(*group).dropna(how="any")
+        whole = len(group) == 1 and isinstance(df.schema[group[0]].dataType, (T.LongType, T.IntegerType, T.ShortType))
+        if whole:
+            number = F.col(group[0]).cast("long")
+            values = rows.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
+                F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bitmap"))
+            values = values.withColumn("value", F.lit(None).cast("array<string>"))
+        else:
+            values = rows.select(F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("binary").alias("bitmap"),
+                                 F.array(*[F.col(c).cast("string") for c in group]).alias("value")).distinct()
+        parts.append(values.select(F.lit(",".join(group)).alias("column_group"), "bucket", "bitmap", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merged_values(*tables: DataFrame) -> DataFrame:
+    """Several results of ``column_values`` as one, such as those of earlier days and of a new one."""
+    return reduce(DataFrame.unionByName, tables).groupBy("column_group", "bucket", "value").agg(
+        F.when(F.count("bitmap") > 0, F.bitmap_or_agg("bitmap")).alias("bitmap"))
+
+
+def distinct_counts(values: DataFrame, column_groups: Sequence[Sequence[str]] = DEFAULT_COLUMN_GROUPS) -> DataFrame:
+    """Distinct count and density (1 / count) of each column group, from ``column_values``."""
+    counts = values.groupBy("column_group").agg(F.sum(
+        F.when(F.col("bitmap").isNotNull(), F.bitmap_count("bitmap")).otherwise(1)).alias("n"))
+    names = values.sparkSession.createDataFrame([(",".join(g),) for g in column_groups], "column_group string")
+    return names.join(counts, "column_group", "left").select(
+        "column_group", F.coalesce("n", F.lit(0)).cast("long").alias("distinct_count"),
+        F.when(F.col("n") > 0, F.lit(1.0) / F.col("n")).alias("density"))
+
+
+def column_stats(df: DataFrame, column_groups: Sequence[Sequence[str]] = DEFAULT_COLUMN_GROUPS) -> DataFrame:
     """Measured distinct count and density (1 / count) of columns and composite keys.
 
-    A combination counts only where every column of the group is non-NULL;
-    values compare exactly.  Repeated rows cannot change a distinct count,
-    so no de-duplication pass is needed.  All groups are measured in one
-    scan and the one-row result is unpivoted to one row per group.
+    Values compare exactly.  Repeated rows cannot change a distinct count, so
+    no de-duplication pass is needed.  To keep the figures up to date without
+    reading old rows again, store ``column_values`` and merge each new day's.
     """
-    names = [",".join(g) for g in column_groups]
-    measured = df.agg(*[F.count_distinct(*[F.col(c) for c in g]).alias(f"g{i}")
-                        for i, g in enumerate(column_groups)])
-    stacked = measured.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_group"), F.col(f"g{i}").cast("long").alias("distinct_count"))
-        for i, name in enumerate(names)])).alias("r")).select("r.*")
-    return stacked.withColumn(
-        "density", F.when(F.col("distinct_count") > 0, F.lit(1.0) / F.col("distinct_count")))
+    return distinct_counts(column_values(df, column_groups), column_groups)
 
 
 def bind_history(bind_captures: DataFrame, sql_id: str | None = None,

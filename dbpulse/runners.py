@@ -9,7 +9,7 @@ These are what scheduled jobs and the command line call.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,11 +243,18 @@ def _arriving(base_dir: str, table: str) -> str:
 
 
 def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the activity stream over the folder's samples to the end and return every window."""
+    """Run the activity stream over the folder's samples to the end and return every window.
+
+    All files are in the first micro-batch, so none is late, and a tick after
+    the last sample closes the windows that are open then.
+    """
     t = Telemetry(spark, base_dir)
     folder = job_folder(spark, "activity-stream")
+    last = t.session_samples.agg(F.max("sample_time")).first()[0]
+    if last is not None:
+        activity.close_windows(spark, f"{folder}/clock", last + timedelta(hours=1))
     query = activity.start_activity_stream(spark, _arriving(base_dir, "session_samples"), t.sql_texts,
-                                           f"{folder}/sink", f"{folder}/checkpoint")
+                                           f"{folder}/sink", f"{folder}/checkpoint", f"{folder}/clock")
     query.awaitTermination()
     return activity.read_activity(spark, f"{folder}/sink")
 
@@ -439,7 +446,8 @@ def incident_report(spark: SparkSession, base_dir: str, period: tuple | None = N
     """
     t = Telemetry(spark, base_dir)
     samples = curate.read_curated(spark, curated) if curated else t.session_samples
-    start, end = [datetime.fromisoformat(str(p)) for p in period or incidents.busiest_hour(samples)]
+    chosen = period or incidents.busiest_hour(samples)
+    start, end = [datetime.fromisoformat(str(p or "1970-01-01")) for p in chosen]  # without samples, any time will do
     if curated:
         samples = curate.read_curated(spark, curated, days=((start - (end - start)).date(), end.date()))
     return incidents.incident_report(samples, t.sql_texts, (start, end), sql_id)

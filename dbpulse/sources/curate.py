@@ -1,7 +1,8 @@
 """Curating exported telemetry into clean, day-partitioned tables.
 
 Loading normalises blank text to NULL, drops exact repeated rows, sends
-rows that miss a key column to a quarantine table with the reason, and
+rows that miss a key column, or hold a value that can't be read as its
+column's type, to a quarantine table with the reason, and
 writes the curated rows partitioned by day.  Each load run is identified by
 the files it read (path, size and modification time), takes only rows that
 no other load has written, and replaces exactly its own partitions.  So
@@ -25,6 +26,9 @@ from dbpulse.sources.tables import conform
 
 QUARANTINE_REASON = "reason"
 
+#: The text of a CSV or JSON row that couldn't be read under the declared schema; NULL for all others.
+RAW = "raw_text"
+
 
 def normalise(df: DataFrame) -> DataFrame:
     """Empty or all-blank strings become NULL; every other value is kept unchanged."""
@@ -36,14 +40,18 @@ def normalise(df: DataFrame) -> DataFrame:
 def split_valid(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(curated rows, quarantined rows with a reason) for one telemetry table.
 
-    A row is invalid when any required column is NULL; the reason names
-    the missing columns.  Curated rows are distinct after normalisation.
+    A row is invalid when any required column is NULL, the reason naming
+    the missing columns, or when it has a ``raw_text``, as unreadable rows
+    do.  Curated rows are distinct after normalisation.
     """
+    if RAW not in df.columns:
+        df = df.withColumn(RAW, F.lit(None).cast("string"))
     required = REQUIRED.get(table, [])
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
-    reason = F.when(missing != F.lit(""), F.concat(F.lit("missing "), missing))
-    marked = normalise(df).withColumn(QUARANTINE_REASON, reason if required else F.lit(None).cast("string"))
-    curated = marked.where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON).distinct()
+    reason = F.when(F.col(RAW).isNotNull(), F.lit("unreadable value")).when(
+        missing != F.lit(""), F.concat(F.lit("missing "), missing))
+    marked = normalise(df).withColumn(QUARANTINE_REASON, reason)
+    curated = marked.where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON, RAW).distinct()
     quarantine = marked.where(F.col(QUARANTINE_REASON).isNotNull())
     return curated, quarantine
 
@@ -82,8 +90,11 @@ def load_table(spark: SparkSession, input_path: str, output_dir: str, table: str
     read with the declared schema; the file listing that names the load is
     one small distinct over file metadata.
     """
-    reader = spark.read.schema(SCHEMAS[table])
-    raw = reader.parquet(input_path) if fmt == "parquet" else reader.format(fmt).load(input_path)
+    if fmt == "parquet":
+        raw = spark.read.schema(SCHEMAS[table]).parquet(input_path)
+    else:  # without column pruning, so that a row is unreadable however few of its columns a step needs
+        raw = spark.read.schema(T.StructType([*SCHEMAS[table].fields, T.StructField(RAW, T.StringType())])).options(
+            header=True, columnNameOfCorruptRecord=RAW, columnPruning=False).format(fmt).load(input_path)
     run = load_id(raw)
     curated, quarantine = split_valid(conform(raw, table), table)
     day_col = DAY_COLUMN.get(table)
@@ -106,20 +117,21 @@ def read_curated(spark: SparkSession, curated_path: str, table: str = "session_s
     ``days`` = (first, last), inclusive dates, prunes whole day partitions
     at listing time; reports still apply their exact time bounds.
     """
-    df = spark.read.option("basePath", curated_path).parquet(curated_path)
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("day", T.DateType()), T.StructField("load_id", T.StringType())])
+    df = spark.read.schema(schema).parquet(curated_path)
     if days is not None:
         first, last = days
         if first is not None:
             df = df.where(F.col("day") >= F.lit(str(first)).cast("date"))
         if last is not None:
             df = df.where(F.col("day") <= F.lit(str(last)).cast("date"))
-    return conform(df.drop("day", "load_id"), table).select(*[f.name for f in SCHEMAS[table].fields])
+    return df.drop("day", "load_id")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str, table: str = "session_samples") -> DataFrame:
-    """Quarantined rows with their reason (empty when every row was valid)."""
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(QUARANTINE_REASON, T.StringType()),
-                                                   T.StructField("load_id", T.StringType())])
+    """Quarantined rows with their reason and, if they couldn't be read, their text (empty when every row was valid)."""
+    schema = T.StructType([*SCHEMAS[table].fields, *[T.StructField(c, T.StringType()) for c in (
+        RAW, QUARANTINE_REASON, "load_id")]])
     try:
         return spark.read.schema(schema).parquet(quarantine_path)
     except AnalysisException:

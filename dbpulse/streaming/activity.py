@@ -1,38 +1,41 @@
 """Live activity per statement and plan in tumbling event-time windows.
 
-The stream follows activity samples as files arrive.  Each micro-batch finds
-the windows that its rows fall in and computes those anew from all samples
-landed so far, then replaces them in the output.  A row can therefore be any
-amount late, and a micro-batch that runs again after a restart replaces what
-it wrote, so the output always holds each window once and equals the same
-grouping in batch.  Only the time range of the touched windows is scanned.
+The stream follows activity samples as files arrive and keeps the open
+windows as state.  A window is written once, when the watermark (the latest
+sample time less the allowed lateness) has passed its end; rows that come
+later than that are dropped, so the lateness must cover how far out of order
+files arrive.  State and output are checkpointed: a restart neither repeats
+nor loses a window.
+
+Time stands still when samples stop.  ``close_windows`` moves it on with a
+tick, a row in a folder of its own that the stream follows as well.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dbpulse.operators.common import distinct_samples, statement_text
-from dbpulse.sources.schemas import SCHEMAS
+from dbpulse.sources.schemas import KEYS, SCHEMAS
 
 _GROUP = ["sql_id", "sql_plan_hash_value"]
 _COLUMNS = ["window_start", "window_end", "sql_id", "sql_plan_hash_value", "samples", "load",
             "first_exec_start", "last_sample_time", "client_id", "program", "module"]
+_READ = ["sample_time", *_GROUP, "sql_exec_start", "client_id", "program", "module"]
+_TICK = "sample_time timestamp_ntz"
 
 
-def _aggregates(divisor: float) -> list:
-    return [
-        F.count(F.lit(1)).alias("samples"),
-        (F.count(F.lit(1)) / F.lit(float(divisor))).alias("load"),
-        F.min("sql_exec_start").alias("first_exec_start"),
-        F.max("sample_time").alias("last_sample_time"),
-        F.max("client_id").alias("client_id"),
-        F.max("program").alias("program"),
-        F.max("module").alias("module"),
-    ]
+def _windows(samples: DataFrame, window: str, divisor: float, counted: Column | None = None) -> DataFrame:
+    n = F.count("*") if counted is None else F.count_if(counted)
+    return _flatten(samples.groupBy(F.window("event_ts", window).alias("window"), *_GROUP).agg(
+        n.alias("samples"), (n / F.lit(float(divisor))).alias("load"),
+        F.min("sql_exec_start").alias("first_exec_start"), F.max("sample_time").alias("last_sample_time"),
+        *[F.max(c).alias(c) for c in ("client_id", "program", "module")]))
 
 
 def _flatten(df: DataFrame) -> DataFrame:
@@ -44,11 +47,8 @@ def _flatten(df: DataFrame) -> DataFrame:
 
 def batch_activity_windows(samples: DataFrame, window: str = "1 hour", divisor: float = 5) -> DataFrame:
     """The same grouping computed in batch over a static sample DataFrame."""
-    s = distinct_samples(samples, ["sample_time", "sql_id", "sql_plan_hash_value", "sql_exec_start",
-                                   "client_id", "program", "module"])
-    s = s.withColumn("event_ts", F.col("sample_time").cast("timestamp"))
-    g = s.groupBy(F.window("event_ts", window).alias("window"), *_GROUP).agg(*_aggregates(divisor))
-    return _flatten(g)
+    rows = distinct_samples(samples, _READ)
+    return _windows(rows.withColumn("event_ts", F.col("sample_time").cast("timestamp")), window, divisor)
 
 
 def read_sample_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
@@ -60,35 +60,28 @@ def read_sample_stream(spark: SparkSession, source_dir: str, file_pattern: str =
     return reader.parquet(source_dir)
 
 
+def close_windows(spark: SparkSession, clock_dir: str, until: datetime, lateness: str = "1 day") -> None:
+    """Let a stream with this clock folder and lateness write all windows that end by ``until``, without more samples."""
+    tick = spark.range(1).select((F.lit(until).cast("timestamp_ntz") + F.expr(f"interval {lateness}")).alias("sample_time"))
+    tick.write.mode("append").parquet(clock_dir)
+
+
 def start_activity_stream(spark: SparkSession, source_dir: str, sql_texts: DataFrame, sink_dir: str,
-                          checkpoint_dir: str, file_pattern: str = "*.parquet",
-                          window: str = "1 hour", divisor: float = 5, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the activity stream; windows are written with their statement text."""
-    texts = statement_text(sql_texts)
-
-    def start(df: DataFrame) -> DataFrame:
-        at = F.window(F.col("sample_time").cast("timestamp"), window)
-        return df.withColumn("touched", at["start"].cast("timestamp_ntz"))
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        touched = start(batch.select("sample_time").where("sample_time is not null")).select("touched").distinct()
-        first, last = touched.agg(F.min("touched"), F.max("touched")).first()
-        if first is None:
-            return
-        landed = spark.read.schema(SCHEMAS["session_samples"]).option("pathGlobFilter", file_pattern).parquet(source_dir)
-        near = landed.where((F.col("sample_time") >= F.lit(first).cast("timestamp_ntz"))
-                            & (F.col("sample_time") < F.lit(last).cast("timestamp_ntz") + F.expr(f"interval {window}")))
-        rows = start(near).join(touched, "touched", "left_semi").drop("touched")
-        out = batch_activity_windows(rows, window, divisor).join(texts, "sql_id", "left").select(
-            *_COLUMNS, "sql_text", F.date_format("window_start", "yyyyMMddHHmmss").alias("slot"))
-        (out.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("slot").parquet(sink_dir))
-
-    stream = read_sample_stream(spark, source_dir, file_pattern, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+                          checkpoint_dir: str, clock_dir: str, file_pattern: str = "*.parquet",
+                          window: str = "1 hour", divisor: float = 5, lateness: str = "1 day",
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the activity stream; windows are appended with their statement text once they are closed."""
+    spark.createDataFrame([], _TICK).write.mode("ignore").parquet(clock_dir)
+    ticks = spark.readStream.schema(_TICK).parquet(clock_dir).withColumn("tick", F.lit(True))
+    stream = read_sample_stream(spark, source_dir, file_pattern, max_files_per_trigger).select(
+        *KEYS["session_samples"], *_READ, F.lit(False).alias("tick"))
+    rows = stream.unionByName(ticks, allowMissingColumns=True).withColumn("event_ts", F.col("sample_time").cast("timestamp"))
+    distinct = rows.withWatermark("event_ts", lateness).dropDuplicates([*KEYS["session_samples"], "event_ts", "tick"])
+    closed = _windows(distinct, window, divisor, ~F.col("tick")).where("samples > 0")
+    out = closed.join(statement_text(sql_texts), "sql_id", "left").select(*_COLUMNS, "sql_text")
+    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return writer.format("parquet").start(sink_dir)
 
 
 ACTIVITY_SCHEMA = (
@@ -99,9 +92,9 @@ ACTIVITY_SCHEMA = (
 
 
 def read_activity(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """All windows written so far (empty before the first batch)."""
+    """All windows closed so far."""
     try:
-        df = spark.read.schema(ACTIVITY_SCHEMA + ", slot string").parquet(sink_dir)
+        df = spark.read.schema(ACTIVITY_SCHEMA).parquet(sink_dir)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

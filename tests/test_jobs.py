@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dbpulse.check_sql import check_sql
+from dbpulse.operators import workload
 from dbpulse.sources import capture_log, curate
+from dbpulse.sources.schemas import SCHEMAS
 from dbpulse.sources.tables import read_table
 from dbpulse.streaming import activity, dml
 from tests.helpers import assert_same_rows, duckdb_result
@@ -46,19 +49,46 @@ def test_activity_stream_survives_restart_and_equals_batch(spark, sf0001):
                 if f.endswith(".parquet"):
                     os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
 
+    def run(lateness):
+        activity.start_activity_stream(spark, source, texts, sink, ckpt, os.path.join(scratch, "clock"),
+                                       lateness=lateness).awaitTermination()
+        return activity.read_activity(spark, sink)
+
     half = len(staged) // 2
     deliver(staged[half:])  # the newest days arrive first
-    activity.start_activity_stream(spark, source, texts, sink, ckpt).awaitTermination()
-    assert 0 < activity.read_activity(spark, sink).count()
+    assert run("8 days").isEmpty()  # no window is closed, since older samples may still come
     deliver(staged[:half])
-    activity.start_activity_stream(spark, source, texts, sink, ckpt).awaitTermination()
-    got = activity.read_activity(spark, sink)
-    keys = ["window_start", "sql_id", "sql_plan_hash_value"]
-    assert got.groupBy(*keys).count().where("count > 1").count() == 0
+    assert run("8 days").isEmpty()
+    last = samples.agg(F.max("sample_time")).first()[0]
+    activity.close_windows(spark, os.path.join(scratch, "clock"), last + dt.timedelta(hours=1), "8 days")
+    got = run("8 days")
+    assert run("8 days").count() == got.count()
     expected = duckdb_result(check_sql("activity_stream"), sf0001)
     assert_same_rows(got, expected)
 
 
+def test_activity_windows_are_written_once_when_closed(spark, tmp_path):
+    texts = spark.createDataFrame([("s", " select 1 ")], "sql_id string, sql_text string")
+    source, sink, ckpt, clock = (str(tmp_path / name) for name in ("source", "sink", "ckpt", "clock"))
+    start = dt.datetime(2026, 3, 2, 10)
+
+    def seen(*minutes):
+        """Windows written after samples at these minutes arrived, as (hour, samples)."""
+        rows = spark.createDataFrame([(start + dt.timedelta(minutes=m), 1, m, 5, 6, "s", 7) for m in minutes],
+                                     "sample_time timestamp_ntz, instance_number long, sample_id long, session_id long, "
+                                     "session_serial_no long, sql_id string, sql_plan_hash_value long")
+        rows.coalesce(1).write.mode("append").parquet(source)
+        activity.start_activity_stream(spark, source, texts, sink, ckpt, clock, lateness="30 minutes").awaitTermination()
+        return sorted((r.window_start.hour, r.samples) for r in activity.read_activity(spark, sink).collect())
+
+    assert seen(0, 10, 10, 70) == []  # 11:10 less half an hour is before 11:00
+    assert seen(50, 70, 95) == [(10, 3)]  # a late sample counts, a repeated one doesn't
+    assert seen(20, 100) == [(10, 3)]  # too late: the window is closed
+    activity.close_windows(spark, clock, start + dt.timedelta(hours=2), "30 minutes")
+    assert seen(101) == [(10, 3), (11, 4)]
+    assert activity.read_activity(spark, sink).first().sql_text == " select 1 "
+
+
 def test_dml_delta_stream_restart_emits_nothing_twice(spark, sf001):
     scratch = _scratch()
     caps = read_table(spark, sf001, "mod_captures")
@@ -144,6 +174,23 @@ def test_capture_log_ignores_redelivery_and_split(spark, sf001, split):
     assert_same_rows(got, expected)
 
 
+def test_overlapping_attempts_at_one_batch_count_once(spark, sf001, tmp_path):
+    caps = read_table(spark, sf001, "mod_captures")
+    log, name = str(tmp_path / "log"), capture_log.batch_id(caps)
+    assert name == capture_log.batch_id(caps.repartition(5)) != capture_log.batch_id(caps.limit(9))
+    for _ in range(2):  # both attempts start before either is committed
+        capture_log.write_attempt(spark, caps, log, name)
+    capture_log.append_captures(spark, caps, log)
+    assert capture_log.commits(spark, log).count() == 2
+    # An attempt that was stopped before its commit record leaves rows that nobody reads.
+    caps.limit(5).withColumns({"inserts": F.lit(-1), "capture_day": F.to_date("capture_time")}).write.partitionBy(
+        "capture_day").parquet(f"{log}/rows/batch=stopped/attempt=a")
+    assert capture_log.read_log(spark, log).count() == caps.distinct().count()
+    assert_same_rows(capture_log.capture_log(spark, log), duckdb_result(check_sql("modification_capture"), sf001))
+    capture_log.append_captures(spark, caps.limit(0), log)
+    assert capture_log.commits(spark, log).count() == 2
+
+
 def test_capture_log_table_filter(spark, sf001):
     caps = read_table(spark, sf001, "mod_captures")
     owner, name = caps.select("table_owner", "table_name").orderBy("table_owner", "table_name").first()
@@ -155,6 +202,48 @@ def test_capture_log_table_filter(spark, sf001):
                                      & (F.col("table_name") == name)).distinct().count()
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_unreadable_values_are_quarantined_with_their_text(spark, tmp_path, fmt):
+    source = tmp_path / "in"
+    source.mkdir()
+    # Made up for the test: a good row, a word for a number, a time that is none, and a missing key.
+    rows = [("2026-03-02 10:00:00", "1", "1", "5"), ("2026-03-02 10:00:00", "1", "2", "many"),
+            ("yesterday", "1", "3", "5"), ("2026-03-02 10:00:00", "", "4", "5")]
+    names = ["begin_time", "instance_number", "undoblks", "txncount"]
+    if fmt == "csv":
+        columns = [f.name for f in SCHEMAS["undo_intervals"].fields]
+        lines = [",".join(columns)] + [",".join(dict(zip(names, r)).get(c, "") for c in columns) for r in rows]
+    else:
+        lines = ["{" + ",".join(f'"{n}":' + (v if v.isdigit() else f'"{v}"') for n, v in zip(names, r) if v) + "}" for r in rows]
+    (source / f"part.{fmt}").write_text("\n".join(lines) + "\n")
+    for _ in range(2):
+        curated, quarantine = curate.load_table(spark, str(source), str(tmp_path / "out"), "undo_intervals", fmt)
+        assert [r.undoblks for r in curate.read_curated(spark, curated, "undo_intervals").collect()] == [1]
+        bad = curate.read_quarantine(spark, quarantine, "undo_intervals").collect()
+        assert sorted((r.reason, r.raw_text) for r in bad if r.raw_text) == sorted(
+            ("unreadable value", line) for line in lines if "many" in line or "yesterday" in line)
+        assert [r.undoblks for r in bad if r.reason == "missing instance_number"] == [4] and len(bad) == 3
+
+
+def test_an_empty_export_gives_an_empty_table(spark, tmp_path):
+    for name, fmt in (("none", "parquet"), ("none", "csv")):
+        source = tmp_path / name
+        source.mkdir(exist_ok=True)
+        curated, quarantine = curate.load_table(spark, str(source), str(tmp_path / fmt), fmt=fmt)
+        assert curate.read_curated(spark, curated).schema == SCHEMAS["session_samples"]
+        assert curate.read_curated(spark, curated).isEmpty() and curate.read_quarantine(spark, quarantine).isEmpty()
+
+
+def test_a_new_day_merges_into_stored_distinct_values(spark, sf001):
+    samples = read_table(spark, sf001, "session_samples")
+    first, later = samples.where("sample_time < '2026-03-04'"), samples.where("sample_time >= '2026-03-04'")
+    merged = workload.merged_values(workload.column_values(first), workload.column_values(later))
+    assert_same_rows(workload.distinct_counts(merged), duckdb_result(check_sql("column_stats"), sf001))
+    odd = spark.createDataFrame([(-5, "a"), (0, "A"), (40_000, "a "), (2**62, None), (None, "a"), (0, "a")], "n long, s string")
+    got = workload.column_stats(odd, [("n",), ("s",), ("n", "s")]).collect()
+    assert {r.column_group: r.distinct_count for r in got} == {"n": 4, "s": 3, "n,s": 4}
+
+
 def test_loading_a_grown_folder_adds_only_new_rows(spark, sf0001):
     scratch = _scratch()
     samples = read_table(spark, sf0001, "session_samples")
