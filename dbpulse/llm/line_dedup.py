@@ -98,13 +98,28 @@ def _equal_start(a: str, b: str) -> int:
     return low
 
 
-def _line_rows(docs: DataFrame, least: int) -> DataFrame:
-    """Every line that can repeat another: those of ``least`` characters or more, and shorter ones that aren't blank."""
+def _line_rows(docs: DataFrame) -> DataFrame:
+    """Every line that isn't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-    return lines.where((F.length("text") >= least) | F.col("text").rlike(r"(?U)\S"))
+    return lines.where(F.col("text").rlike(r"(?U)\S"))
 
 
-def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def allowed_edits(a: str, b: str, max_edits: int, per_edit: int) -> int:
+    """Edits that two lines may differ by: one for every ``per_edit`` characters of the shorter, at most ``max_edits``."""
+    return min(max_edits, min(len(a), len(b)) // per_edit)
+
+
+def line_keys(line: str, max_edits: int, per_edit: int) -> set[int]:
+    """Keys that the line has in common with every line that ``allowed_edits`` lets it differ from."""
+    keys = set()
+    for edits in range(1, max_edits + 1):
+        # The shorter of two lines decides; the longer has at most that many characters more.
+        if len(line) >= edits * per_edit and (edits == max_edits or len(line) < (edits + 1) * per_edit + edits):
+            keys |= segment_keys(line, edits)
+    return keys
+
+
+def _shared_keys(lines: DataFrame, max_edits: int, per_edit: int) -> DataFrame:
     """bucket and id of every distinct line, one row per key."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -115,7 +130,7 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
                     if len(seen) >= _REMEMBERED:
                         seen.clear()
                     seen.add(number)
-                    found = segment_keys(text, max_edits)
+                    found = line_keys(text, max_edits, per_edit)
                     keys += found
                     ids += [number] * len(found)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64())], ["bucket", "id"])
@@ -123,9 +138,10 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     return lines.select(F.xxhash64("text").alias("id"), "text").mapInArrow(work, "bucket long, id long")
 
 
-def close_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Links a, b between hashes of lines that connect all lines at most ``max_edits`` edits apart."""
-    keys = _shared_keys(lines, max_edits)
+def close_lines(lines: DataFrame, max_edits: int, per_edit: int) -> DataFrame:
+    """Links a, b between hashes of lines that connect all lines within the edits that their length allows."""
+    # Both uses of the keys read the same shuffled rows, so the keys are made once.
+    keys = _shared_keys(lines.where(F.length("text") >= per_edit), max_edits, per_edit).repartition("bucket")
     shared = keys.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = saved(keys.join(shared.select("bucket"), "bucket").distinct(), "line_buckets")
     texts = (lines.select(F.xxhash64("text").alias("id"), "text")
@@ -140,7 +156,8 @@ def close_lines(lines: DataFrame, max_edits: int) -> DataFrame:
                 roots = Roots(len(ids))
                 for i in range(len(ids)):
                     for j in range(i):
-                        if roots.root(i) != roots.root(j) and within_edits(found[i], found[j], max_edits):
+                        if roots.root(i) != roots.root(j) and within_edits(
+                                found[i], found[j], allowed_edits(found[i], found[j], max_edits, per_edit)):
                             roots.join(i, j)
                             links.append((ids[i], ids[j]))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -149,20 +166,19 @@ def close_lines(lines: DataFrame, max_edits: int) -> DataFrame:
             .mapInPandas(link, "a long, b long").distinct())
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 2, per_edit: int = 10) -> DataFrame:
     """doc_id, line, kept_doc_id and kept_line of every line that repeats an earlier one.
 
-    Lines count from 0 in their document.  Lines that can be reached from
-    each other over steps of at most ``max_edits`` edited characters are one
-    class; its first line, by doc_id and place, is kept and all others are
-    listed.  Lines of fewer than ``least`` characters, which a few edits can
-    turn into quite another line, only repeat lines that equal them; blank
-    ones among them are left alone, as are null and empty texts.  Rows without
-    an id come first.
+    Lines count from 0 in their document.  Two lines repeat each other if one
+    character is edited for every ``per_edit`` of the shorter line, and at most
+    ``max_edits``; below ``per_edit`` characters they must be equal.  Lines that
+    can be reached from each other over such steps are one class; its first
+    line, by doc_id and place, is kept and all others are listed.  Blank lines
+    are left alone, as are null and empty texts.  Rows without an id come first.
     """
-    lines = _line_rows(docs, least)
+    lines = _line_rows(docs)
     places = saved(lines.select("doc_id", "line", F.xxhash64("text").alias("id")), "line_places")
-    classes = components(close_lines(lines.where(F.length("text") >= least), max_edits))
+    classes = components(close_lines(lines, max_edits, per_edit))
     first = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     named = saved(first.join(classes.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")), "line_classes")
@@ -172,11 +188,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, least: int = 20) -> Data
         "doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 2, least: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, max_edits: int = 2, per_edit: int = 10) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` lists; rows that repeat an id share its list."""
-    dropped = repeated_lines(docs, max_edits, least).groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
-    dropped = dropped.select(F.col("doc_id").alias("of_id"), "dropped")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(dropped["dropped"], i)), "\n")
-    text = F.when(dropped["dropped"].isNull(), docs["text"]).otherwise(kept)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["of_id"]), "left").withColumn("text", text).select(
+    dropped = repeated_lines(docs, max_edits, per_edit).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
+    dropped = dropped.select(F.col("doc_id").alias("_of_id"), "_dropped")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_of_id")), "left").withColumn("text", text).select(
         *docs.columns)

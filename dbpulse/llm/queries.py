@@ -94,8 +94,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line that repeats an earlier one, and where that one is; from 20 characters on, two may be edited."""
-    return line_dedup.repeated_lines(_table(spark, base_dir, "documents"), max_edits=2, least=20)
+    """Every line that repeats an earlier one, and where that one is; one character in ten may be edited, at most two."""
+    return line_dedup.repeated_lines(_table(spark, base_dir, "documents"), max_edits=2, per_edit=10)
 
 
 def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

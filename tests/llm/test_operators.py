@@ -202,6 +202,14 @@ def test_repeated_lines_equal_brute_force(spark, none):
     pick = random.Random(4)
     base = ["".join(pick.choice("abcdefghij ") for _ in range(30)) for _ in range(12)]
     rows = []
+
+    def near() -> str:
+        """One of a few lines of 9 to 21 characters, at times edited: around each length that allows one edit more."""
+        line = list(("p%dqrstuvw" % pick.randrange(3) + "klmnopqrstuv")[:pick.choice((9, 10, 11, 18, 19, 20, 21))])
+        for _ in range(pick.randrange(3)):
+            line[pick.randrange(3, len(line))] = pick.choice("XYZ")
+        return "".join(line)
+
     for i in range(40):
         lines = []
         for _ in range(3):
@@ -209,15 +217,15 @@ def test_repeated_lines_equal_brute_force(spark, none):
             for _ in range(pick.randrange(4)):
                 line[pick.randrange(len(line))] = pick.choice("xyz")
             lines.append("".join(line))
-        rows.append((i, "\n".join([*lines, "short", f"short{i % 30}", " \t", ""])))
+        rows.append((i, "\n".join([*lines, near(), "short", f"short{i % 30}", " \t", ""])))
     rows += [(90, None), (91, ""), (92, rows[0][1])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, dropped string")
     lines = [(i, n, line) for i, t in rows for n, line in enumerate((t or "").split("\n")) if line.strip()]
     label = list(range(len(lines)))
     for a in range(len(lines)):
         for b in range(a):
             one, other = lines[a][2], lines[b][2]
-            if label[a] != label[b] and (one == other or min(len(one), len(other)) >= 20 and _edits(one, other) <= 2):
+            if label[a] != label[b] and (one == other or _edits(one, other) <= min(2, min(len(one), len(other)) // 10)):
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
     expected = {(i, n, *lines[label[at]][:2]) for at, (i, n, _) in enumerate(lines) if label[at] != at}
