@@ -11,7 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -27,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WIDEST = 1024
 
 #: Cells of one matrix, pieces split off before they are merged, and pieces whose ids a worker remembers.
-_CELLS, _PIECES_AT_ONCE, _REMEMBERED = 1 << 20, 1 << 17, 1 << 18
+_CELLS, _PIECES_AT_ONCE, _REMEMBERED = 1 << 18, 1 << 17, 1 << 17
 
 #: Characters from which on a text's pieces are split off bit by bit.
 _LONG_TEXT = 1 << 20
@@ -74,21 +74,32 @@ class PairTable:
 
 
 class BytePairs:
-    """Encoder and decoder for one vocabulary: tokens by rank, which is also their id."""
+    """Encoder and decoder for one vocabulary: tokens by rank, which is also their id.
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
-        self.ranks, self.split = ranks, regex.compile(split)
+    Without ``merges`` any two tokens merge whose joined bytes are a token,
+    and a piece that is a token stands for itself, also where its own merges
+    would end elsewhere.  With them, only the listed pairs merge.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT,
+                 merges: list[tuple[bytes, bytes]] | None = None) -> None:
+        self.split = regex.compile(split)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
-                 if t[:i] in ranks and t[i:] in ranks]
-        self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
+        pairs = merges if merges is not None else (
+            (t[:i], t[i:]) for t in ranks for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.merges = np.array([(ranks[a], ranks[b], ranks[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
+        self.pairs = PairTable(*self.merges.T)
         self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        # A piece that is a token stands for itself, also where its own merges would end elsewhere.
         self.whole: dict[bytes, bytes] = {}
-        own = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
-        self.whole = {token: own[token] for token, ids in zip(own, self.merged(list(own))) if ids != own[token]}
+        if merges is None:
+            own = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
+            self.whole = {token: own[token] for token, ids in zip(own, self.merged(list(own))) if ids != own[token]}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def _joined(self) -> dict[tuple[int, int], int]:
+        return {(a, b): joined for a, b, joined in self.merges.tolist()}
+
     def merged(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as the bytes of 32-bit integers."""
         lengths = np.array([len(p) for p in pieces], np.int64)
@@ -138,25 +149,24 @@ class BytePairs:
 
     def _merged_alone(self, piece: bytes) -> bytes:
         """The same merges for one very long piece, its pairs kept in a heap."""
-        tokens: list[bytes | None] = [piece[i:i + 1] for i in range(len(piece))]
-        after, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
-        heap = [(self.ranks[piece[i:i + 2]], i, 2) for i in range(len(piece) - 1) if piece[i:i + 2] in self.ranks]
+        tokens: list[int | None] = self.first[np.frombuffer(piece, np.uint8)].tolist()
+        size = len(tokens)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(self._joined[pair], i, *pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in self._joined]
         heapq.heapify(heap)
         while heap:
-            _, i, length = heapq.heappop(heap)
+            joined, i, *pair = heapq.heappop(heap)
             j = after[i]
-            if tokens[i] is None or j == len(piece) or len(tokens[i]) + len(tokens[j]) != length:
+            if j == size or [tokens[i], tokens[j]] != pair:  # one of the two has been merged since
                 continue
-            tokens[i], tokens[j], after[i] = tokens[i] + tokens[j], None, after[j]
-            if after[i] < len(piece):
+            tokens[i], tokens[j], after[i] = joined, None, after[j]
+            if after[i] < size:
                 before[after[i]] = i
-            for left in (before[i], i):
-                right = after[left] if left >= 0 else len(piece)
-                if right < len(piece):
-                    joined = tokens[left] + tokens[right]
-                    if joined in self.ranks:
-                        heapq.heappush(heap, (self.ranks[joined], left, len(joined)))
-        return np.array([self.ranks[t] for t in tokens if t is not None], np.int32).tobytes()
+            for left, right in ((before[i], i), (i, after[i])):
+                near = (tokens[left], tokens[right]) if left >= 0 and right < size else None
+                if near in self._joined:
+                    heapq.heappush(heap, (self._joined[near], left, *near))
+        return np.array([t for t in tokens if t is not None], np.int32).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -229,22 +239,30 @@ class Tokenizer:
         with open(path, "rb") as file:
             content = spark.sparkContext.broadcast(file.read())
 
+        def lists(codec: BytePairs, texts: pa.Array) -> pa.ListArray:
+            ids, counts = codec.encode(text.as_py() for text in texts)
+            ends = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+            return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=texts.is_null())
+
+        def decoded(codec: BytePairs, rows: pa.ListArray) -> pa.Array:
+            return pa.array((codec.decode(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None
+                             for row in rows), pa.binary())
+
         @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(content.value, split)
-            for texts in batches:
-                ids, counts = codec.encode(text.as_py() for text in texts)
-                ends = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-                yield pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=texts.is_null())
+        def encode(texts: pa.Array) -> pa.Array:
+            return lists(_codec(content.value, split), texts)
 
         @F.arrow_udf("binary")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def decode(rows: pa.Array) -> pa.Array:
+            return decoded(_codec(content.value, split), rows)
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def round_trip(texts: pa.Array) -> pa.Array:
             codec = _codec(content.value, split)
-            for rows in batches:
-                yield pa.array((codec.decode(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None
-                                for row in rows), pa.binary())
+            ids = lists(codec, texts)
+            return pa.StructArray.from_arrays([ids, decoded(codec, ids)], ["ids", "decoded"])
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text: none for an empty text, null for null.  Special tokens' names are plain text."""
@@ -253,3 +271,7 @@ class Tokenizer:
     def decode(self, ids: Column) -> Column:
         """Bytes of token ids; null for null and for ids outside the vocabulary."""
         return self._decode(ids.cast("array<int>"))
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of a text's token ids and the bytes that these decode to, from one pass through Python."""
+        return self._round_trip(text.cast("string"))

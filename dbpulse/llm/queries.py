@@ -124,11 +124,11 @@ def tokenize_documents(spark: SparkSession, base_dir: str, tokenizers: str | Non
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     tokenizer = byte_pairs.Tokenizer(spark, os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    ids = _table(spark, base_dir, "documents").select(
-        "doc_id", tokenizer.encode(F.coalesce(F.col("text"), F.lit(""))).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                      F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    rows = _table(spark, base_dir, "documents").select(
+        "doc_id", tokenizer.round_trip(F.coalesce(F.col("text"), F.lit(""))).alias("tokens"))
+    return rows.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 def align_tokenizers(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
