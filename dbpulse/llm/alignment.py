@@ -8,17 +8,20 @@ doubles the stretch while they agree, and looks closer only where they differ.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dbpulse.llm.byte_pairs import BytePairs
 from dbpulse.llm.tables import saved
 
 #: Most id pairs whose counts are sent to every executor; more are joined by a shuffle.
@@ -27,8 +30,8 @@ SMALL = 2_000_000
 #: Where a text can be cut without cutting a token of either side: one space between two words.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-#: Words aligned together, and words whose ids a worker remembers.
-_WORDS_AT_ONCE, _REMEMBERED = 1 << 16, 1 << 18
+#: Characters of text that are encoded together; longer texts are cut at the next single space.
+SECTION = 1 << 20
 
 
 def common_ends(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,53 +75,62 @@ class Pair:
 
     def __init__(self, left: str, right: bytes) -> None:
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.left = Tokenizer.from_str(left)
-        self.left.encode_special_tokens = True
-        self.right = sentencepiece.SentencePieceProcessor(model_proto=right)
         # Byte-level vocabularies write printable bytes as themselves and the others as signs from U+0100 on.
         plain = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
         others = sorted(set(range(256)) - set(plain))
         signs = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-        self.left_bytes = {i: bytes(map(signs.__getitem__, token)) for token, i in self.left.get_vocab(False).items()}
+
+        def token(entry: str) -> bytes:
+            return bytes(map(signs.__getitem__, entry))
+
+        content = json.loads(left)
+        special = {entry["content"] for entry in content["added_tokens"]}
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in content["model"]["merges"])
+        self.left = BytePairs({token(entry): i for entry, i in content["model"]["vocab"].items() if entry not in special},
+                              merges=[(token(a), token(b)) for a, b in merges])
+        self.right = sentencepiece.SentencePieceProcessor(model_proto=right)
         pieces = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
         self.right_bytes = {i: bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode()
                             for i, p in enumerate(pieces)}
-        self.left_sizes, self.right_sizes = _sizes(self.left_bytes), _sizes(self.right_bytes)
-        # Neither side has tokens that reach over a single space into the next word, unless the model says so here.
+        self.left_sizes, self.right_sizes = _sizes(self.left.tokens), _sizes(self.right_bytes)
+        # No token of the left side reaches over a single space into the next word; most models' on the right don't.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember both sides' ids of each word, or None if either changes it."""
-        lefts = self.left.encode_batch([" " + word for word in words], add_special_tokens=False)
-        for word, left, right in zip(words, (side.ids for side in lefts), self.right.encode(words, num_threads=1)):
-            whole = (" " + word).encode()
-            same = (b"".join(map(self.left_bytes.__getitem__, left)) == whole
-                    and b"".join(map(self.right_bytes.__getitem__, right)) == whole)
-            self.known[word] = (pack(f"{len(left)}i", *left), pack(f"{len(right)}i", *right)) if same else None
-
-    def groups(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both sides and the number of ids up to each group's end; all empty if either side changes the text."""
-        words = (SINGLE_SPACE.split(text) if self.by_word else [text]) if text else []
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        self._learn([word for word in set(words) if word not in self.known])
-        found = list(map(self.known.__getitem__, words))
-        if None in found:
-            found = []
-        parts = [self._aligned(found[i:i + _WORDS_AT_ONCE]) for i in range(0, len(found), _WORDS_AT_ONCE)]
-        if len(parts) == 1:
-            return parts[0]
-        before = np.cumsum([[0, 0]] + [[len(p[0]), len(p[1])] for p in parts], axis=0)
-        parts = [(a, b, i + n, j + m) for (a, b, i, j), (n, m) in zip(parts, before)] or [(np.zeros(0, np.int32),) * 4]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def _aligned(self, words: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        left, right = (np.frombuffer(b"".join(side), np.int32) for side in zip(*words))
-        i, j = common_ends(self.left_sizes[left].cumsum().tolist(), self.right_sizes[right].cumsum().tolist())
-        return left, right, i + 1, j + 1
+
+    def _sections(self, text: str) -> list[str]:
+        found, start = [], 0
+        while self.by_word and len(text) - start > SECTION and (cut := SINGLE_SPACE.search(text, start + SECTION)):
+            found.append(text[start:cut.start()])
+            start = cut.end()
+        return [*found, text[start:]] if text else []
+
+    def groups(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's ids on both sides and the number of ids up to each group's end.
+
+        All are empty if the right side changes the text.
+        """
+        sections = [self._sections(text or "") for text in texts]
+        ids, counts = self.left.encode(" " + section for some in sections for section in some)
+        lefts = iter(np.split(ids, np.cumsum(counts)[:-1]))
+        for some in sections:
+            parts = [self._aligned(section, next(lefts)) for section in some]
+            if not parts or None in parts:
+                yield (np.zeros(0, np.int32),) * 4
+            elif len(parts) == 1:
+                yield parts[0]
+            else:
+                before = np.cumsum([[0, 0]] + [[len(part[0]), len(part[1])] for part in parts], axis=0)
+                yield tuple(map(np.concatenate, zip(*(
+                    (a, b, i + n, j + m) for (a, b, i, j), (n, m) in zip(parts, before)))))
+
+    def _aligned(self, text: str, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids of both sides and group ends of a text whose left ids are known; both have a space in front."""
+        ids = self.right.encode(text)
+        if b"".join(map(self.right_bytes.__getitem__, ids)) != (" " + text).encode():
+            return None
+        right = np.array(ids, np.int32)
+        ends = common_ends(self.left_sizes[left].cumsum().tolist(), self.right_sizes[right].cumsum().tolist())
+        return left, right, *((end + 1).astype(np.int32) for end in ends)
 
 
 def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
@@ -129,60 +141,77 @@ def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _pair(left: str, right: bytes) -> Pair:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
     return Pair(left, right)
 
 
-def _nested(ids: list[np.ndarray], cuts: list[np.ndarray]) -> pa.ListArray:
-    """One list of ids for each group of all texts in a row."""
-    starts = np.cumsum([0] + [len(i) for i in ids])
-    ends = np.concatenate([[0], *(c + start for c, start in zip(cuts, starts))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-
-
-def aligner(spark: SparkSession, left: str | os.PathLike, right: str | os.PathLike):
-    """A function from a text column to its groups: array of structs of the left and the right side's token ids.
-
-    ``left`` is the path of a byte-level BPE in JSON, which is given a space
-    before the text, and ``right`` that of a SentencePiece model, which adds
-    one by itself.  Null and empty texts have no groups, nor have texts that
-    a tokenizer changes (by normalising signs or spaces, say).
+def group_text(left: np.ndarray, right: np.ndarray, left_cuts: np.ndarray, right_cuts: np.ndarray) -> str:
+    """Groups as text: ids joined by commas, sides by a bar, groups by semicolons."""
+    lefts, rights = list(map(str, left.tolist())), list(map(str, right.tolist()))
+    parts = []
+    i = j = 0
+    for k, m in zip(left_cuts.tolist(), right_cuts.tolist()):
+        if k - i == m - j == 1:
+            parts.append(lefts[i] + "|" + rights[j])
+        else:
+            parts.append(",".join(lefts[i:k]) + "|" + ",".join(rights[j:m]))
+        i, j = k, m
+    return ";".join(parts)
+
+
+def _columns(found: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> list[pa.Array]:
+    """n_left, n_right, groups and links of each text."""
+    last = [np.concatenate([np.zeros(0, np.int32), *(part[side][part[side + 2] - 1] for part in found)]) for side in (0, 1)]
+    links = pa.StructArray.from_arrays(list(map(pa.array, last)), ["left", "right"])
+    ends = np.cumsum([0] + [len(part[2]) for part in found]).astype(np.int32)
+    return [*(pa.array([len(part[side]) for part in found], pa.int64()) for side in (0, 1)),
+            pa.array([group_text(*part) for part in found], pa.string()), pa.ListArray.from_arrays(pa.array(ends), links)]
+
+
+def aligned(docs: DataFrame, left: str | os.PathLike, right: str | os.PathLike) -> DataFrame:
+    """``docs`` with its text replaced by how both tokenizers' tokens line up.
+
+    n_left and n_right count tokens; groups lists the ids of both sides from
+    one common end to the next (see ``group_text``); links holds the pair of
+    tokens that end together in each group, its last ones.  ``left`` is the
+    path of a byte-level BPE in JSON, which is given a space before the text,
+    and ``right`` that of a SentencePiece model, which adds one by itself.
+    Null and empty texts have no tokens, nor have texts that the model
+    changes (by normalising signs or spaces, say).  Special tokens' names are
+    plain text.  Existing columns of these names are replaced.
     """
     with open(left, encoding="utf-8") as one, open(right, "rb") as other:
-        models = spark.sparkContext.broadcast((one.read(), other.read()))
+        models = docs.sparkSession.sparkContext.broadcast((one.read(), other.read()))
+    made = ["n_left", "n_right", "groups", "links"]
+    others = [c for c in docs.columns if c not in ("text", *made)]
+    rows = docs.select(*others, F.col("text").cast("string").alias("text"))
 
-    @F.arrow_udf("array<struct<left: array<int>, right: array<int>>>")
-    def groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*models.value)
-        for texts in batches:
-            found = [pair.groups(text.as_py()) for text in texts]
-            lefts, rights, left_cuts, right_cuts = map(list, zip(*found)) if found else ([], [], [], [])
-            both = pa.StructArray.from_arrays([_nested(lefts, left_cuts), _nested(rights, right_cuts)],
-                                              ["left", "right"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(c) for c in left_cuts]), pa.int32()), both)
-
-    return lambda text: groups(text.cast("string"))
-
-
-def group_text(groups: Column) -> Column:
-    """Groups as text: ids joined by commas, sides by a bar, groups by semicolons."""
-    def side(ids: Column) -> Column:
-        return F.concat_ws(",", ids.cast("array<string>"))
-    return F.concat_ws(";", F.transform(groups, lambda g: F.concat(side(g["left"]), F.lit("|"), side(g["right"]))))
-
-
-def link_strength(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with n_links, n_best and count_sum, from how often ids are linked in all texts together.
-
-    Takes column groups as made by ``aligner``.  A group's last tokens end
-    together and are its link.  A pair of ids counts as often as the corpus
-    links it; n_best is the number of a row's links whose pair is the most
-    frequent of its right id, ties included, and count_sum adds up the
-    counts of all its links.  Columns of these names are replaced.
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column(len(others))), 0).to_numpy(zero_copy_only=False)
+            piece = np.cumsum(lengths) // SECTION  # rows that go back to Spark together
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                some = batch.slice(start, stop - start)
+                found = list(pair.groups(some.column(len(others)).to_pylist()))
+                yield pa.RecordBatch.from_arrays([*some.columns[:-1], *_columns(found)], [*others, *made])
+
+    link = T.StructType([T.StructField(side, T.IntegerType()) for side in ("left", "right")])
+    kinds = [T.LongType(), T.LongType(), T.StringType(), T.ArrayType(link)]
+    return rows.mapInArrow(work, T.StructType(
+        [*rows.drop("text").schema.fields, *map(T.StructField, made, kinds)]))
+
+
+def link_strength(rows: DataFrame) -> DataFrame:
+    """``rows`` with n_links, n_best and count_sum in place of links, from how often ids are linked in all rows together.
+
+    Takes column links as made by ``aligned``.  A pair of ids counts as
+    often as the corpus links it; n_best is the number of a row's links whose
+    pair is the most frequent of its right id, ties included, and count_sum
+    adds up the counts of all its links.  Columns of these names are replaced.
     """
-    rows = saved(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
-    links = rows.select("_row", F.explode("groups").alias("g")).select(
-        "_row", F.element_at("g.left", -1).alias("left"), F.element_at("g.right", -1).alias("right"))
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "links")
+    links = rows.select("_row", F.explode("links").alias("link")).select("_row", "link.left", "link.right")
     counts = saved(links.groupBy("left", "right").agg(F.count("*").alias("n")), "link_counts")
     best = counts.groupBy("right").agg(F.max("n").alias("most"))
     ranked = saved(counts.join(best, "right").select("left", "right", "n", (F.col("n") == F.col("most")).alias("best")),
@@ -196,4 +225,4 @@ def link_strength(aligned: DataFrame) -> DataFrame:
         F.sum(times).alias("n_links"), F.sum(F.when(F.col("best"), times).otherwise(0)).alias("n_best"),
         F.sum(times * F.col("n")).alias("count_sum"))
     names = ["n_links", "n_best", "count_sum"]
-    return rows.drop(*names).join(strength, "_row", "left").drop("_row").fillna(0, names)
+    return rows.drop("links", *names).join(strength, "_row", "left").drop("_row").fillna(0, names)

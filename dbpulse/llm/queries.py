@@ -137,12 +137,10 @@ def align_tokenizers(spark: SparkSession, base_dir: str, tokenizers: str | None
     ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    groups = alignment.aligner(spark, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    rows = alignment.link_strength(_table(spark, base_dir, "documents").select("doc_id", groups(F.col("text")).alias("groups")))
-
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-    digest = F.sha2(alignment.group_text(F.col("groups")), 256)
-    return rows.select("doc_id", tokens("left").alias("n_a"), tokens("right").alias("n_b"),
-                       F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
-                       F.when(F.size("groups") > 0, digest).otherwise("").alias("groups_sha256"))
+    rows = alignment.aligned(_table(spark, base_dir, "documents").select("doc_id", "text"),
+                             os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.size("links") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_strength(rows.select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), F.size("links").cast("long").alias("n_groups"),
+        digest.alias("groups_sha256"), "links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -134,3 +134,12 @@ def test_alignment_of_no_documents(spark, tmp_path, docs):
     docs.drop("groups").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.align_tokenizers(spark, str(tmp_path)).count() == 0
     assert queries.tokenize_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_long_texts_are_aligned_in_sections(monkeypatch):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as one, \
+            open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as other:
+        pair = alignment.Pair(one.read(), other.read())
+    whole = [[part.tolist() for part in found] for found in pair.groups(TEXTS)]
+    monkeypatch.setattr(alignment, "SECTION", 20)
+    assert [[part.tolist() for part in found] for found in pair.groups(TEXTS)] == whole
