@@ -375,7 +375,7 @@ def session_undo(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def subpartition_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the day partitions, by load, that curating the folder's samples writes."""
     path, _ = curate.load_table(spark, f"{base_dir}/session_samples.parquet", job_folder(spark, "curated"))
-    return space.subpartition_sizes(spark.read.parquet(path), ["day", "load_id"])
+    return space.subpartition_sizes(spark.read.schema("day date, load_id string").parquet(path), ["day", "load_id"])
 
 
 def statement_origins(spark: SparkSession, base_dir: str) -> DataFrame:
