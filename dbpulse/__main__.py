@@ -19,9 +19,11 @@ def _reports() -> list[str]:
 
 
 def _parameter(text: str) -> tuple[str, object]:
-    """``name=value``; commas make a tuple, and whole numbers are read as such."""
+    """``name=value``; commas make a tuple, and whole numbers are read as such, but for statement ids."""
     name, _, value = text.partition("=")
-    parts = [int(v) if v.lstrip("-").isdigit() else v for v in value.split(",")]
+    if name == "sql_ids":
+        return name, tuple(value.split(","))
+    parts = [int(v) if name != "sql_id" and v.lstrip("-").isdigit() else v for v in value.split(",")]
     return name, parts[0] if len(parts) == 1 else tuple(parts)
 
 

@@ -35,26 +35,24 @@ def weekly_reports(t: Telemetry, period=None) -> dict[str, DataFrame]:
     }
 
 
-def run_weekly_digest(spark: SparkSession, base_dir: str, out_dir: str, period=None,
-                      parallel: int = len(REPORTS)) -> DataFrame:
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str,
+                  parallel: int | None = None) -> DataFrame:
     """Write each report to ``out_dir/<report>`` (overwriting) and list what was written.
 
     Every report is its own Spark job, so a failed report can be re-run
-    alone; re-running the digest replaces its folders.  Up to ``parallel``
-    reports are submitted at once from driver threads, so the scheduler runs
-    their stages side by side instead of leaving slots idle while one small
-    report finishes; the first failure is raised after the others end.  The
-    listing counts rows from the written files, not from the driver.
+    alone; writing again replaces the folders.  Up to ``parallel`` reports
+    (by default all) are submitted at once from driver threads, so the
+    scheduler runs their stages side by side instead of leaving slots idle
+    while one small report finishes; the first failure is raised after the
+    others end.  The listing counts rows from the written files, not from
+    the driver.
     """
-    t = Telemetry(spark, base_dir)
-    reports = weekly_reports(t, period)
-
     def write(name: str) -> str:
         path = f"{out_dir}/{name}"
         reports[name].write.mode("overwrite").parquet(path)
         return path
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel or len(reports))) as pool:
         paths = dict(zip(reports, pool.map(write, reports)))
     listing = None
     for name, path in paths.items():
@@ -62,3 +60,9 @@ def run_weekly_digest(spark: SparkSession, base_dir: str, out_dir: str, period=N
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
         listing = written if listing is None else listing.unionByName(written)
     return listing
+
+
+def run_weekly_digest(spark: SparkSession, base_dir: str, out_dir: str, period=None,
+                      parallel: int | None = None) -> DataFrame:
+    """Write the digest's reports over one period (by default the latest week) and list them."""
+    return write_reports(spark, weekly_reports(Telemetry(spark, base_dir), period), out_dir, parallel)

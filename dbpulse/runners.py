@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.jobs import digest
-from dbpulse.operators import cache, capacity, incidents, locks, sessions, space, waits, workload
+from dbpulse.operators import cache, capacity, incidents, locks, sessions, space, tuning, waits, workload
 from dbpulse.plans import listing, lookup
 from dbpulse.session import job_folder
 from dbpulse.sources import capture_log, curate
@@ -451,3 +451,19 @@ def incident_report(spark: SparkSession, base_dir: str, period: tuple | None = N
     if curated:
         samples = curate.read_curated(spark, curated, days=((start - (end - start)).date(), end.date()))
     return incidents.incident_report(samples, t.sql_texts, (start, end), sql_id)
+
+
+def full_scans(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return tuning.full_scans(t.session_samples, t.plan_lines, t.db_objects, **params)
+
+
+def slow_hours(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = Telemetry(spark, base_dir)
+    return tuning.slow_hours(t.sqlstat_deltas, t.snap_calendar, **params)
+
+
+def statement_dossier(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """The overview of every statement; ``dbpulse.jobs.dossier`` also writes plans, costs and binds."""
+    t = Telemetry(spark, base_dir)
+    return tuning.statement_dossier(t.session_samples, t.sqlstat_deltas, t.sql_texts, t.db_objects, **params)

@@ -22,7 +22,8 @@ BATCH = ["top_sql", "plan_history", "long_running_sql", "executions", "table_wor
          "read_latency_deltas", "unused_indexes", "dml_rates", "segment_sizes", "stats_freshness",
          "plan_listing", "plan_misestimates", "wait_event_share", "metric_series", "space_usage",
          "reclaimable_space", "rows_at", "resolve_sql_text", "active_session_load", "top_events",
-         "top_sessions", "hourly_top_sql", "plan_line_hotspots"]
+         "top_sessions", "hourly_top_sql", "plan_line_hotspots",
+         "full_scans", "slow_hours", "statement_dossier"]
 
 
 def _plan(df) -> str:
