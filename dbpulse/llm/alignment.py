@@ -144,18 +144,23 @@ def _pair(left: str, right: bytes) -> Pair:
     return Pair(left, right)
 
 
+@lru_cache(maxsize=1)
+def _written(size: int) -> np.ndarray:
+    """Every id below ``size`` as text, followed by each of the three signs."""
+    return np.array([[f"{i}{sign}" for sign in ",|;"] for i in range(size)], object)
+
+
 def group_text(left: np.ndarray, right: np.ndarray, left_cuts: np.ndarray, right_cuts: np.ndarray) -> str:
     """Groups as text: ids joined by commas, sides by a bar, groups by semicolons."""
-    lefts, rights = list(map(str, left.tolist())), list(map(str, right.tolist()))
-    parts = []
-    i = j = 0
-    for k, m in zip(left_cuts.tolist(), right_cuts.tolist()):
-        if k - i == m - j == 1:
-            parts.append(lefts[i] + "|" + rights[j])
-        else:
-            parts.append(",".join(lefts[i:k]) + "|" + ",".join(rights[j:m]))
-        i, j = k, m
-    return ";".join(parts)
+    if not len(left_cuts):
+        return ""
+    ids, signs = np.empty(len(left) + len(right), np.int64), np.zeros(len(left) + len(right), np.int64)
+    # A token stands behind its own side's tokens before it, and the other side's up to its group.
+    ends = left_cuts + np.append(0, right_cuts[:-1]) - 1, left_cuts + right_cuts - 1
+    ids[np.arange(len(left)) + np.repeat(np.append(0, right_cuts[:-1]), np.diff(left_cuts, prepend=0))] = left
+    ids[np.arange(len(right)) + np.repeat(left_cuts, np.diff(right_cuts, prepend=0))] = right
+    signs[ends[0]], signs[ends[1]] = 1, 2
+    return "".join(_written(1 << max(16, int(ids.max()).bit_length()))[ids, signs].tolist())[:-1]
 
 
 def _columns(found: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> list[pa.Array]:
