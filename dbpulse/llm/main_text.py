@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ TRAINING_PAGES, EPOCHS = 1500, 8
 #: Characters of pages that are labelled together.
 CHARACTERS_AT_ONCE = 2_000_000
 
+#: Blocks whose features are held at once; of the others only what they add to the network's gates.
+BLOCKS_AT_ONCE = 4096
+
 #: Elements that end the block before them and begin another.
 _BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section
@@ -32,21 +37,59 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements whose text is never shown as a page's text.
 _HIDDEN = frozenset("script style template noscript svg head title iframe object textarea select".split())
 
-#: For an element, the open elements that its start closes, and those where the search for them stops.
-_CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-           "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+#: For an element, the elements that its start closes if they are the innermost open blocks; other blocks close a "p".
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+           "th": {"td", "th"}, "option": {"option"}}
+
+
+class _Slots(dict[str, int]):
+    """Slot of a name or word by checksum, remembered for the most recent ones."""
+
+    def __init__(self, count: int) -> None:
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > 1 << 18:
+            self.clear()
+        self[name] = slot = zlib.crc32(name.encode("utf-8", "replace")) % self.count
+        return slot
+
+
+_PATHS, _WORDS = _Slots(PATH_SLOTS), _Slots(WORD_SLOTS)
+
+
+def way_of(names: Sequence[str], before: int = 0) -> int:
+    """A way through a page as a bit for each slot of its names, going on from the way ``before``."""
+    for name in names:
+        before |= 1 << _PATHS[name]
+    return before
+
+
+class _Element(NamedTuple):
+    tag: str
+    way: int
+    hidden: bool
+    block: int  #: Place of the innermost open block, itself included; -1 for none.
+
+
+_ROOT = _Element("", 0, False, -1)
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into leaf blocks: the names on the way to each, and its text."""
+    """Splits a page into leaf blocks: the way to each, and its text.
+
+    Every open element knows what its ancestors add up to and every tag where
+    it is open, so a tag costs the same however deep it stands.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.found: list[tuple[tuple[str, ...], str]] = []
+        self.open = [_ROOT]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.found: list[tuple[int, str]] = []
         self.text: list[str] = []
-        self.way: tuple[str, ...] = ()
+        self.way = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j
@@ -57,43 +100,43 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.found.append((self.way, text))
-        self.text, self.way = [], ()
+        self.text, self.way = [], 0
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag in _BLOCKS:
             self.end_block()
-            closes, stops = _CLOSES.get(tag, ({"p"}, frozenset()))
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in closes:
-                    del self.open[at:]
-                elif self.open[at][0] in stops or self.open[at][0] in _BLOCKS:
-                    break
+            closes = _CLOSES.get(tag, {"p"})
+            while (block := self.open[-1].block) > 0 and self.open[block].tag in closes:
+                self.close_from(block)
         if tag not in _VOID:
             marks = [f"{word}." for name, value in attrs if name in ("class", "id", "role") and value
                      for word in value.lower().replace("_", "-").replace("-", " ").split()]
-            self.open.append((tag, (tag, *marks) if tag in _BLOCKS or tag == "a" else tuple(marks)))
+            above, place = self.open[-1], len(self.open)
+            self.places[tag].append(place)
+            self.open.append(_Element(tag, way_of([tag, *marks] if tag in _BLOCKS or tag == "a" else marks, above.way),
+                                      above.hidden or tag in _HIDDEN, place if tag in _BLOCKS else above.block))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
-            if self.open[at][0] in _BLOCKS and tag not in _BLOCKS:
-                break
+        if (places := self.places.get(tag)) and (tag in _BLOCKS or places[-1] > self.open[-1].block):
+            self.close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
-        if not any(tag in _HIDDEN for tag, _ in self.open):
+        if not self.open[-1].hidden:
             self.text.append(data)
             if not self.way and not data.isspace():
-                self.way = tuple(name for _, names in self.open for name in names)
+                self.way = self.open[-1].way
 
 
-def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """Leaf blocks in page order: tags, classes, ids and roles from the root down, and the text.
+def blocks(html: str | None) -> list[tuple[int, str]]:
+    """Leaf blocks in page order: slots of the tags, classes, ids and roles from the root down, and the text.
 
     Character references are decoded and white space becomes single spaces.
     """
@@ -104,30 +147,13 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     return parser.found
 
 
-class _Slots(dict[str, int]):
-    """Slot of a name or word by checksum, remembered for the most recent ones."""
-
-    def __init__(self, count: int) -> None:
-        super().__init__()
-        self.count = count
-
-    def __missing__(self, name: str) -> int:
-        if len(self) > 1 << 18:
-            self.clear()
-        self[name] = slot = zlib.crc32(name.encode("utf-8", "replace")) % self.count
-        return slot
-
-
-_PATHS, _WORDS = _Slots(PATH_SLOTS), _Slots(WORD_SLOTS)
-
-
-def features(found: Sequence[tuple[tuple[str, ...], str]]) -> np.ndarray:
+def features(found: Sequence[tuple[int, str]]) -> np.ndarray:
     """One row per block: hashed names of its path, shares of hashed words, and the length of its text."""
     rows = np.zeros((len(found), PATH_SLOTS + WORD_SLOTS + 2), np.float32)
     if not found:
         return rows
-    names = [_PATHS[name] for way, _ in found for name in way]
-    rows[np.repeat(np.arange(len(found)), [len(way) for way, _ in found]), names] = 1
+    ways = np.frombuffer(b"".join(way.to_bytes(PATH_SLOTS // 8, "little") for way, _ in found), np.uint8)
+    rows[:, :PATH_SLOTS] = np.unpackbits(ways.reshape(len(found), -1), axis=1, bitorder="little")
     sizes = np.array([text.count(" ") + 1 for _, text in found])
     words = np.fromiter(map(_WORDS.__getitem__, " ".join([text for _, text in found]).split(" ")), np.int64, sizes.sum())
     slots = np.bincount(np.repeat(np.arange(len(found)) * WORD_SLOTS, sizes) + words, minlength=len(found) * WORD_SLOTS)
@@ -153,29 +179,45 @@ class Labeller:
                              f"state {way}": random.normal(0, 0.2, (STATE, 4 * STATE)),
                              f"bias {way}": np.repeat([0.0, 1.0, 0.0, 0.0], STATE)}
 
-    def _run(self, rows: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each step of (steps, pages, features); gates are input, forget, output, new."""
-        drive = rows @ self.weights[f"in {way}"] + self.weights[f"bias {way}"]
-        state = cell = np.zeros((rows.shape[1], STATE), drive.dtype)
-        states, kept = np.zeros((*rows.shape[:2], STATE), drive.dtype), []
-        for t in range(len(rows)):
+    def _run(self, drive: np.ndarray, way: str, kept: list | None = None) -> np.ndarray:
+        """States after each step of (steps, pages, gates); gates are input, forget, output, new.
+
+        What each step went through is added to ``kept``.
+        """
+        state = cell = np.zeros((drive.shape[1], STATE), drive.dtype)
+        states = np.zeros((*drive.shape[:2], STATE), drive.dtype)
+        for t in range(len(drive)):
             gates = drive[t] + state @ self.weights[f"state {way}"]
             let, hold, show = np.split(_sigmoid(gates[:, :3 * STATE]), 3, axis=1)
             new = np.tanh(gates[:, 3 * STATE:])
             before, cell = (state, cell), hold * cell + let * new
             state = show * np.tanh(cell)
             states[t] = state
-            kept.append((before, let, hold, show, new, cell))
-        return states, kept
+            if kept is not None:
+                kept.append((before, let, hold, show, new, cell))
+        return states
+
+    def _drive(self, rows: np.ndarray, way: str) -> np.ndarray:
+        return rows @ self.weights[f"in {way}"] + self.weights[f"bias {way}"]
+
+    def drives(self, found: Sequence[tuple[int, str]]) -> np.ndarray:
+        """What each block adds to the gates, those of the way forth before those of the way back."""
+        parts = (features(found[i:i + BLOCKS_AT_ONCE]) for i in range(0, len(found), BLOCKS_AT_ONCE))
+        return np.concatenate([np.zeros((0, 8 * STATE), np.float32), *(
+            np.concatenate([self._drive(rows, "forth"), self._drive(rows, "back")], 1) for rows in parts)])
 
     def chances(self, pages: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """For each page, the chance of each of its blocks to be main text; equally long pages run together."""
+        """For each page, given as ``drives``, the chance of each of its blocks to be main text.
+
+        Equally long pages run together.
+        """
         found = [np.zeros(0)] * len(pages)
         sizes = np.array([len(rows) for rows in pages])
         for size in np.unique(sizes[sizes > 0]).tolist():
             places = np.flatnonzero(sizes == size)
             rows = np.stack([pages[i] for i in places], 1)
-            states = np.concatenate([self._run(rows, "forth")[0], self._run(rows[::-1], "back")[0][::-1]], 2)
+            forth, back = rows[..., :4 * STATE], rows[::-1, :, 4 * STATE:]
+            states = np.concatenate([self._run(forth, "forth"), self._run(back, "back")[::-1]], 2)
             chances = _sigmoid(states @ self.weights["out"] + self.weights["bias"])[..., 0]
             for column, i in enumerate(places.tolist()):
                 found[i] = chances[:, column]
@@ -183,8 +225,10 @@ class Labeller:
 
     def _gradients(self, rows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy over a batch of pages with equally many blocks."""
-        runs = {"forth": self._run(rows, "forth"), "back": self._run(rows[::-1], "back")}
-        both = np.concatenate([runs["forth"][0], runs["back"][0][::-1]], 2)
+        kept: dict[str, list] = {"forth": [], "back": []}
+        forth, back = (self._run(self._drive(given, way), way, kept[way])
+                       for way, given in (("forth", rows), ("back", rows[::-1])))
+        both = np.concatenate([forth, back[::-1]], 2)
         error = (_sigmoid(both @ self.weights["out"] + self.weights["bias"])[..., 0] - labels)[..., None] / labels.size
         found = {"out": np.einsum("tbs,tbo->so", both, error), "bias": error.sum((0, 1))}
         shown = error @ self.weights["out"].T
@@ -193,7 +237,7 @@ class Labeller:
             down, carried = np.zeros((rows.shape[1], STATE)), np.zeros((rows.shape[1], STATE))
             recurrent = np.zeros((STATE, 4 * STATE))
             for t in range(len(rows) - 1, -1, -1):
-                (state, cell_before), let, hold, show, new, cell = runs[way][1][t]
+                (state, cell_before), let, hold, show, new, cell = kept[way][t]
                 down = down + push[t]
                 flat = np.tanh(cell)
                 carried = carried + down * show * (1 - flat ** 2)
@@ -261,11 +305,11 @@ def training_page(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     Words are drawn at random, so that the network learns from where blocks
     stand, not from one language.
     """
-    def block(way: str, most: int) -> tuple[tuple[str, ...], str]:
+    def block(way: str, most: int) -> tuple[int, str]:
         words = ["w%d" % i for i in random.integers(0, 1 << 30, random.integers(1, most))]
-        return tuple(f"html body {frame} {way}".split()), " ".join(words) + ("." if random.random() < 0.6 else "")
+        return way_of(f"html body {frame} {way}".split()), " ".join(words) + ("." if random.random() < 0.6 else "")
 
-    def around(inside: str = "") -> list[tuple[tuple[str, ...], str]]:
+    def around(inside: str = "") -> list[tuple[int, str]]:
         way = str(random.choice(_AROUND))
         return [block(f"{inside} {way}", 40) for _ in range(random.integers(1, 5))]
 
@@ -308,7 +352,7 @@ def main_text_extractor(spark: SparkSession, labeller: Labeller | None = None) -
         parts = pages.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
         for _, part in pages.groupby(parts, sort=True):
             found = [blocks(page) for page in part]
-            rows = features([block for page in found for block in page])
+            rows = model.value.drives([block for page in found for block in page])
             rows = np.split(rows, np.cumsum([len(page) for page in found])[:-1])
             for page, chances in zip(found, model.value.chances(rows)):
                 texts.append("\n\n".join(text for (_, text), chance in zip(page, chances) if chance >= 0.5))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -288,6 +290,20 @@ def test_main_text_of_an_unseen_page(spark):
     assert nothing[0] == ""
 
 
+def test_main_text_of_huge_and_deep_pages_takes_little():
+    # Made-up pages: very many paragraphs, elements open at great depth, and end tags that close nothing.
+    labeller = main_text.trained_labeller()
+    many = main_text.blocks("<article>" + "<p>Some words of text." * 50_000)
+    tracemalloc.start()
+    assert labeller.chances([labeller.drives(many)])[0].shape == (50_000,)
+    assert tracemalloc.get_traced_memory()[1] < 120e6
+    tracemalloc.stop()
+    start = time.process_time()
+    assert len(main_text.blocks("<div>x" * 16_000)) == 16_000
+    assert len(main_text.blocks("<b><div>" + "<i>" * 30_000 + "</b></u></p>" * 30_000 + "x<p>y" * 9)) == 10
+    assert time.process_time() - start < 5
+
+
 def test_quality_on_held_out_texts(spark, none):
     pick = random.Random(8)
     rows, labels = [], []
