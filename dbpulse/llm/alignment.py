@@ -33,6 +33,9 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of text that are encoded together; longer texts are cut at the next single space.
 SECTION = 1 << 20
 
+#: Ends that are compared one by one before stretches are, which double from this length on.
+SINGLY = 4
+
 
 def common_ends(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the tokens that end at the same byte, in both lists of ends.
@@ -42,10 +45,14 @@ def common_ends(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarr
     starts, stops, shifts = [], [], []
     i, shift, size = 0, 0, len(left)
     while i < size:
-        start, step = i, 1
-        while i < size and left[i:i + step] == right[i + shift:i + shift + step]:
-            i += step
-            step *= 2
+        start, near, step = i, min(i + SINGLY, size), 1
+        while i < near and left[i] == right[i + shift]:
+            i += 1
+        if i == near:
+            step = SINGLY
+            while i < size and left[i:i + step] == right[i + shift:i + shift + step]:
+                i += step
+                step *= 2
         while step > 1 and i < size:  # the last stretch holds a difference: halve it down to the first one
             step //= 2
             if left[i:i + step] == right[i + shift:i + shift + step]:
@@ -91,9 +98,10 @@ class Pair:
                               merges=[(token(a), token(b)) for a, b in merges])
         self.right = sentencepiece.SentencePieceProcessor(model_proto=right)
         pieces = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
-        self.right_bytes = {i: bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode()
-                            for i, p in enumerate(pieces)}
-        self.left_sizes, self.right_sizes = _sizes(self.left.tokens), _sizes(self.right_bytes)
+        right_bytes = {i: bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode()
+                       for i, p in enumerate(pieces)}
+        self.right_table = np.array([right_bytes[i] for i in range(len(pieces))], object)
+        self.left_sizes, self.right_sizes = _sizes(self.left.tokens), _sizes(right_bytes)
         # No token of the left side reaches over a single space into the next word; most models' on the right don't.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
 
@@ -125,10 +133,9 @@ class Pair:
 
     def _aligned(self, text: str, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids of both sides and group ends of a text whose left ids are known; both have a space in front."""
-        ids = self.right.encode(text)
-        if b"".join(map(self.right_bytes.__getitem__, ids)) != (" " + text).encode():
+        right = np.array(self.right.encode(text), np.int32)
+        if b"".join(self.right_table[right].tolist()) != (" " + text).encode():
             return None
-        right = np.array(ids, np.int32)
         ends = common_ends(self.left_sizes[left].cumsum().tolist(), self.right_sizes[right].cumsum().tolist())
         return left, right, *((end + 1).astype(np.int32) for end in ends)
 
