@@ -19,6 +19,9 @@ _CANDIDATES_AT_ONCE, _QUERIES_AT_ONCE = 2048, 256
 #: Components per segment at each resolution, coarse to fine.
 SEGMENTS = (16, 4, 2)
 
+#: Stands for no score; scores themselves stay above it.
+_NONE = np.iinfo(np.int64).min
+
 
 def grid_vector(vector: Column, scale: int = 64) -> Column:
     """Components as whole numbers floor(scale * x); null if the vector or any component isn't a finite number."""
@@ -46,6 +49,17 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows of whole numbers; one too large for a long is held at the limit."""
+    scores = queries @ vectors.T
+    longest = [np.linalg.norm(rows, axis=1).max(initial=0) for rows in (queries, vectors)]
+    if longest[0] * longest[1] < 2**53:
+        return scores.astype(np.int64)
+    # Sums of longs wrap around, so they are right wherever the result fits, and far from the rounded one elsewhere.
+    exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    return np.where(np.abs(scores - exact) < 2**62, exact, np.where(scores > 0, -(_NONE + 1), _NONE + 1))
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest scores of one query, ties to the smaller id."""
     if len(scores) > k:
@@ -67,23 +81,25 @@ def block_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     of them are looked at: bounds are computed coarse to fine, each for what
     the one before has left, and inner products for the survivors alone.
     """
-    order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
+    norms = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-norms, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    rounding = 1e-9 * np.linalg.norm(queries, axis=1)[:, None] * norms.max(initial=0)
     bounds = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in SEGMENTS]
     for low in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(low, low + _QUERIES_AT_ONCE)
         count = len(queries[some])
-        found = [(np.zeros(0, ids.dtype), np.zeros(0)) for _ in range(count)]
-        worst = np.full(count, -np.inf)
+        found = [(np.zeros(0, ids.dtype), np.zeros(0, np.int64)) for _ in range(count)]
+        worst = np.full(count, _NONE)
         for start in range(0, len(vectors), _CANDIDATES_AT_ONCE):
             left = np.arange(start, min(start + _CANDIDATES_AT_ONCE, len(vectors)))
-            for mine, theirs in bounds if np.isfinite(worst).all() else ():
+            for mine, theirs in bounds if (worst > _NONE).all() else ():
                 reach = mine[some] @ theirs[left].T
-                left = left[(reach >= worst[:, None] - 1e-6 * (1 + np.abs(worst[:, None]))).any(0)]
-            scores = queries[some] @ vectors[left].T
-            scores[query_ids[some, None] == ids[left]] = -np.inf
+                left = left[(reach >= worst[:, None] - rounding[some]).any(0)]
+            scores = _products(queries[some], vectors[left])
+            scores[query_ids[some, None] == ids[left]] = _NONE
             for i in np.flatnonzero((scores >= worst[:, None]).any(1)).tolist() if len(left) else ():
-                good = (scores[i] >= worst[i]) & (scores[i] > -np.inf)
+                good = (scores[i] >= worst[i]) & (scores[i] > _NONE)
                 found[i] = _best(np.append(found[i][0], ids[left][good]), np.append(found[i][1], scores[i][good]), k)
                 if len(found[i][0]) == k:
                     worst[i] = found[i][1].min()
@@ -95,16 +111,17 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame
     """query_id, rank, vec_id and score of each query's k highest inner products, ties to the smaller vec_id.
 
     Both tables have vec_id (long) and vector (array of whole numbers as
-    doubles, see ``grid_vector``); sums stay exact below 2**53.  Rows with a
-    null id or vector take no part, repeated rows count once, a query never
-    meets rows of its own id, and a shorter vector counts as padded with
-    zeros.  Blocks of queries meet blocks of all candidates, each pair in a
-    task of its own, which passes on k rows a query.
+    doubles, see ``grid_vector``); scores are exact.  Rows with a null id or
+    vector take no part, repeated rows count once, a query never meets rows
+    of its own id, and a shorter vector counts as padded with zeros.  Blocks
+    of queries meet blocks of all candidates, each pair in a task of its own,
+    which passes on k rows a query.
     """
     def blocks(df: DataFrame, size: int) -> tuple[DataFrame, int]:
         rows = df.select("vec_id", "vector").where("vec_id is not null and vector is not null").distinct()
         count = max(1, -(-rows.count() // size))
-        return rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
+        # An int like the other side's number of this block: equal keys of two types go to different tasks.
+        return rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
 
     asked, across = blocks(queries, QUERY_BLOCK)
     known, down = blocks(candidates, CANDIDATE_BLOCK)

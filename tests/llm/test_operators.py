@@ -274,6 +274,34 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+def test_nearest_vectors_when_blocks_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    whole = np.random.default_rng(3).integers(-40, 40, size=(400, 6))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(whole)], "vec_id long, vector array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = vector_search.nearest(df.where("vec_id % 10 = 0"), df, k=5).collect()
+    finally:
+        spark.conf.set(setting, before)
+    expected = {(q, n, i, -s) for q in range(0, 400, 10) for n, (s, i) in enumerate(
+        sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5], 1)}
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_scores_of_large_components_are_exact(monkeypatch):
+    monkeypatch.setattr(vector_search, "_CANDIDATES_AT_ONCE", 50)
+    random_ = np.random.default_rng(4)
+    whole = random_.integers(-2**29, 2**29, size=(400, 8))
+    whole[100:200] = whole[100] + random_.integers(0, 2, size=(100, 8))  # scores that differ in their last digits
+    ids = np.arange(400)
+    for q, near, scores in vector_search.block_search(ids[:120], whole[:120].astype(float), ids, whole.astype(float), 5):
+        best = sorted((-sum(int(a) * int(b) for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)[:5]
+        assert sorted(zip((-scores).tolist(), near.tolist())) == best
+
+
 def test_main_text_of_an_unseen_page(spark):
     # A made-up page with an unclosed list and paragraph.
     page = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body>
