@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.functions.expressions import trim_blanks
 
-ADDRESS = ["file_path", "row_index"]
+#: Blocks of 4096 row marks, some 700 bytes each, that are sent to every executor; with more, Spark picks the join.
+BROADCAST_BLOCKS = 200_000
 
 
 def with_address(df: DataFrame) -> DataFrame:
@@ -18,18 +19,46 @@ def with_address(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("row_index"))
 
 
+def _block(row: Column) -> Column:
+    return F.shiftright(row, 12)
+
+
+def _word(row: Column) -> Column:
+    """Which of its block's 64 longs holds a row's mark."""
+    return F.shiftright(row, 6).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _bit(row: Column) -> Column:
+    return row.bitwiseAND(F.lit(63)).cast("int")
+
+
 def rows_at(spark: SparkSession, path: str, addresses: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Fetch the rows of a stored table at the given (file_path, row_index) addresses.
 
     Only files that hold an address are opened: their names, at most as many
-    as the table has files, filter the file listing before the rows are
-    picked by a semi-join.
+    as the table has files, filter the file listing.  The addresses are packed
+    into one bit for each row of the file, so that they are small enough to go
+    to where the table is read, and its rows needn't be shuffled to meet them.
     """
-    wanted = addresses.select(*ADDRESS).distinct()
-    files = [r.file_path for r in wanted.select("file_path").where("file_path is not null").distinct().collect()]
-    table = with_address(spark.read.format(fmt).load(path)).where(F.col("file_path").isin(files))
-    found = table.join(wanted, ADDRESS, "left_semi")
-    return found.select(*table.columns)
+    wanted = addresses.select("file_path", F.col("row_index").cast("long").alias("row_index")).where(
+        "file_path is not null and row_index >= 0")
+    row = F.col("row_index")
+    wanted = wanted.select("file_path", _block(row).alias("block"), _word(row).alias("word"), _bit(row).alias("bit"))
+    files = wanted.select("file_path", "block").distinct().groupBy("file_path").count().collect()
+
+    words = wanted.groupBy("file_path", "block", "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    blocks = words.groupBy("file_path", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+    marks = blocks.select("file_path", "block", F.transform(
+        F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("bits", i), F.lit(0))).alias("marks"))
+    if sum(f["count"] for f in files) <= BROADCAST_BLOCKS:
+        marks = F.broadcast(marks)
+
+    table = with_address(spark.read.format(fmt).load(path)).where(F.col("file_path").isin([f.file_path for f in files]))
+    row = table["row_index"]
+    found = table.join(marks, (table["file_path"] == marks["file_path"]) & (_block(row) == marks["block"]))
+    marked = F.getbit(F.get(marks["marks"], _word(row)), _bit(row)) == 1
+    return found.where(marked).select(*[table[c] for c in table.columns])
 
 
 def resolve_sql_text(archive_texts: DataFrame, cursors: DataFrame | None = None,

@@ -137,3 +137,25 @@ def test_rows_at_opens_only_the_files_named(spark, tmp_path):
     read = [scan.metrics().apply("numFiles").value() for scan in scans]
     assert max(read) == 1  # of 20
     assert lookup.rows_at(spark, path, wanted.limit(0)).count() == 0
+
+
+def test_rows_at_moves_addresses_instead_of_the_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(20_000).withColumn("block", F.repeat(F.lit("x"), 9)).repartition(2).write.parquet(path)
+    stored = lookup.with_address(spark.read.parquet(path))
+    places = [0, 1, 63, 64, 4095, 4096, 8191, 9000]
+    wanted = stored.where(F.col("row_index").isin(places)).select("file_path", "row_index")
+    file = stored.select(F.min("file_path")).first()[0]
+    nowhere = spark.createDataFrame([(file, -1), (file, None), (None, 5), (file, 10**7), ("none", 7)],
+                                    "file_path string, row_index long")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the addresses were many
+    try:
+        found = lookup.rows_at(spark, path, wanted.union(wanted).union(nowhere))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = found.collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got)) == sorted(map(tuple, stored.where(F.col("row_index").isin(places)).collect()))
+    assert len(got) == 16 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
