dml_delta_stream: step through a table's captures as plain values

Symptom: the stream spent 5158 task seconds per input GB, 4841 of them on Python CPU, for 47,000 captures of 6,060 tables.
Evidence: timed alone, the state function took about 12 ms per table of 8 captures; nearly all of it was the fixed cost of some twenty pandas operations per table.
Fix: the function sorts and subtracts the few captures of a table as plain values and builds one frame for the deltas. State, checkpoints and results are unchanged.
Effect: at 1 GB of input CPU 872 -> 450 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3578 -> 1270 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 897 -> 440 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,6 +11,7 @@ overwrite, so a re-run batch after a restart never emits a row twice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -24,38 +25,52 @@ OUTPUT_SCHEMA = ("table_owner string, table_name string, capture_time timestamp_
                  "prev_time timestamp_ntz, inserts_delta bigint, updates_delta bigint, "
                  "deletes_delta bigint, hours double")
 STATE_SCHEMA = "ts_us long, inserts long, updates long, deletes long"
+_COUNTERS = ["inserts", "updates", "deletes"]
+_COLUMNS = ["table_owner", "table_name", "capture_time", "prev_time", *[f"{c}_delta" for c in _COUNTERS], "hours"]
+_EPOCH, _US = datetime(1970, 1, 1), timedelta(microseconds=1)
 _US_PER_HOUR = 3_600_000_000
 
 
+def _captures(batch: pd.DataFrame) -> Iterator[tuple]:
+    """The batch's captures as (time, inserts, updates, deletes), None for what is missing."""
+    times = batch["timestamp"].to_numpy("datetime64[us]").tolist()
+    counters = [[None if pd.isna(v) else int(v) for v in batch[c].tolist()] for c in _COUNTERS]
+    return zip(times, *counters)
+
+
+def _missing_last(capture: tuple) -> list[tuple]:
+    return [(value is None, value) for value in capture]
+
+
 def step_captures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                   ) -> Iterator[pd.DataFrame]:
     """Differences between one table's captures in a micro-batch, the last one before it included.
 
     Captures no later than the last one seen are skipped, and of several at
-    one instant the lowest counts.  A table has one capture an hour, so a
-    batch of years is still small.  Hours are rounded half up to 2 places.
+    one instant the lowest counts.  Hours are rounded half up to 2 places.
+
+    A table has one capture an hour, so its rows in a micro-batch are few and
+    tables are many: plain values cost far less here than pandas operations,
+    whose fixed cost would be paid for every table.
     """
-    counters = ["inserts", "updates", "deletes"]
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows[rows["timestamp"].notna()].sort_values(["timestamp", *counters], na_position="last", kind="mergesort")
-    rows = rows.drop_duplicates("timestamp").astype({"timestamp": "datetime64[us]"} | dict.fromkeys(counters, "Int64"))
+    captures = [c for batch in batches for c in _captures(batch) if c[0] is not None]
+    last = None
     if state.exists:
-        seen = pd.DataFrame([state.get], columns=["ts_us", *counters]).astype(dict.fromkeys(counters, "Int64"))
-        seen["timestamp"] = seen.pop("ts_us").astype("datetime64[us]")
-        rows = pd.concat([seen, rows[rows["timestamp"] > seen["timestamp"].iloc[0]]], ignore_index=True)
-    if not len(rows):
-        return
-    times = rows["timestamp"].astype("int64")
-    state.update((int(times.iloc[-1]), *(None if pd.isna(v) else int(v) for v in rows[counters].iloc[-1])))
-    if len(rows) > 1:
-        out = pd.DataFrame({"table_owner": key[0], "table_name": key[1], "capture_time": rows["timestamp"],
-                            "prev_time": rows["timestamp"].shift()}
-                           | {f"{c}_delta": rows[c].diff() for c in counters})
-        gap = times.diff().iloc[1:].astype("int64")
-        yield out.iloc[1:].assign(hours=(200 * gap + _US_PER_HOUR) // (2 * _US_PER_HOUR) / 100)
+        seen_us, *counters = state.get
+        last = (_EPOCH + seen_us * _US, *counters)
+    deltas = []
+    for capture in sorted(captures, key=_missing_last):
+        if last is not None:
+            if capture[0] <= last[0]:
+                continue
+            gap = (capture[0] - last[0]) // _US
+            changes = [None if new is None or old is None else new - old for new, old in zip(capture[1:], last[1:])]
+            deltas.append((*key, capture[0], last[0], *changes, (200 * gap + _US_PER_HOUR) // (2 * _US_PER_HOUR) / 100))
+        last = capture
+    if last is not None:
+        state.update(((last[0] - _EPOCH) // _US, *last[1:]))
+    if deltas:
+        yield pd.DataFrame(deltas, columns=_COLUMNS, dtype=object)
 
 
 def capture_deltas_stream(captures: DataFrame) -> DataFrame:

@@ -130,6 +130,28 @@ def test_dml_delta_stream_goes_on_from_the_last_capture(spark, sf001):
     assert_same_rows(dml.read_deltas(spark, sink), duckdb_result(check_sql("dml_delta_stream"), sf001))
 
 
+def test_dml_delta_stream_on_missing_repeated_and_late_captures(spark, tmp_path):
+    # Made-up captures, as (table, hour, inserts, updates, deletes).
+    source, sink, ckpt = (str(tmp_path / name) for name in ("source", "sink", "ckpt"))
+    big = 2 ** 60 + 1
+
+    def deltas(*captures):
+        rows = [("o" if table else None, table, hour and start + dt.timedelta(hours=hour), *counts)
+                for table, hour, *counts in captures]
+        spark.createDataFrame(rows, "table_owner string, table_name string, timestamp timestamp_ntz, inserts long, "
+                                    "updates long, deletes long").coalesce(1).write.mode("append").parquet(source)
+        dml.start_dml_delta_stream(spark, source, sink, ckpt).awaitTermination()
+        return {(r.table_name, (r.capture_time - start) / dt.timedelta(hours=1)): tuple(r)[4:]
+                for r in dml.read_deltas(spark, sink).collect()}
+
+    start = dt.datetime(2026, 3, 2)
+    first = deltas(("t", 2, 7, 1, 0), ("t", 1, big, 1, 1), ("t", 1, big, 1, 1), ("t", 2, 5, None, 0), ("t", None, 1, 1, 1),
+                   (None, 1, 1, 1, 1), (None, 1.125, 3, 1, 1), ("one", 1, 1, 1, 1), ("none", None, 1, 1, 1))
+    assert first == {("t", 2): (5 - big, None, -1, 1.0), (None, 1.125): (2, 0, 0, 0.13)}
+    both = deltas(("t", 2, 1, 1, 1), ("t", 1.5, 1, 1, 1), ("t", 4, 6, 3, 2), ("one", 2, None, 1, 2), ("none", 3, 1, 1, 1))
+    assert both == first | {("t", 4): (1, None, 2, 2.0), ("one", 2): (None, 0, 1, 1.0)}
+
+
 def test_telemetry_load_is_idempotent_and_quarantines(spark, data_root):
     base = os.path.join(data_root, "odd")
     out = _scratch()
