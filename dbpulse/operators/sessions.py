top_blockers: find blockers where the samples are read

Symptom: the report shuffled 165 MB for 80 MB of input, although few sessions wait on the object.
Evidence: two stages wrote nearly all of it (76 and 87 MB): every sample was shuffled once to drop repeats and again to be matched with the waiters, and only then were the blockers picked out.
Fix: the sessions that others wait for are first marked in 65,536 buckets, which are broadcast whatever the number of waiters, and only samples in a marked bucket are de-duplicated and joined. The exact join stays as it was.
Effect: at 1 GB of input CPU 272 -> 153 s, shuffle 2.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 68 MB; at 6 GB of input CPU 897 -> 287 s, shuffle 12.34 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 436 -> 102 MB; with hot keys, at 1 GB of input CPU 273 -> 157 s, shuffle 2.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 302 -> 68 MB.

@@ -14,12 +14,21 @@ from dbpulse.session import ensure_checkpoint_dir
 
 Period = Sequence | None
 
+#: Blockers are looked up by bucket first; at most this many numbers, some 4 MB, are sent to every executor.
+_BUCKETS = 65_536
+
 
 def kill_key(sid: str = "sid", serial: str = "serial_no") -> F.Column:
     """The ``sid,serial`` text an operator passes to a kill command."""
     return F.concat_ws(",", F.col(sid).cast("string"), F.col(serial).cast("string"))
 
 
+def _bucket(session: str, serial: str) -> F.Column:
+    """A number under ``_BUCKETS`` for a session in a tick, the same for its waiters' rows and its own."""
+    key = [F.col(c).cast("long") for c in (session, serial, "snap_id", "sample_id")]
+    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).alias("bucket")
+
+
 def top_blockers(session_samples: DataFrame, db_objects: DataFrame, sql_texts: DataFrame,
                  object_name: str = "ORD_HDR", event: str = "enq: TX - row lock contention",
                  period: Period = None) -> DataFrame:
@@ -32,9 +41,11 @@ def top_blockers(session_samples: DataFrame, db_objects: DataFrame, sql_texts: D
     its execution start and the blocker's sample; otherwise the blocker
     details are NULL.  Groups with more than one joined row are kept.
 
-    The blocker side is first reduced to the samples that some waiter
-    points at (a semi-join on a small key set), so the outer join never
-    shuffles the whole sample table against the waiters.
+    The blocker side is first reduced, where it is read, to samples in a
+    bucket that some waiter points at.  The buckets are few however many
+    waiters there are, so they can always be broadcast, and the sample table
+    isn't shuffled to find the blockers in it.  The outer join then drops
+    what only shares a bucket with a blocker.
     """
     ids = db_objects.where(F.col("object_name") == object_name).select(
         F.col("object_id").alias("current_obj_no")).distinct()
@@ -55,13 +66,10 @@ def top_blockers(session_samples: DataFrame, db_objects: DataFrame, sql_texts: D
         b_cond = b_cond & (F.col("sample_time") >= lo)
     if hi is not None:
         b_cond = b_cond & (F.col("sample_time") <= hi)
-    wanted = waiters.select(
-        F.col("blocking_session").alias("session_id"),
-        F.col("blocking_session_serial_no").alias("session_serial_no"),
-        "snap_id", "sample_id").distinct()
-    blockers = (distinct_samples(session_samples, ["snap_id", "sample_time", "client_id", "module",
-                                                   "sql_id"], b_cond)
-                .join(wanted, ["session_id", "session_serial_no", "snap_id", "sample_id"], "left_semi")
+    wanted = waiters.select(_bucket("blocking_session", "blocking_session_serial_no")).distinct()
+    candidates = session_samples.select("*", _bucket("session_id", "session_serial_no")).join(
+        F.broadcast(wanted), "bucket", "left_semi")
+    blockers = (distinct_samples(candidates, ["snap_id", "sample_time", "client_id", "module", "sql_id"], b_cond)
                 .select(F.col("session_id").alias("b_session"),
                         F.col("session_serial_no").alias("b_serial"),
                         F.col("snap_id").alias("b_snap"), F.col("sample_id").alias("b_sample"),

@@ -7,9 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from dbpulse import runners
+from dbpulse.check_sql import check_sql
 from dbpulse.operators import sessions, workload
 from dbpulse.sources import curate
 from dbpulse.sources.schemas import SCHEMAS
+from tests.helpers import assert_same_rows, duckdb_result
 
 T = datetime(2026, 3, 2, 10)
 
@@ -59,3 +61,25 @@ def test_top_blockers_on_rows_that_block(spark):
     got = {r.blocking_session: r for r in sessions.top_blockers(samples, objects, texts).collect()}
     assert (got[9].sessions, got[9].samples, got[9].client_id, got[9].sql_text) == (2, 2, "c", "x" * 4000)
     assert (got[8].sessions, got[8].samples, got[8].client_id, got[8].sql_text) == (1, 2, None, None)
+
+
+def test_top_blockers_with_many_waiters_equals_its_sql(spark, tmp_path):
+    # Made-up samples: 40 sessions over 50 ticks, most of them waiting for another; some rows repeat or lack a value.
+    session, tick, row = F.col("id") % 40, F.floor(F.col("id") / 40), F.col("id")
+    made = {"snap_id": F.floor(tick / 20), "sample_id": tick, "instance_number": row % 2, "session_id": session,
+            "session_serial_no": F.when(row % 97 != 0, session % 3),
+            "sample_time": F.timestamp_seconds(1_772_000_000 + 10 * tick),
+            "sql_exec_start": F.when(row % 11 != 0, F.timestamp_seconds(1_772_000_000 + 9 * tick)),
+            "event": F.when(row % 4 != 0, F.lit("enq: TX - row lock contention")), "current_obj_no": 7 + row % 2,
+            "blocking_session": F.when(row % 13 != 0, session % 5), "blocking_session_serial_no": session % 5 % 3,
+            "client_id": F.when(session % 2 == 0, session.cast("string")), "sql_id": session.cast("string")}
+    schema = SCHEMAS["session_samples"]
+    samples = spark.range(2000).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    tables = {"session_samples": samples.union(samples.where("sample_id % 3 = 0")),
+              "db_objects": spark.createDataFrame([(7, "ORD_HDR"), (8, "OTHER")], "object_id long, object_name string"),
+              "sql_texts": spark.createDataFrame([("1", "\t select 1 "), ("2", "x")], "sql_id string, sql_text string")}
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = duckdb_result(check_sql("top_blockers"), str(tmp_path))
+    assert len(expected) > 5
+    assert_same_rows(runners.top_blockers(spark, str(tmp_path)), expected)

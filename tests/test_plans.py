@@ -89,6 +89,16 @@ def test_top_sql_never_shuffles_the_texts(spark, sf0001):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+def test_top_blockers_filters_blockers_before_any_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runners.top_blockers(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = re.search(r"BroadcastHashJoin \[bucket#.*?LeftSemi(.*?)FileScan parquet \[([^\]]*)", plan, re.DOTALL)
+    assert found and "Exchange" not in found[1] and "client_id" in found[2]
+
+
 def test_top_sessions_total_is_not_a_window_over_sessions(spark, sf0001):
     plan = _plan(runners.top_sessions(spark, sf0001))
     assert "Window [" not in plan and "Subquery" in plan
