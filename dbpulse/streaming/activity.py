@@ -75,8 +75,11 @@ def start_activity_stream(spark: SparkSession, source_dir: str, sql_texts: DataF
     ticks = spark.readStream.schema(_TICK).parquet(clock_dir).withColumn("tick", F.lit(True))
     stream = read_sample_stream(spark, source_dir, file_pattern, max_files_per_trigger).select(
         *KEYS["session_samples"], *_READ, F.lit(False).alias("tick"))
-    rows = stream.unionByName(ticks, allowMissingColumns=True).withColumn("event_ts", F.col("sample_time").cast("timestamp"))
+    rows = stream.unionByName(ticks, allowMissingColumns=True)
+    # Every sample is shuffled to find repeats, so its time travels once, as event_ts, and is cast back afterwards.
+    rows = rows.withColumn("event_ts", F.col("sample_time").cast("timestamp")).drop("sample_time")
     distinct = rows.withWatermark("event_ts", lateness).dropDuplicates([*KEYS["session_samples"], "event_ts", "tick"])
+    distinct = distinct.withColumn("sample_time", F.col("event_ts").cast("timestamp_ntz"))
     closed = _windows(distinct, window, divisor, ~F.col("tick")).where("samples > 0")
     out = closed.join(statement_text(sql_texts), "sql_id", "left").select(*_COLUMNS, "sql_text")
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)

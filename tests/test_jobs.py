@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -89,6 +90,34 @@ def test_activity_windows_are_written_once_when_closed(spark, tmp_path):
     assert activity.read_activity(spark, sink).first().sql_text == " select 1 "
 
 
+def test_activity_stream_on_repeats_and_missing_ids(spark, tmp_path):
+    # Made-up samples: two sessions run one statement; some samples repeat, in one file or in the next, or lack an id.
+    source, sink, ckpt, clock = (str(tmp_path / name) for name in ("source", "sink", "ckpt", "clock"))
+    texts = spark.createDataFrame([("s", "select 1")], "sql_id string, sql_text string")
+    start = dt.datetime(2026, 3, 2, 10, 0, 0, 123456)
+
+    def arrive(*samples):
+        rows = [(start + dt.timedelta(seconds=10 * n), 1, sample, session, None, sql, None, client)
+                for n, sample, session, sql, client in samples]
+        spark.createDataFrame(rows, "sample_time timestamp_ntz, instance_number long, sample_id long, session_id long, "
+                                    "session_serial_no long, sql_id string, sql_plan_hash_value long, client_id string"
+                              ).coalesce(1).write.mode("append").parquet(source)
+        query = activity.start_activity_stream(spark, source, texts, sink, ckpt, clock)
+        query.awaitTermination()
+        return query._jsq.explainInternal(False)
+
+    first = [(n, n, session, "s", f"c{session}") for n in range(100) for session in (1, 2)]
+    plan = arrive(*first, *first[:50])
+    shuffled = re.search(r"StreamingDeduplicate.*?Exchange.*?LocalTableScan <empty>, \[(.*?)\]", plan, re.DOTALL)[1]
+    assert "event_ts" in shuffled and "sample_time" not in shuffled  # the same time isn't sent twice
+    arrive(*first[50:], (100, None, 1, "s", None), (101, None, 1, "s", None), (102, 102, None, None, None))
+    activity.close_windows(spark, clock, start + dt.timedelta(hours=1))
+    activity.start_activity_stream(spark, source, texts, sink, ckpt, clock).awaitTermination()
+    got = {r.sql_id: (r.samples, r.load, (r.last_sample_time - start).total_seconds(), r.client_id, r.sql_text)
+           for r in activity.read_activity(spark, sink).collect()}
+    assert got == {"s": (202, 40.4, 1010, "c2", "select 1"), None: (1, 0.2, 1020, None, None)}
+
+
 def test_dml_delta_stream_restart_emits_nothing_twice(spark, sf001):
     scratch = _scratch()
     caps = read_table(spark, sf001, "mod_captures")
